@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotsight.operators.dedup import fact_lots
-from lotsight.plans import analytics, gold
+from lotsight.plans import analytics, dashboard, gold
 from lotsight.sources.tables import read_lots
 
 
@@ -89,3 +89,101 @@ def supplier_waste_rank(spark: SparkSession, root: str) -> DataFrame:
 def cumulative_monthly_waste(spark: SparkSession, root: str) -> DataFrame:
     """Monthly waste by receipt month with a running total."""
     return analytics.cumulative_monthly_waste(_fact(spark, root))
+
+
+# Dashboard reports ------------------------------------------------------------------------
+
+
+def highest_risk_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """The supplier with the most waste, with its expired and critical lot counts."""
+    return dashboard.highest_risk_supplier(_fact(spark, root))
+
+
+def category_waste_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's waste and its percentage of all waste."""
+    return dashboard.category_waste_share(_fact(spark, root))
+
+
+def supplier_waste_index(spark: SparkSession, root: str) -> DataFrame:
+    """Each supplier's waste relative to the average supplier."""
+    return dashboard.supplier_waste_index(_fact(spark, root))
+
+
+def critical_expiry_watchlist(spark: SparkSession, root: str) -> DataFrame:
+    """Every lot 0 to 10 days from expiry, soonest first."""
+    return dashboard.critical_expiry_watchlist(_fact(spark, root), horizon=10)
+
+
+def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """One-row executive summary."""
+    return dashboard.executive_kpis(_fact(spark, root))
+
+
+def monthly_waste_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly waste with percent change from the previous month and from August 2024."""
+    return dashboard.monthly_waste_trend(_fact(spark, root), base_month="2024-08")
+
+
+def waste_vs_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Per receipt month, waste against summed unit cost and true stock value."""
+    return dashboard.waste_vs_inventory(_fact(spark, root))
+
+
+def risk_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Count and share of fact lots per expiry risk band."""
+    return dashboard.risk_distribution(_fact(spark, root))
+
+
+def top_waste_hospital(spark: SparkSession, root: str) -> DataFrame:
+    """The hospital with the most waste across all its wards."""
+    return dashboard.top_waste_hospital(_fact(spark, root))
+
+
+def highest_risk_ward(spark: SparkSession, root: str) -> DataFrame:
+    """The ward type with the most waste across all hospitals."""
+    return dashboard.highest_risk_ward(_fact(spark, root))
+
+
+def worst_ward_hospitals(spark: SparkSession, root: str) -> DataFrame:
+    """Hospitals owning a ward whose waste equals the highest location waste."""
+    return dashboard.worst_ward_hospitals(_fact(spark, root))
+
+
+def location_count(spark: SparkSession, root: str) -> DataFrame:
+    """Hospital-ward locations and distinct hospitals among them."""
+    return dashboard.location_count(_fact(spark, root))
+
+
+def location_waste_scale(spark: SparkSession, root: str) -> DataFrame:
+    """Minimum, exact median and maximum of location waste."""
+    return dashboard.location_waste_scale(_fact(spark, root))
+
+
+def approx_location_waste_scale(spark: SparkSession, root: str) -> DataFrame:
+    """Heatmap anchors with an approximate median."""
+    return dashboard.approx_location_waste_scale(_fact(spark, root))
+
+
+def approx_waste_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of lot waste per category."""
+    return dashboard.approx_waste_quantiles(_fact(spark, root))
+
+
+def hospital_month_waste(spark: SparkSession, root: str) -> DataFrame:
+    """Waste and expired lots per hospital and receipt month."""
+    return dashboard.hospital_month_waste(_fact(spark, root))
+
+
+def waste_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Total waste as five reports see it, checked against the monthly Gold table."""
+    return dashboard.waste_total_reconciliation(_fact(spark, root))
+
+
+def location_waste_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Hospital x ward waste table behind the location heatmap."""
+    return dashboard.location_waste_matrix(_fact(spark, root))
+
+
+def supplier_category_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier x category waste table."""
+    return dashboard.supplier_category_matrix(_fact(spark, root))
