@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotsight.operators import dedup
 from lotsight.operators.dedup import fact_lots
-from lotsight.plans import analytics, dashboard, gold
-from lotsight.sources.tables import read_lots
+from lotsight.plans import aging, analytics, dashboard, gold, quality
+from lotsight.policy import DEFAULT_POLICY
+from lotsight.sources.tables import read_batches, read_catalog, read_lots, read_rules
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
@@ -187,3 +189,94 @@ def location_waste_matrix(spark: SparkSession, root: str) -> DataFrame:
 def supplier_category_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Supplier x category waste table."""
     return dashboard.supplier_category_matrix(_fact(spark, root))
+
+
+# Data quality -----------------------------------------------------------------------------
+
+
+def lot_schema_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Columns, types and line count of the landed lot table."""
+    return quality.lot_schema_profile(read_lots(spark, root))
+
+
+def lot_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Null count of every landed lot column."""
+    return quality.lot_null_profile(read_lots(spark, root))
+
+
+def lot_preview(spark: SparkSession, root: str) -> DataFrame:
+    """First 20 landed lines in a repeatable order."""
+    return quality.lot_preview(read_lots(spark, root), n=20)
+
+
+def duplicate_record_report(spark: SparkSession, root: str) -> DataFrame:
+    """Lot ids landed more than once and whether their versions differ."""
+    return quality.duplicate_record_report(read_lots(spark, root))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per hospital, lots whose first landing came more than 14 days after receipt."""
+    return quality.late_arrival_report(read_lots(spark, root), late_after_days=14)
+
+
+def catalog_category_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Current lots whose category disagrees with the catalog."""
+    return quality.catalog_category_mismatch(read_lots(spark, root), read_catalog(spark, root))
+
+
+def unknown_item_lots(spark: SparkSession, root: str) -> DataFrame:
+    """Item names of current lots that match no catalog item."""
+    return quality.unknown_item_lots(read_lots(spark, root), read_catalog(spark, root))
+
+
+def name_variant_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Hospital and supplier names written several ways."""
+    return quality.name_variant_groups(read_lots(spark, root))
+
+
+def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landing files delivered more than once."""
+    return quality.redelivered_files(read_batches(spark, root))
+
+
+def file_landing_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Per hospital, extract files landing more than 2 days late and the worst delay."""
+    return quality.file_landing_delays(read_batches(spark, root), late_after_days=2)
+
+
+def rejected_lots(spark: SparkSession, root: str) -> DataFrame:
+    """Current lots the fact drops because a name is missing."""
+    return dedup.rejected_lots(read_lots(spark, root))
+
+
+# Re-aging ---------------------------------------------------------------------------------
+
+
+def recompute_expiry_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Expiry fields of each current lot recomputed as of 2025-06-01."""
+    return aging.recompute_expiry_fields(read_lots(spark, root), as_of=DEFAULT_POLICY.as_of)
+
+
+def shelf_life_policy_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each current lot against its category's shelf-life rule."""
+    return aging.shelf_life_policy_check(read_lots(spark, root), read_rules(spark, root))
+
+
+def impute_unit_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Missing unit costs filled with the item's mean cost, waste recomputed."""
+    return aging.impute_unit_cost(read_lots(spark, root))
+
+
+def waste_as_of_series(spark: SparkSession, root: str) -> DataFrame:
+    """Current lots re-aged at every Sunday from 2024-06-02 to 2025-06-01."""
+    return aging.waste_as_of_series(read_lots(spark, root), "2024-06-02", "2025-06-01")
+
+
+def location_kpis_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Location KPIs recomputed as of 2025-06-01."""
+    return aging.location_kpis_as_of(_fact(spark, root), as_of=DEFAULT_POLICY.as_of)
+
+
+def expiry_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Per hospital, lots and stock value expiring in each of the next 8 weeks."""
+    return aging.expiry_calendar(_fact(spark, root), as_of=DEFAULT_POLICY.as_of, weeks=8)
