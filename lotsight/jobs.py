@@ -11,11 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotsight.operators import dedup
+from lotsight.operators import dedup, star
 from lotsight.operators.dedup import fact_lots
-from lotsight.plans import aging, analytics, dashboard, gold, quality
+from lotsight.plans import aging, analytics, dashboard, gold, quality, refresh
 from lotsight.policy import DEFAULT_POLICY
+from lotsight.schemas import NAME_COLUMNS
+from lotsight.session import new_work_dir
+from lotsight.sources import writers
 from lotsight.sources.tables import read_batches, read_catalog, read_lots, read_rules
+from lotsight.sources.writers import create_namespaces
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
@@ -280,3 +284,77 @@ def location_kpis_as_of(spark: SparkSession, root: str) -> DataFrame:
 def expiry_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Per hospital, lots and stock value expiring in each of the next 8 weeks."""
     return aging.expiry_calendar(_fact(spark, root), as_of=DEFAULT_POLICY.as_of, weeks=8)
+
+
+# Star, storage and refresh ----------------------------------------------------------------
+
+
+def _warehouse(spark: SparkSession, purpose: str) -> refresh.Warehouse:
+    return refresh.Warehouse(new_work_dir(spark, purpose))
+
+
+def dimension_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The five name dimensions with dense ids, as one long table."""
+    lines = read_lots(spark, root)
+    return star.dimension_tables(dedup.current_lots(lines.select("record_id", "batch_id", "loaded_at", *NAME_COLUMNS)))
+
+
+def silver_star_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build and publish the Silver star; returns the published fact table."""
+    wh = _warehouse(spark, "silver")
+    run = refresh.silver_star_build(spark, read_lots(spark, root), wh)
+    return spark.table(run.tables[f"{wh.silver}.fact_supply_inventory"])
+
+
+def gold_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Build Silver, then the three Gold tables from that run; returns the row-count audit."""
+    wh = _warehouse(spark, "gold")
+    run = refresh.silver_star_build(spark, read_lots(spark, root), wh)
+    return refresh.gold_kpi_refresh(spark, run, wh)
+
+
+def bronze_lot_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Load every landed file into Bronze; returns the per-file load report."""
+    wh = _warehouse(spark, "bronze")
+    return refresh.bronze_lot_ingest(spark, read_lots(spark, root), read_batches(spark, root), wh)
+
+
+def medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze, Silver and Gold in order; returns the row counts of the nine tables."""
+    wh = _warehouse(spark, "medallion")
+    return refresh.medallion_refresh(spark, read_lots(spark, root), read_batches(spark, root), wh)
+
+
+def safe_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the location KPIs through a per-run table and a view; returns the view."""
+    wh = _warehouse(spark, "publish")
+    create_namespaces(spark, [wh.gold], wh.root)
+    name = f"{wh.gold}.kpi_waste_by_location"
+    writers.safe_publish(gold.kpi_waste_by_location(_fact(spark, root)), name, refresh.new_run_id(), wh.root)
+    return spark.table(name)
+
+
+def incremental_lot_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every landed file, in landing order, into a current-lots table."""
+    state = new_work_dir(spark, "merge")
+    return refresh.incremental_lot_merge(spark, read_lots(spark, root), read_batches(spark, root), state)
+
+
+def fact_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the Silver fact as CSV and return what reads back."""
+    work = new_work_dir(spark, "export")
+    fact = refresh.build_star_fact(spark, read_lots(spark, root), f"{work}/star")
+    return refresh.fact_csv_export(spark, fact, f"{work}/fact_csv")
+
+
+def fact_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
+    """Write the Silver fact partitioned by procurement month; rows per partition read back."""
+    work = new_work_dir(spark, "partitioned")
+    fact = refresh.build_star_fact(spark, read_lots(spark, root), f"{work}/star")
+    return refresh.fact_partitioned_write(spark, fact, f"{work}/fact_by_month")
+
+
+def lot_quality_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Validate every landed line; returns the quarantined lines with their first failed rule."""
+    out = new_work_dir(spark, "quarantine")
+    return refresh.lot_quality_quarantine(spark, read_lots(spark, root), out)

@@ -65,10 +65,14 @@ def missing_names(names: Sequence[str] = NAME_COLUMNS) -> Column:
     return F.when(joined != "", joined)
 
 
+def reject_rows(current: DataFrame) -> DataFrame:
+    """Current lots with a missing name, and which names are missing."""
+    return current.where(~has_all_names()).select("record_id", "batch_id", missing_names().alias("missing"))
+
+
 def rejected_lots(lines: DataFrame) -> DataFrame:
     """Current lots the fact drops because a name is missing, with the missing columns."""
-    cur = current_lots(lines.select("record_id", "batch_id", "loaded_at", *NAME_COLUMNS))
-    return cur.where(~has_all_names()).select("record_id", "batch_id", missing_names().alias("missing"))
+    return reject_rows(current_lots(lines.select("record_id", "batch_id", "loaded_at", *NAME_COLUMNS)))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
