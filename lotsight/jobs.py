@@ -18,7 +18,8 @@ from lotsight.policy import DEFAULT_POLICY
 from lotsight.schemas import NAME_COLUMNS
 from lotsight.session import new_work_dir
 from lotsight.sources import writers
-from lotsight.sources.tables import read_batches, read_catalog, read_lots, read_rules
+from lotsight.sources.tables import read_batches, read_catalog, read_lots, read_rules, table_path
+from lotsight.streaming import lots as lots_stream
 from lotsight.sources.writers import create_namespaces
 
 
@@ -358,3 +359,28 @@ def lot_quality_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Validate every landed line; returns the quarantined lines with their first failed rule."""
     out = new_work_dir(spark, "quarantine")
     return refresh.lot_quality_quarantine(spark, read_lots(spark, root), out)
+
+
+# Streaming --------------------------------------------------------------------------------
+
+
+def _lot_source(root: str) -> str:
+    return table_path(root, "supply_lots")
+
+
+def lot_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every landed lot line into Bronze once; returns the Bronze table."""
+    work = new_work_dir(spark, "stream-ingest")
+    return lots_stream.lot_stream_ingest(spark, _lot_source(root), f"{work}/bronze", f"{work}/checkpoint")
+
+
+def stream_critical_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream one alert per landed line 0 to 10 days from expiry; returns the alerts."""
+    work = new_work_dir(spark, "stream-alerts")
+    return lots_stream.stream_critical_alerts(spark, _lot_source(root), f"{work}/alerts", f"{work}/checkpoint")
+
+
+def stream_monthly_waste(spark: SparkSession, root: str) -> DataFrame:
+    """Stream monthly waste of fact lots at their newest version; returns the totals."""
+    work = new_work_dir(spark, "stream-monthly")
+    return lots_stream.stream_monthly_waste(spark, _lot_source(root), f"{work}/deltas", f"{work}/checkpoint")
