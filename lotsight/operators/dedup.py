@@ -54,8 +54,13 @@ def has_all_names(names: Sequence[str] = NAME_COLUMNS) -> Column:
 
 
 def fact_lots(lines: DataFrame) -> DataFrame:
-    """Current lots whose five names are all present: the rows of the Silver fact."""
-    return current_lots(lines).where(has_all_names())
+    """Current lots whose five names are all present: the rows of the Silver fact.
+
+    The presence test is evaluated before the dedup shuffle, so names a query does not
+    group on (long item descriptions, say) are pruned from the scan instead of being
+    shuffled only to be tested for null."""
+    flagged = lines.withColumn("_named", has_all_names())
+    return current_lots(flagged).where(F.col("_named")).drop("_named")
 
 
 def missing_names(names: Sequence[str] = NAME_COLUMNS) -> Column:
@@ -71,8 +76,12 @@ def reject_rows(current: DataFrame) -> DataFrame:
 
 
 def rejected_lots(lines: DataFrame) -> DataFrame:
-    """Current lots the fact drops because a name is missing, with the missing columns."""
-    return reject_rows(current_lots(lines.select("record_id", "batch_id", "loaded_at", *NAME_COLUMNS)))
+    """Current lots the fact drops because a name is missing, with the missing columns.
+
+    The list of missing names is built before the dedup shuffle, so the names themselves
+    are never shuffled."""
+    flagged = lines.select("record_id", "batch_id", "loaded_at", missing_names().alias("missing"))
+    return current_lots(flagged).where(F.col("missing").isNotNull()).select("record_id", "batch_id", "missing")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
