@@ -74,7 +74,8 @@ def _rounded_mean_cents(total_cents: str, count: str):
 def impute_unit_cost(lines: DataFrame, policy: ExpiryPolicy = DEFAULT_POLICY) -> DataFrame:
     """Fill a missing unit cost with the mean known cost of current lots of the same item
     (zero costs included, exact, rounded half up to cents) and recompute waste on the filled
-    lots. Lots whose item has no known cost keep a null cost.
+    lots (0 beyond the waste horizon or with unknown days, null with an unknown quantity).
+    Lots whose item has no known cost keep a null cost.
 
     Only lots missing a cost meet the per-item means; the others pass through untouched, so
     the bulk of the lots is never shuffled by item (30% of lots are a handful of items)."""
@@ -94,10 +95,11 @@ def impute_unit_cost(lines: DataFrame, policy: ExpiryPolicy = DEFAULT_POLICY) ->
         "record_id", "item_name", "unit_cost_usd", F.lit(False).alias("cost_imputed"), "waste_value_usd"
     )
     filled = cur.where(missing).join(means, "item_name", "left")
-    waste = F.when(
-        F.col("_mean").isNull(), F.col("waste_value_usd")
-    ).otherwise(
-        F.when(F.col("days_until_expiry") < policy.waste_horizon, round_exact(F.col("_mean") * F.col("qty_remaining"))).otherwise(F.lit(0.0))
+    waste = (
+        F.when(F.col("_mean").isNull(), F.col("waste_value_usd"))
+        .when(F.col("qty_remaining").isNull(), F.lit(None).cast("double"))
+        .when(F.col("days_until_expiry") < policy.waste_horizon, round_exact(F.col("_mean") * F.col("qty_remaining")))
+        .otherwise(F.lit(0.0))
     )
     imputed = filled.select(
         "record_id",

@@ -12,6 +12,7 @@ WITH current_lots AS (
 SELECT record_id, item_name, COALESCE(unit_cost_usd, CAST(filled AS DOUBLE)) AS unit_cost_usd,
        filled IS NOT NULL AS cost_imputed,
        CASE WHEN filled IS NULL THEN waste_value_usd
+            WHEN qty_remaining IS NULL THEN NULL
             WHEN days_until_expiry < 30 THEN CAST(ROUND(CAST(filled AS DECIMAL(18, 2)) * qty_remaining, 2) AS DOUBLE)
             ELSE 0.0 END AS waste_value_usd
 FROM joined
