@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lotsight.operators.dedup import current_lots, reject_rows
 from lotsight.operators.profile import row_count_audit
-from lotsight.operators.star import attach_names, build_dimensions, build_fact
+from lotsight.operators.star import attach_names, build_fact, dimension_tables, split_dimensions
 from lotsight.plans.gold import GOLD_TABLES
 from lotsight.plans.quality import classify_lines
 from lotsight.schemas import DIMENSIONS, FACT_SCHEMA, LOT_SCHEMA
@@ -135,6 +135,12 @@ def stage_current_lots(lines: DataFrame, path: str) -> DataFrame:
     return lines.sparkSession.read.schema(LOT_SCHEMA).parquet(path)
 
 
+def stage_dimensions(current: DataFrame, path: str) -> DataFrame:
+    """Number the members of all five dimensions once, write them and read them back."""
+    dimension_tables(current).write.mode("overwrite").parquet(path)
+    return current.sparkSession.read.parquet(path)
+
+
 def silver_star_build(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str | None = None) -> SilverRun:
     """Model the current lots as five dimensions and a fact, plus a table of rejected lots.
 
@@ -143,9 +149,10 @@ def silver_star_build(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_
     run_id = run_id or new_run_id()
     create_namespaces(spark, [wh.silver, wh.gold], wh.root)
     cur = stage_current_lots(lines, f"{wh.staging(run_id)}/current_lots")
+    members = stage_dimensions(cur, f"{wh.staging(run_id)}/dimensions")
     run = SilverRun(run_id)
     dims = {}
-    for table, frame in build_dimensions(cur).items():
+    for table, frame in split_dimensions(members).items():
         name = f"{wh.silver}.{table}"
         run.tables[name] = write_run_table(frame, name, run_id, wh.root, wh.fmt)
         dims[table] = spark.table(run.tables[name])
@@ -216,11 +223,8 @@ def medallion_refresh(
 def build_star_fact(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:
     """The Silver fact rows (same ids and rows as a Silver build), staged under ``work``."""
     cur = stage_current_lots(lines, f"{work}/current_lots")
-    dims = {}
-    for table, frame in build_dimensions(cur).items():
-        frame.write.mode("overwrite").parquet(f"{work}/{table}")
-        dims[table] = spark.read.parquet(f"{work}/{table}")
-    return build_fact(cur, dims)
+    members = stage_dimensions(cur, f"{work}/dimensions")
+    return build_fact(cur, split_dimensions(members))
 
 
 def fact_csv_export(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
