@@ -15,9 +15,9 @@ from lotsight.functions.expiry import is_critical, is_within_risk, risk_band
 from lotsight.functions.money import exact, ratio, round_exact, stock_value, sum_money, to_double
 from lotsight.functions.predicates import conditional_count, is_true
 from lotsight.operators.ranking import top_k
-from lotsight.plans.analytics import cumulative_monthly_waste
 from lotsight.plans.gold import expired_stock_value_usd
 from lotsight.policy import DEFAULT_POLICY, ExpiryPolicy
+from lotsight.session import checkpoint_root
 
 
 def _cents_sum(col: str) -> Column:
@@ -244,17 +244,24 @@ def hospital_month_waste(fact: DataFrame) -> DataFrame:
 
 def waste_total_reconciliation(fact: DataFrame) -> DataFrame:
     """Total waste as five reports see it, and whether each agrees with the monthly Gold
-    table to the cent. All five read the same fact plan, so its shuffle is shared."""
-    monthly = fact.groupBy("procurement_month").agg(_cents_sum("waste_value_usd").alias("_w"))
-    by_location = location_totals(fact)
-    by_supplier_item = fact.groupBy("supplier_name", "item_name", "category").agg(_cents_sum("waste_value_usd").alias("_w"))
-    by_category = fact.groupBy("category").agg(_cents_sum("waste_value_usd").alias("_w"))
-    cumulative = cumulative_monthly_waste(fact)
-    last_running = cumulative.agg(
-        F.max_by(
-            F.col("running_total_waste"),
-            F.struct(F.col("procurement_month").isNotNull(), F.col("procurement_month")),
-        ).cast("decimal(38,2)").alias("_total")
+    table to the cent.
+
+    All five read one narrow projection of the fact, checkpointed once to the session's
+    checkpoint folder, so the newest-version dedup runs once instead of once per report;
+    the comparison is a window over the five result rows."""
+    checkpoint_root(fact.sparkSession)
+    narrow = fact.select(
+        "procurement_month", "hospital_name", "ward", "supplier_name", "item_name", "category", "waste_value_usd"
+    ).checkpoint(eager=True)
+    monthly = narrow.groupBy("procurement_month").agg(_cents_sum("waste_value_usd").alias("_w"))
+    by_location = narrow.groupBy("hospital_name", "ward").agg(_cents_sum("waste_value_usd").alias("_w"))
+    by_supplier_item = narrow.groupBy("supplier_name", "item_name", "category").agg(_cents_sum("waste_value_usd").alias("_w"))
+    by_category = narrow.groupBy("category").agg(_cents_sum("waste_value_usd").alias("_w"))
+    running = Window.orderBy(F.col("procurement_month").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    last_running = (
+        monthly.withColumn("_running", F.sum("_w").over(running))
+        .agg(F.max_by("_running", F.struct(F.col("procurement_month").isNotNull(), F.col("procurement_month"))).alias("_total"))
+        .select(F.lit("cumulative_monthly_waste").alias("source"), "_total")
     )
 
     def total(df: DataFrame, name: str) -> DataFrame:
@@ -265,12 +272,12 @@ def waste_total_reconciliation(fact: DataFrame) -> DataFrame:
         total(by_location, "kpi_waste_by_location"),
         total(by_supplier_item, "kpi_supplier_item"),
         total(by_category, "waste_by_category"),
-        last_running.select(F.lit("cumulative_monthly_waste").alias("source"), "_total"),
+        last_running,
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    reference = total(monthly, "kpi_waste_summary").select("_total").scalar()
+    reference = F.max(F.when(F.col("source") == "kpi_waste_summary", F.col("_total"))).over(Window.partitionBy(F.lit(0)))
     return out.select(
         "source",
         to_double(F.col("_total")).alias("total_waste_usd"),

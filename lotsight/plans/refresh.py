@@ -176,12 +176,23 @@ def published_silver(spark: SparkSession, wh: Warehouse) -> SilverRun:
 # Gold -------------------------------------------------------------------------------------
 
 
+# Dimensions each Gold table needs to turn the fact's ids back into names.
+GOLD_DIMENSIONS = {
+    "kpi_waste_summary": [],
+    "kpi_waste_by_location": ["dim_hospital", "dim_ward"],
+    "kpi_supplier_item": ["dim_supplier", "dim_item", "dim_category"],
+}
+
+
 def gold_frames(spark: SparkSession, silver: SilverRun, wh: Warehouse) -> dict[str, DataFrame]:
-    """The three Gold tables of one Silver run: the fact joined back to its own dimensions."""
+    """The three Gold tables of one Silver run: the fact joined back to its own dimensions
+    (only those each table groups on; size-checked broadcasts)."""
     dims = {table: silver.table(spark, f"{wh.silver}.{table}") for table, _, _ in DIMENSIONS.values()}
     fact = silver.table(spark, f"{wh.silver}.fact_supply_inventory")
-    named = attach_names(fact, dims, [t for t, _, _ in DIMENSIONS.values()])
-    return {f"{wh.gold}.{name}": build(named) for name, build in GOLD_TABLES.items()}
+    return {
+        f"{wh.gold}.{name}": build(attach_names(fact, dims, GOLD_DIMENSIONS[name]))
+        for name, build in GOLD_TABLES.items()
+    }
 
 
 def gold_kpi_refresh(spark: SparkSession, silver: SilverRun, wh: Warehouse, run_id: str | None = None) -> DataFrame:
