@@ -384,3 +384,13 @@ def stream_monthly_waste(spark: SparkSession, root: str) -> DataFrame:
     """Stream monthly waste of fact lots at their newest version; returns the totals."""
     work = new_work_dir(spark, "stream-monthly")
     return lots_stream.stream_monthly_waste(spark, _lot_source(root), f"{work}/deltas", f"{work}/checkpoint")
+
+
+def supplier_waste_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Waste per supplier and receipt month with change from the supplier's previous month."""
+    return dashboard.supplier_waste_trend(_fact(spark, root))
+
+
+def ward_type_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Ward types ranked by waste over all hospitals, with expired and at-risk lots."""
+    return dashboard.ward_type_risk(_fact(spark, root))

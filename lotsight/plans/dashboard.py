@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lotsight.functions.expiry import is_critical, is_within_risk, risk_band
 from lotsight.functions.money import exact, ratio, round_exact, stock_value, sum_money, to_double
 from lotsight.functions.predicates import conditional_count, is_true
-from lotsight.operators.ranking import top_k
+from lotsight.operators.ranking import rank_by, top_k
 from lotsight.plans.gold import expired_stock_value_usd
 from lotsight.policy import DEFAULT_POLICY, ExpiryPolicy
 from lotsight.session import checkpoint_root
@@ -285,6 +285,49 @@ def waste_total_reconciliation(fact: DataFrame) -> DataFrame:
     )
 
 
+def supplier_waste_trend(fact: DataFrame) -> DataFrame:
+    """Per supplier and receipt month (``yyyy-MM`` months only): lots, waste rounded to
+    cents and percent change from the supplier's previous month present (null for its
+    first month or when that month's waste is 0 or null).
+
+    The lag runs in a window per supplier over its aggregated months, so even the busiest
+    supplier's window holds one row per month."""
+    per_month = (
+        fact.where(F.col("procurement_month").rlike(MONTH_PATTERN))
+        .groupBy("supplier_name", "procurement_month")
+        .agg(F.count(F.lit(1)).alias("lots"), _cents_sum("waste_value_usd").alias("_w"))
+    )
+    prev = F.lag("_w").over(Window.partitionBy("supplier_name").orderBy("procurement_month"))
+    return per_month.withColumn("_p", prev).select(
+        "supplier_name",
+        "procurement_month",
+        "lots",
+        to_double(F.col("_w")).alias("total_waste_usd"),
+        ratio(F.col("_w") - F.col("_p"), F.col("_p"), 100.0).alias("pct_change_prev"),
+    )
+
+
+def ward_type_risk(fact: DataFrame, policy: ExpiryPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per ward type over all hospitals: hospitals with the ward, waste (sum of rounded
+    location totals), expired lots and lots 0..30 days out, ranked by waste (ties share a
+    rank; distributed ranking)."""
+    per_location = fact.groupBy("hospital_name", "ward").agg(
+        _cents_sum("waste_value_usd").alias("_w"),
+        conditional_count(is_true("is_expired")).alias("_expired"),
+        conditional_count(is_within_risk("days_until_expiry", policy)).alias("_risk"),
+    )
+    per_ward = per_location.groupBy("ward").agg(
+        F.count(F.lit(1)).alias("hospitals"),
+        F.sum("_w").alias("_w"),
+        F.sum("_expired").alias("expired_count"),
+        F.sum("_risk").alias("at_risk_count"),
+    )
+    ranked = rank_by(per_ward, "_w", out="waste_rank")
+    return ranked.select(
+        "ward", "hospitals", to_double(F.col("_w")).alias("total_waste_usd"), "expired_count", "at_risk_count", "waste_rank"
+    )
+
+
 def location_waste_matrix(fact: DataFrame, wards: list[str] | None = None) -> DataFrame:
     """Hospital x ward table of rounded waste, the data behind the location heatmap. An
     empty cell is null. Pass ``wards`` to fix the columns; otherwise the distinct wards
