@@ -275,13 +275,19 @@ def lot_quality_quarantine(spark: SparkSession, lines: DataFrame, out: str) -> D
 # Incremental merge --------------------------------------------------------------------------
 
 
-def _merged_ledger(spark: SparkSession, state: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{state}/merged_files")
+        return spark.read.parquet(path)
     except Exception:
         return None
 
 
+def _last(ledger: DataFrame | None, col: str) -> int:
+    if ledger is None:
+        return 0
+    return ledger.agg(F.max(col)).first()[0] or 0
+
+
 def incremental_lot_merge(
     spark: SparkSession,
     lines: DataFrame,
@@ -289,51 +295,81 @@ def incremental_lot_merge(
     state: str,
     files_per_step: int | None = None,
     max_steps: int | None = None,
+    compact_every: int = 8,
 ) -> DataFrame:
     """Merge newly landed files, in landing order, into a current-lots table keyed by
     record_id; the newest version (latest loaded_at, then highest batch_id) wins, so a late
     or re-delivered file never undoes a newer version.
 
-    Each step takes the next ``files_per_step`` unmerged files (all of them by default),
-    writes a new snapshot = newest per record_id over (previous snapshot + the files'
-    lines) to ``<state>/snapshots/v=<step>``, then records the files in
-    ``<state>/merged_files/v=<step>``. A step counts only once its ledger entry is
-    committed, so a stop at any point is resumed by redoing the unfinished step; because
-    "newest wins" is order-free and idempotent, reprocessing a file changes nothing.
-    ``max_steps`` stops early (as a scheduler's time box would)."""
+    Merge-on-read: step ``k`` takes the next ``files_per_step`` unmerged files (all by
+    default), writes only their newest line per record to ``<state>/deltas/v=<k>`` and
+    then records the files in ``<state>/merged_files``. A step's cost is its own lines, not
+    the table's size. Every ``compact_every`` steps the deltas are folded into a new base
+    (``<state>/base/c=<k>``, recorded in ``<state>/bases``). The table is the newest line
+    per record over the latest base and the deltas after it.
+
+    A step or compaction counts only once its ledger entry is written, so a stop at any
+    point is resumed by redoing the unfinished one; since "newest wins" is order-free and
+    idempotent, redoing or reprocessing a file changes nothing. ``max_steps`` stops early
+    (as a scheduler's time box would)."""
     steps = 0
     while max_steps is None or steps < max_steps:
-        ledger = _merged_ledger(spark, state)
-        version = 0 if ledger is None else (ledger.agg(F.max("v")).first()[0] or 0)
+        ledger = _read_or_none(spark, f"{state}/merged_files")
+        version = _last(ledger, "v")
         pending = batches.select("batch_id", "landed_at")
         if ledger is not None:
             pending = pending.join(ledger.select("batch_id"), "batch_id", "left_anti")
         pending = pending.orderBy("landed_at", "batch_id")
         if files_per_step:
             pending = pending.limit(files_per_step)
-        step_files = pending.select("batch_id")
         chunk_path = f"{state}/chunks/v={version + 1}"
-        step_files.write.mode("overwrite").parquet(chunk_path)
+        pending.select("batch_id").write.mode("overwrite").parquet(chunk_path)
         step_files = spark.read.parquet(chunk_path)
         if step_files.isEmpty():
             break
         new_lines = lines.join(step_files, "batch_id", "left_semi").select(*LOT_SCHEMA.fieldNames())
-        merged = new_lines
-        if version > 0:
-            merged = spark.read.schema(LOT_SCHEMA).parquet(f"{state}/snapshots/v={version}").unionByName(new_lines)
-        current_lots(merged).write.mode("overwrite").parquet(f"{state}/snapshots/v={version + 1}")
+        current_lots(new_lines).write.mode("overwrite").parquet(f"{state}/deltas/v={version + 1}")
         step_files.withColumn("v", F.lit(version + 1)).write.mode("append").parquet(f"{state}/merged_files")
         steps += 1
+        if (version + 1) % compact_every == 0:
+            compact_merged_lots(spark, state)
     return current_snapshot(spark, state)
 
 
+def _merged_parts(spark: SparkSession, state: str) -> tuple[int, int, DataFrame | None]:
+    """(base step, last merged step, lines of the base and the deltas after it)."""
+    base_step = _last(_read_or_none(spark, f"{state}/bases"), "c")
+    last_step = _last(_read_or_none(spark, f"{state}/merged_files"), "v")
+    parts = []
+    if base_step > 0:
+        parts.append(spark.read.schema(LOT_SCHEMA).parquet(f"{state}/base/c={base_step}"))
+    if last_step > base_step:
+        deltas = [f"{state}/deltas/v={v}" for v in range(base_step + 1, last_step + 1)]
+        parts.append(spark.read.schema(LOT_SCHEMA).parquet(*deltas))
+    if not parts:
+        return base_step, last_step, None
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    return base_step, last_step, merged
+
+
+def compact_merged_lots(spark: SparkSession, state: str) -> None:
+    """Fold the deltas into a new base holding one newest line per record."""
+    base_step, last_step, merged = _merged_parts(spark, state)
+    if merged is None or last_step == base_step:
+        return
+    current_lots(merged).write.mode("overwrite").parquet(f"{state}/base/c={last_step}")
+    spark.createDataFrame([(last_step,)], "c bigint").write.mode("append").parquet(f"{state}/bases")
+
+
 def current_snapshot(spark: SparkSession, state: str) -> DataFrame:
-    """The merged current-lots table (empty before the first merge)."""
-    ledger = _merged_ledger(spark, state)
-    if ledger is None:
+    """The merged current-lots table: newest line per record over base and deltas (empty
+    before the first merge)."""
+    _, _, merged = _merged_parts(spark, state)
+    if merged is None:
         return spark.createDataFrame([], LOT_SCHEMA)
-    version = ledger.agg(F.max("v")).first()[0]
-    return spark.read.schema(LOT_SCHEMA).parquet(f"{state}/snapshots/v={version}").select(*LOT_SCHEMA.fieldNames())
+    return current_lots(merged).select(*LOT_SCHEMA.fieldNames())
 
 
 __all__ = [
@@ -347,5 +383,6 @@ __all__ = [
     "fact_partitioned_write",
     "lot_quality_quarantine",
     "incremental_lot_merge",
+    "compact_merged_lots",
     "current_snapshot",
 ]

@@ -90,14 +90,28 @@ def test_medallion_rerun_same_counts(spark, lines, batches):
 
 def test_incremental_merge_resumes_after_stop(spark, lines, batches):
     state = new_work_dir(spark, "test-merge")
-    refresh.incremental_lot_merge(spark, lines, batches, state, files_per_step=60, max_steps=2)
+    refresh.incremental_lot_merge(spark, lines, batches, state, files_per_step=60, max_steps=2, compact_every=3)
     partial = refresh.current_snapshot(spark, state).count()
-    final = refresh.incremental_lot_merge(spark, lines, batches, state, files_per_step=100)
+    final = refresh.incremental_lot_merge(spark, lines, batches, state, files_per_step=40, compact_every=3)
     expected = current_lots(lines)
     assert partial < final.count()
     assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
     again = refresh.incremental_lot_merge(spark, lines, batches, state)
     assert again.exceptAll(expected).count() == 0 and again.count() == expected.count()
+    refresh.compact_merged_lots(spark, state)
+    compacted = refresh.current_snapshot(spark, state)
+    assert compacted.exceptAll(expected).count() == 0 and compacted.count() == expected.count()
+
+
+def test_incremental_merge_late_old_version_changes_nothing(spark, lines, batches):
+    state = new_work_dir(spark, "test-merge-late")
+    newest_first = batches.orderBy(F.col("landed_at").desc(), F.col("batch_id").desc())
+    for row in newest_first.limit(3).collect():
+        one = batches.where(F.col("batch_id") == row.batch_id)
+        refresh.incremental_lot_merge(spark, lines, one, state)
+    final = refresh.incremental_lot_merge(spark, lines, batches, state, files_per_step=80, compact_every=2)
+    expected = current_lots(lines)
+    assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
 
 
 def test_csv_round_trip_is_exact(spark, lines):
