@@ -82,8 +82,11 @@ def bronze_lot_ingest(spark: SparkSession, lines: DataFrame, batches: DataFrame,
     the declared count and ``ok`` / ``count_mismatch`` / ``undeclared``."""
     loaded = _loaded_batch_ids(spark, wh)
     new_lines = lines.join(loaded, "batch_id", "left_anti").select(*LOT_SCHEMA.fieldNames())
+    # Cluster by file before the partitioned write, so each file's partition is written by
+    # one task (adaptive execution splits a file too large for one task).
     (
-        new_lines.write.mode("overwrite")
+        new_lines.hint("rebalance", "batch_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .format("parquet")
@@ -249,7 +252,13 @@ def fact_partitioned_write(spark: SparkSession, fact: DataFrame, path: str) -> D
     """Write the fact partitioned by procurement month (null and odd spellings are their own
     partitions); a rerun replaces only the partitions it writes. Returns rows per partition
     as read back, so a month filter reads one partition."""
-    fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("procurement_month").parquet(path)
+    (
+        fact.hint("rebalance", "procurement_month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("procurement_month")
+        .parquet(path)
+    )
     return read_partitioned_fact(spark, path).groupBy("procurement_month").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -262,14 +271,23 @@ def read_partitioned_fact(spark: SparkSession, path: str) -> DataFrame:
 
 
 def lot_quality_quarantine(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
-    """Route every distinct landed line to ``<out>/clean`` or ``<out>/quarantine`` (with the
-    first failed rule) in one pass over a staged classification; returns the quarantine."""
+    """Route every distinct landed line to ``<out>/status=clean`` or, with the first failed
+    rule, to ``<out>/status=quarantine/reason=<rule>``, in one pass and one write; returns
+    the quarantine (read with partition pruning)."""
     classified = classify_lines(lines)
-    classified.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/classified")
-    staged = spark.read.parquet(f"{out}/classified")
-    staged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out}/clean")
-    staged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").select("record_id", "batch_id", "reason")
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    classified.withColumn("status", status).write.mode("overwrite").partitionBy("status", "reason").parquet(out)
+    return read_quarantine(spark, out)
+
+
+def read_clean_lines(spark: SparkSession, out: str) -> DataFrame:
+    """Lines that passed every rule."""
+    return spark.read.parquet(out).where(F.col("status") == "clean").select(*LOT_SCHEMA.fieldNames())
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Quarantined lines with their first failed rule."""
+    return spark.read.parquet(out).where(F.col("status") == "quarantine").select("record_id", "batch_id", "reason")
 
 
 # Incremental merge --------------------------------------------------------------------------

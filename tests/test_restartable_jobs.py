@@ -185,3 +185,12 @@ def test_critical_alerts_once_per_line(spark, lines):
     again = streams.stream_critical_alerts(spark, f"{work}/landing", f"{work}/alerts", f"{work}/cp", max_files_per_trigger=1)
     expected = lines.where(F.col("days_until_expiry").between(0, 10)).dropDuplicates(["record_id", "batch_id"])
     assert first.count() == expected.count() == again.count()
+
+
+def test_quarantine_splits_every_distinct_line(spark, lines):
+    out = new_work_dir(spark, "test-quarantine")
+    quarantined = refresh.lot_quality_quarantine(spark, lines, out)
+    clean = refresh.read_clean_lines(spark, out)
+    distinct = lines.dropDuplicates(["record_id", "batch_id"])
+    assert clean.count() + quarantined.count() == distinct.count()
+    assert clean.select("record_id", "batch_id").intersect(quarantined.select("record_id", "batch_id")).count() == 0
