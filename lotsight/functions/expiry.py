@@ -50,6 +50,15 @@ def derive_procurement_month(received: Column | str) -> Column:
     return F.date_format(_col(received), "yyyy-MM")
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_micros(_col(ts)) / _MICROS_PER_DAY).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def days_between(days: Column | str, lo: int, hi: int) -> Column:
     """True when ``lo <= days <= hi``; null days are in no range."""
     return _col(days).between(lo, hi)

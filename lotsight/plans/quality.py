@@ -14,6 +14,7 @@ from lotsight.functions.expiry import (
     derive_days_until_expiry,
     derive_expiry_date,
     derive_procurement_month,
+    utc_date,
 )
 from lotsight.functions.money import exact, whole_cents
 from lotsight.operators.dedup import current_lots, distinct_lines, first_landings
@@ -135,7 +136,7 @@ def late_arrival_report(lines: DataFrame, late_after_days: int = 14) -> DataFram
     whose first landing came more than ``late_after_days`` after receipt, and the worst
     delay in days (UTC landing date minus received date)."""
     first = first_landings(lines.select("record_id", "batch_id", "loaded_at", "hospital_name", "received_date"))
-    lateness = F.datediff(F.to_date("loaded_at"), F.col("received_date"))
+    lateness = F.datediff(utc_date("loaded_at"), F.col("received_date"))
     return (
         first.withColumn("_late", lateness)
         .groupBy("hospital_name")
@@ -204,7 +205,7 @@ def redelivered_files(batches: DataFrame) -> DataFrame:
 def file_landing_delays(batches: DataFrame, late_after_days: int = 2) -> DataFrame:
     """Per hospital: extract files, files landing more than ``late_after_days`` after their
     extract date (UTC), the worst delay, and files without a declared line count."""
-    delay = F.datediff(F.to_date("landed_at"), F.col("extract_date"))
+    delay = F.datediff(utc_date("landed_at"), F.col("extract_date"))
     return (
         batches.withColumn("_delay", delay)
         .groupBy("hospital_name")

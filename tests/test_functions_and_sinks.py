@@ -76,3 +76,17 @@ def test_strict_csv_ingest_rejects_bad_lines(spark):
     spark.createDataFrame([("REC1", "not a number")], "record_id string, hospital_id string").write.option("header", True).csv(f"{root}/bad")
     with pytest.raises(Exception):
         csv_ingest(spark, f"{root}/bad", FACT_SCHEMA).collect()
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    from lotsight.functions.expiry import utc_date
+
+    df = spark.createDataFrame([(dt.datetime(2025, 6, 1, 23, 30),)], "ts timestamp")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        expected = df.select(utc_date("ts")).first()[0]
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert df.select(utc_date("ts")).first()[0] == expected == dt.date(2025, 6, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

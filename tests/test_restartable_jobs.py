@@ -194,3 +194,21 @@ def test_quarantine_splits_every_distinct_line(spark, lines):
     distinct = lines.dropDuplicates(["record_id", "batch_id"])
     assert clean.count() + quarantined.count() == distinct.count()
     assert clean.select("record_id", "batch_id").intersect(quarantined.select("record_id", "batch_id")).count() == 0
+
+
+def test_failed_silver_run_leaves_published_tables(spark, lines):
+    wh = refresh.Warehouse(new_work_dir(spark, "test-silver-failure"))
+    run = refresh.silver_star_build(spark, lines, wh)
+    refresh.gold_kpi_refresh(spark, run, wh)
+    before = {t: spark.table(t).count() for t in (f"{wh.silver}.fact_supply_inventory", f"{wh.gold}.kpi_supplier_item")}
+    broken = lines.withColumn("hospital_name", F.raise_error(F.lit("landing read failed on purpose")).cast("string"))
+    with pytest.raises(Exception):
+        refresh.silver_star_build(spark, broken, wh)
+    assert {t: spark.table(t).count() for t in before} == before
+
+
+def test_location_risk_equals_monthly_critical_plus_at_risk(spark, lines):
+    fact = fact_lots(lines)
+    by_location = gold.kpi_waste_by_location(fact).agg(F.sum("at_risk_count")).first()[0]
+    monthly = gold.kpi_waste_summary(fact).agg(F.sum(F.col("critical_zone_count") + F.col("at_risk_count"))).first()[0]
+    assert by_location == monthly
