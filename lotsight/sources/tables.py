@@ -52,7 +52,12 @@ def csv_ingest(spark: SparkSession, path: str, schema: T.StructType | None = Non
     declared columns. Without one, types are inferred, which reads the data twice and turns
     ``yyyy-MM`` text into timestamps; pass a schema for anything but exploration.
     """
-    reader = spark.read.option("header", True)
+    reader = (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX")
+    )
     if schema is not None:
         reader = reader.schema(schema).option("mode", "FAILFAST").option("enforceSchema", False)
     else:

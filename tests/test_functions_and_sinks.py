@@ -90,3 +90,14 @@ def test_utc_date_ignores_session_time_zone(spark):
         assert df.select(utc_date("ts")).first()[0] == expected == dt.date(2025, 6, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_sized_broadcast_measures_before_broadcasting(spark):
+    from lotsight.operators.star import sized_broadcast
+
+    small = spark.createDataFrame([(1, "a" * 10), (2, "b" * 10)], "id int, name string")
+    fact = spark.range(100).withColumnRenamed("id", "id2").withColumn("id", (F.col("id2") % 2 + 1).cast("int"))
+    joined = fact.join(sized_broadcast(small, max_bytes=1024), "id")
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    not_marked = sized_broadcast(small, max_bytes=10)
+    assert "ResolvedHint" not in not_marked._jdf.queryExecution().analyzed().toString()

@@ -13,7 +13,7 @@ from lotsight.plans import gold, refresh
 from lotsight.schemas import LOT_SCHEMA
 from lotsight.session import new_work_dir
 from lotsight.sources import writers
-from lotsight.sources.tables import read_batches, read_lots
+from lotsight.sources.tables import csv_ingest, read_batches, read_lots
 from lotsight.streaming import lots as streams
 from tests.helpers import same_rows
 
@@ -212,3 +212,13 @@ def test_location_risk_equals_monthly_critical_plus_at_risk(spark, lines):
     by_location = gold.kpi_waste_by_location(fact).agg(F.sum("at_risk_count")).first()[0]
     monthly = gold.kpi_waste_summary(fact).agg(F.sum(F.col("critical_zone_count") + F.col("at_risk_count"))).first()[0]
     assert by_location == monthly
+
+
+def test_bronze_from_csv_landing(spark, lines, batches):
+    work = new_work_dir(spark, "test-csv-landing")
+    writers.csv_export(lines, f"{work}/landing_csv")
+    landed = csv_ingest(spark, f"{work}/landing_csv", LOT_SCHEMA)
+    wh = refresh.Warehouse(f"{work}/warehouse")
+    refresh.bronze_lot_ingest(spark, landed, batches, wh)
+    bronze = refresh.read_bronze(spark, wh)
+    assert bronze.exceptAll(lines).count() == 0 and lines.exceptAll(bronze).count() == 0
