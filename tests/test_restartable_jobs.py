@@ -222,3 +222,26 @@ def test_bronze_from_csv_landing(spark, lines, batches):
     refresh.bronze_lot_ingest(spark, landed, batches, wh)
     bronze = refresh.read_bronze(spark, wh)
     assert bronze.exceptAll(lines).count() == 0 and lines.exceptAll(bronze).count() == 0
+
+
+def test_published_star_answers_sql(spark, lines):
+    wh = refresh.Warehouse(new_work_dir(spark, "test-star-sql"))
+    refresh.gold_kpi_refresh(spark, refresh.silver_star_build(spark, lines, wh), wh)
+    fact = fact_lots(lines)
+    per_hospital = spark.sql(
+        f"""
+        SELECT h.hospital_name, COUNT(f.record_id) AS total_records
+        FROM {wh.silver}.fact_supply_inventory f
+        LEFT JOIN {wh.silver}.dim_hospital h ON f.hospital_id = h.hospital_id
+        GROUP BY h.hospital_name
+        """
+    )
+    expected = fact.groupBy("hospital_name").agg(F.count(F.lit(1)).alias("total_records"))
+    assert same_rows(per_hospital.collect(), expected.collect())
+    top_location = spark.sql(
+        f"SELECT hospital_name FROM {wh.gold}.kpi_waste_by_location "
+        f"WHERE total_waste_usd = (SELECT MAX(total_waste_usd) FROM {wh.gold}.kpi_waste_by_location)"
+    )
+    from lotsight.plans import dashboard
+
+    assert same_rows(top_location.collect(), dashboard.worst_ward_hospitals(fact).collect())
