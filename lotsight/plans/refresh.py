@@ -28,7 +28,7 @@ from lotsight.operators.star import attach_names, build_fact, dimension_tables,
 from lotsight.plans.gold import GOLD_TABLES
 from lotsight.plans.quality import classify_lines
 from lotsight.schemas import DIMENSIONS, FACT_SCHEMA, LOT_SCHEMA
-from lotsight.sources.tables import csv_ingest
+from lotsight.sources.tables import csv_ingest, lines_of_batches
 from lotsight.sources.writers import create_namespaces, csv_export, switch_views, write_run_table
 
 
@@ -81,7 +81,9 @@ def bronze_lot_ingest(spark: SparkSession, lines: DataFrame, batches: DataFrame,
     data is committed. Returns one row per manifest file: lines loaded (repeats included),
     the declared count and ``ok`` / ``count_mismatch`` / ``undeclared``."""
     loaded = _loaded_batch_ids(spark, wh)
-    new_lines = lines.join(loaded, "batch_id", "left_anti").select(*LOT_SCHEMA.fieldNames())
+    # Find the new files from the batch-id column alone, then read only their lines.
+    new_ids = lines.select("batch_id").distinct().join(loaded, "batch_id", "left_anti")
+    new_lines = lines_of_batches(lines, new_ids).select(*LOT_SCHEMA.fieldNames())
     # Cluster by file before the partitioned write, so each file's partition is written by
     # one task (adaptive execution splits a file too large for one task).
     (
@@ -345,7 +347,7 @@ def incremental_lot_merge(
         step_files = spark.read.parquet(chunk_path)
         if step_files.isEmpty():
             break
-        new_lines = lines.join(step_files, "batch_id", "left_semi").select(*LOT_SCHEMA.fieldNames())
+        new_lines = lines_of_batches(lines, step_files).select(*LOT_SCHEMA.fieldNames())
         current_lots(new_lines).write.mode("overwrite").parquet(f"{state}/deltas/v={version + 1}")
         step_files.withColumn("v", F.lit(version + 1)).write.mode("append").parquet(f"{state}/merged_files")
         steps += 1

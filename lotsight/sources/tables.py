@@ -7,6 +7,7 @@ columns and push filters into the parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotsight.schemas import SOURCE_SCHEMAS
@@ -68,3 +69,22 @@ def csv_ingest(spark: SparkSession, path: str, schema: T.StructType | None = Non
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """Read a whole catalog table or view."""
     return spark.table(name)
+
+
+MAX_LISTED_BATCHES = 10_000
+"""Longest batch-id list turned into a scan filter; longer selections use a semi-join."""
+
+
+def lines_of_batches(lines: DataFrame, batch_ids: DataFrame, max_listed: int = MAX_LISTED_BATCHES) -> DataFrame:
+    """Lines of the given landed files.
+
+    A run usually selects few files (the newly landed ones), so their ids are listed (at most
+    ``max_listed`` values reach the driver) and applied as ``batch_id IN (...)``: the filter
+    reaches the parquet scan, which skips row groups of other files instead of reading the
+    whole landing history. A longer selection falls back to a semi-join."""
+    ids = [r[0] for r in batch_ids.select("batch_id").distinct().limit(max_listed + 1).collect()]
+    if len(ids) > max_listed:
+        return lines.join(batch_ids.select("batch_id").distinct(), "batch_id", "left_semi").select(*lines.columns)
+    if not ids:
+        return lines.where(F.lit(False))
+    return lines.where(F.col("batch_id").isin(ids))
