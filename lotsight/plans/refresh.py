@@ -29,7 +29,7 @@ from lotsight.plans.gold import GOLD_TABLES
 from lotsight.plans.quality import classify_lines
 from lotsight.schemas import DIMENSIONS, FACT_SCHEMA, LOT_SCHEMA
 from lotsight.sources.tables import csv_ingest, lines_of_batches
-from lotsight.sources.writers import create_namespaces, csv_export, switch_views, write_run_table
+from lotsight.sources.writers import create_namespaces, csv_export, run_table_name, switch_views, write_run_table
 
 
 def new_run_id() -> str:
@@ -53,6 +53,10 @@ class Warehouse:
     def ledger_path(self) -> str:
         return f"{self.root}/bronze/_loaded_batches"
 
+    @property
+    def published_run_path(self) -> str:
+        return f"{self.root}/{self.silver}/_published_run"
+
     def staging(self, run_id: str) -> str:
         return f"{self.root}/staging/{run_id}"
 
@@ -166,15 +170,25 @@ def silver_star_build(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_
     rejects_name = f"{wh.silver}.rejected_lots"
     run.tables[rejects_name] = write_run_table(reject_rows(cur), rejects_name, run_id, wh.root, wh.fmt)
     switch_views(spark, run.tables)
+    spark.createDataFrame([(run_id,)], "run_id string").write.mode("overwrite").parquet(wh.published_run_path)
     return run
 
 
+SILVER_TABLES = [t for t, _, _ in DIMENSIONS.values()] + ["fact_supply_inventory", "rejected_lots"]
+
+
 def published_silver(spark: SparkSession, wh: Warehouse) -> SilverRun:
-    """The Silver run currently behind the published views (for rerunning Gold alone)."""
-    run = SilverRun("published")
-    for table, _, _ in DIMENSIONS.values():
-        run.tables[f"{wh.silver}.{table}"] = f"{wh.silver}.{table}"
-    run.tables[f"{wh.silver}.fact_supply_inventory"] = f"{wh.silver}.fact_supply_inventory"
+    """The last published Silver run (for rerunning Gold alone): its own run tables, named
+    by the run id recorded after the publish, so Gold never mixes two runs; the published
+    views if no run id was recorded."""
+    try:
+        run_id = spark.read.parquet(wh.published_run_path).first()[0]
+    except Exception:
+        run_id = None
+    run = SilverRun(run_id or "published")
+    for table in SILVER_TABLES:
+        name = f"{wh.silver}.{table}"
+        run.tables[name] = run_table_name(name, run_id) if run_id else name
     return run
 
 

@@ -245,3 +245,13 @@ def test_published_star_answers_sql(spark, lines):
     from lotsight.plans import dashboard
 
     assert same_rows(top_location.collect(), dashboard.worst_ward_hospitals(fact).collect())
+
+
+def test_gold_alone_reads_the_recorded_silver_run(spark, lines):
+    wh = refresh.Warehouse(new_work_dir(spark, "test-gold-alone"))
+    run = refresh.silver_star_build(spark, lines, wh)
+    resolved = refresh.published_silver(spark, wh)
+    fact_name = f"{wh.silver}.fact_supply_inventory"
+    assert resolved.tables[fact_name] == run.tables[fact_name]
+    audit = {r.table_name: r.row_count for r in refresh.gold_kpi_refresh(spark, resolved, wh).collect()}
+    assert audit["kpi_waste_by_location"] == gold.kpi_waste_by_location(fact_lots(lines)).count()
