@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 
 from lotsight.session import get_session
@@ -32,12 +31,3 @@ def small_root(data_dir) -> str:
 @pytest.fixture(scope="session")
 def odd_root(data_dir) -> str:
     return f"{data_dir}/odd"
-
-
-def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the source tables of ``root`` registered as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in ("supply_lots", "load_batches", "supply_catalog", "shelf_life_rules"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
-    return con

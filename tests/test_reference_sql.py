@@ -7,8 +7,7 @@ import pytest
 
 from lotsight import jobs
 from lotsight.plans.reference_sql import available, reference_sql
-from tests.conftest import duckdb_over
-from tests.helpers import rows_of, same_rows
+from tests.helpers import duckdb_over, rows_of, same_rows
 
 # Queries whose rows come in a defined order; the order is checked too.
 ORDERED = {
