@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lotsight.operators.dedup import current_lots, reject_rows
 from lotsight.operators.profile import row_count_audit
@@ -296,14 +297,23 @@ def lot_quality_quarantine(spark: SparkSession, lines: DataFrame, out: str) -> D
     return read_quarantine(spark, out)
 
 
+CLASSIFIED_SCHEMA = T.StructType(
+    LOT_SCHEMA.fields + [T.StructField("status", T.StringType()), T.StructField("reason", T.StringType())]
+)
+
+
+def _read_classified(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(CLASSIFIED_SCHEMA).parquet(out)
+
+
 def read_clean_lines(spark: SparkSession, out: str) -> DataFrame:
     """Lines that passed every rule."""
-    return spark.read.parquet(out).where(F.col("status") == "clean").select(*LOT_SCHEMA.fieldNames())
+    return _read_classified(spark, out).where(F.col("status") == "clean").select(*LOT_SCHEMA.fieldNames())
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Quarantined lines with their first failed rule."""
-    return spark.read.parquet(out).where(F.col("status") == "quarantine").select("record_id", "batch_id", "reason")
+    return _read_classified(spark, out).where(F.col("status") == "quarantine").select("record_id", "batch_id", "reason")
 
 
 # Incremental merge --------------------------------------------------------------------------
