@@ -1,0 +1 @@
+"""Reusable DataFrame operators: newest-version dedup, ranking, grouping, profiles, star."""

@@ -1,0 +1 @@
+"""Readers with declared schemas and writers: tables, CSV, namespaces, safe publish."""
