@@ -394,3 +394,8 @@ def supplier_waste_trend(spark: SparkSession, root: str) -> DataFrame:
 def ward_type_risk(spark: SparkSession, root: str) -> DataFrame:
     """Ward types ranked by waste over all hospitals, with expired and at-risk lots."""
     return dashboard.ward_type_risk(_fact(spark, root))
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per hospital and failed rule, quarantined lines and their share of the hospital's lines."""
+    return quality.quarantine_summary(read_lots(spark, root))

@@ -7,7 +7,7 @@ distinct line to a clean table or to quarantine with the first rule it fails.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotsight.functions.expiry import (
@@ -16,7 +16,7 @@ from lotsight.functions.expiry import (
     derive_procurement_month,
     utc_date,
 )
-from lotsight.functions.money import exact, whole_cents
+from lotsight.functions.money import exact, ratio, whole_cents
 from lotsight.operators.dedup import current_lots, distinct_lines, first_landings
 from lotsight.operators.profile import profile_nulls, profile_table
 from lotsight.operators.ranking import preview_rows
@@ -101,6 +101,21 @@ def quarantined_lines(lines: DataFrame, policy: ExpiryPolicy = DEFAULT_POLICY) -
     return classify_lines(lines, policy).where(F.col("reason").isNotNull()).select("record_id", "batch_id", "reason")
 
 
+def quarantine_summary(lines: DataFrame, policy: ExpiryPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per hospital (as written, null a group) and failed rule: quarantined distinct lines
+    and their percentage of the hospital's distinct landed lines, to route fixes to sites.
+
+    Lines are classified once; the per-hospital total comes from a window over the
+    aggregated (hospital, rule) rows, at most one row per rule for each hospital."""
+    per_reason = classify_lines(lines, policy).groupBy("hospital_name", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    total = F.sum("lines").over(Window.partitionBy("hospital_name"))
+    return (
+        per_reason.withColumn("_total", total)
+        .where(F.col("reason").isNotNull())
+        .select("hospital_name", "reason", "lines", ratio(F.col("lines"), F.col("_total"), 100.0).alias("share_pct"))
+    )
+
+
 def duplicate_record_report(lines: DataFrame) -> DataFrame:
     """Lot ids landed on more than one line: line and batch counts, first and last landing,
     and whether any two versions differ outside batch_id and loaded_at (null equals null).
