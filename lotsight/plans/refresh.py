@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from lotsight.operators.dedup import current_lots, reject_rows
 from lotsight.operators.profile import row_count_audit
-from lotsight.operators.star import attach_names, build_fact, dimension_tables, split_dimensions
+from lotsight.operators.star import attach_names, build_fact, dimension_sizes, dimension_tables, split_dimensions
 from lotsight.plans.gold import GOLD_TABLES
 from lotsight.plans.quality import classify_lines
 from lotsight.schemas import DIMENSIONS, FACT_SCHEMA, LOT_SCHEMA
@@ -167,7 +167,8 @@ def silver_star_build(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_
         run.tables[name] = write_run_table(frame, name, run_id, wh.root, wh.fmt)
         dims[table] = spark.table(run.tables[name])
     fact_name = f"{wh.silver}.fact_supply_inventory"
-    run.tables[fact_name] = write_run_table(build_fact(cur, dims), fact_name, run_id, wh.root, wh.fmt)
+    fact = build_fact(cur, dims, sizes=dimension_sizes(members))
+    run.tables[fact_name] = write_run_table(fact, fact_name, run_id, wh.root, wh.fmt)
     rejects_name = f"{wh.silver}.rejected_lots"
     run.tables[rejects_name] = write_run_table(reject_rows(cur), rejects_name, run_id, wh.root, wh.fmt)
     switch_views(spark, run.tables)
@@ -255,7 +256,7 @@ def build_star_fact(spark: SparkSession, lines: DataFrame, work: str) -> DataFra
     """The Silver fact rows (same ids and rows as a Silver build), staged under ``work``."""
     cur = stage_current_lots(lines, f"{work}/current_lots")
     members = stage_dimensions(cur, f"{work}/dimensions")
-    return build_fact(cur, split_dimensions(members))
+    return build_fact(cur, split_dimensions(members), sizes=dimension_sizes(members))
 
 
 def fact_csv_export(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
