@@ -255,3 +255,17 @@ def test_gold_alone_reads_the_recorded_silver_run(spark, lines):
     assert resolved.tables[fact_name] == run.tables[fact_name]
     audit = {r.table_name: r.row_count for r in refresh.gold_kpi_refresh(spark, resolved, wh).collect()}
     assert audit["kpi_waste_by_location"] == gold.kpi_waste_by_location(fact_lots(lines)).count()
+
+
+def test_monthly_stream_ignores_older_versions_landing_later(spark, lines):
+    work = new_work_dir(spark, "test-stream-monthly-late")
+    landing_folder(spark, lines.where(F.col("loaded_at") >= CUTOFF), f"{work}/landing", 2)
+    streams.stream_monthly_waste(spark, f"{work}/landing", f"{work}/out", f"{work}/cp")
+    landing_folder(spark, lines.where(F.col("loaded_at") < CUTOFF), f"{work}/landing", 2)
+    got = streams.stream_monthly_waste(spark, f"{work}/landing", f"{work}/out", f"{work}/cp")
+    fact = fact_lots(lines)
+    expected = fact.groupBy("procurement_month").agg(
+        F.count(F.lit(1)).alias("lots"),
+        F.round(F.sum(F.col("waste_value_usd").cast("decimal(22,6)")), 2).cast("double").alias("total_waste_value_usd"),
+    )
+    assert same_rows(got.collect(), expected.collect())
