@@ -2,16 +2,17 @@
 
 Layout under a warehouse root (shared storage on a cluster):
 
-``bronze/supply_lots/batch_id=<id>/``   landed lines, one partition per landed file
-``bronze/_loaded_batches/``             ledger of files already loaded
+``bronze/supply_lots/run_id=<run>/batch_id=<id>/``  landed lines, one partition per file
+``bronze/_loaded_batches/``             ledger: which run holds each loaded file
 ``staging/<run>/current_lots``          newest version per lot for one Silver run
 ``<namespace>/<table>/run=<run>/``      each published table's data for one run
 
 Published names (``silver.fact_supply_inventory``, ``gold.kpi_waste_summary`` ...) are
 views over one run's tables and switch only after every table of the run is written, so a
 failed layer leaves the previous tables readable and Gold is always built from a single
-Silver run. Reruns are idempotent: Bronze skips loaded files and rewrites a file's partition
-if a stopped run had written it without recording it.
+Silver run. Storage is append-only: every run writes new folders and records them in a
+ledger when complete; readers take only recorded folders, so a stopped run leaves nothing
+half-visible and a rerun never rewrites or deletes what an earlier run wrote.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from lotsight.operators.star import attach_names, build_fact, dimension_sizes, d
 from lotsight.plans.gold import GOLD_TABLES
 from lotsight.plans.quality import classify_lines
 from lotsight.schemas import DIMENSIONS, FACT_SCHEMA, LOT_SCHEMA
+from lotsight.sources.ledger import append_to_ledger, new_attempt_id, read_ledger
 from lotsight.sources.tables import csv_ingest, lines_of_batches
 from lotsight.sources.writers import create_namespaces, csv_export, run_table_name, switch_views, write_run_table
 
@@ -65,46 +67,44 @@ class Warehouse:
 # Bronze -----------------------------------------------------------------------------------
 
 
-def _loaded_batch_ids(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    try:
-        return spark.read.parquet(wh.ledger_path).select("batch_id").distinct()
-    except Exception:
-        return spark.createDataFrame([], "batch_id bigint")
+BRONZE_LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("run_id", T.StringType())])
+BRONZE_SCHEMA = T.StructType(LOT_SCHEMA.fields + [T.StructField("run_id", T.StringType())])
+
+
+def _bronze_ledger(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    return read_ledger(spark, wh.ledger_path, BRONZE_LEDGER_SCHEMA)
 
 
 def read_bronze(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """The Bronze lot table with the declared 18-column schema, in declared column order."""
-    return spark.read.schema(LOT_SCHEMA).parquet(wh.bronze_path).select(*LOT_SCHEMA.fieldNames())
+    """The Bronze lot table with the declared 18-column schema: the lines of every loaded
+    file, read from the run recorded for it (partition pruning keeps other runs unread)."""
+    ledger = _bronze_ledger(spark, wh)
+    try:
+        data = spark.read.schema(BRONZE_SCHEMA).parquet(wh.bronze_path)
+    except Exception:
+        return spark.createDataFrame([], LOT_SCHEMA)
+    return data.join(F.broadcast(ledger), ["batch_id", "run_id"], "left_semi").select(*LOT_SCHEMA.fieldNames())
 
 
 def bronze_lot_ingest(spark: SparkSession, lines: DataFrame, batches: DataFrame, wh: Warehouse) -> DataFrame:
     """Load every landed file not loaded yet into Bronze and report each file's load.
 
-    New lines (those of files missing from the ledger) are appended file by file: each file
-    is its own ``batch_id`` partition, written with dynamic partition overwrite, so a file
-    written by a stopped run is replaced, never doubled. The ledger is appended after the
-    data is committed. Returns one row per manifest file: lines loaded (repeats included),
-    the declared count and ``ok`` / ``count_mismatch`` / ``undeclared``."""
-    loaded = _loaded_batch_ids(spark, wh)
-    # Find the new files from the batch-id column alone, then read only their lines.
-    new_ids = lines.select("batch_id").distinct().join(loaded, "batch_id", "left_anti")
+    New files are found from the batch-id column alone and only their lines are read.
+    They are written to a new run folder, one partition per file, and recorded in the
+    ledger after the write commits; a rerun skips recorded files and loads the rest again
+    into its own folder, so no file is loaded twice and nothing is overwritten. Returns one
+    row per manifest file: lines loaded (repeats included), the declared count and ``ok`` /
+    ``count_mismatch`` / ``undeclared``. (The ledger is one row per file; it is broadcast.)"""
+    loaded = _bronze_ledger(spark, wh).select("batch_id")
+    new_ids = lines.select("batch_id").distinct().join(F.broadcast(loaded), "batch_id", "left_anti")
     new_lines = lines_of_batches(lines, new_ids).select(*LOT_SCHEMA.fieldNames())
+    run_id = new_run_id()
+    run_path = f"{wh.bronze_path}/run_id={run_id}"
     # Cluster by file before the partitioned write, so each file's partition is written by
     # one task (adaptive execution splits a file too large for one task).
-    (
-        new_lines.hint("rebalance", "batch_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .format("parquet")
-        .save(wh.bronze_path)
-    )
-    run_id = new_run_id()
-    landed = read_bronze(spark, wh).select("batch_id")
-    known = batches.select("batch_id").unionByName(landed).distinct()
-    known.join(loaded, "batch_id", "left_anti").withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(
-        wh.ledger_path
-    )
+    new_lines.hint("rebalance", "batch_id").write.mode("errorifexists").partitionBy("batch_id").parquet(run_path)
+    written = spark.read.schema(LOT_SCHEMA).parquet(run_path).select("batch_id").distinct()
+    append_to_ledger(written.withColumn("run_id", F.lit(run_id)), wh.ledger_path)
     return bronze_load_report(read_bronze(spark, wh), batches)
 
 
@@ -141,13 +141,13 @@ class SilverRun:
 def stage_current_lots(lines: DataFrame, path: str) -> DataFrame:
     """Write the newest version of each lot once and read it back: the dimensions, the fact
     and the rejects all start from this copy instead of re-running the dedup shuffle."""
-    current_lots(lines).write.mode("overwrite").parquet(path)
+    current_lots(lines).write.mode("errorifexists").parquet(path)
     return lines.sparkSession.read.schema(LOT_SCHEMA).parquet(path)
 
 
 def stage_dimensions(current: DataFrame, path: str) -> DataFrame:
     """Number the members of all five dimensions once, write them and read them back."""
-    dimension_tables(current).write.mode("overwrite").parquet(path)
+    dimension_tables(current).write.mode("errorifexists").parquet(path)
     return current.sparkSession.read.parquet(path)
 
 
@@ -172,10 +172,15 @@ def silver_star_build(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_
     rejects_name = f"{wh.silver}.rejected_lots"
     run.tables[rejects_name] = write_run_table(reject_rows(cur), rejects_name, run_id, wh.root, wh.fmt)
     switch_views(spark, run.tables)
-    spark.createDataFrame([(run_id,)], "run_id string").write.mode("overwrite").parquet(wh.published_run_path)
+    published = read_ledger(spark, wh.published_run_path, PUBLISHED_SCHEMA)
+    sequence = (published.agg(F.max("seq")).first()[0] or 0) + 1
+    append_to_ledger(spark.createDataFrame([(sequence, run_id)], PUBLISHED_SCHEMA), wh.published_run_path)
     return run
 
 
+PUBLISHED_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("run_id", T.StringType())])
+
+
 SILVER_TABLES = [t for t, _, _ in DIMENSIONS.values()] + ["fact_supply_inventory", "rejected_lots"]
 
 
@@ -183,10 +188,7 @@ def published_silver(spark: SparkSession, wh: Warehouse) -> SilverRun:
     """The last published Silver run (for rerunning Gold alone): its own run tables, named
     by the run id recorded after the publish, so Gold never mixes two runs; the published
     views if no run id was recorded."""
-    try:
-        run_id = spark.read.parquet(wh.published_run_path).first()[0]
-    except Exception:
-        run_id = None
+    run_id = read_ledger(spark, wh.published_run_path, PUBLISHED_SCHEMA).agg(F.max_by("run_id", "seq")).first()[0]
     run = SilverRun(run_id or "published")
     for table in SILVER_TABLES:
         name = f"{wh.silver}.{table}"
@@ -294,7 +296,7 @@ def lot_quality_quarantine(spark: SparkSession, lines: DataFrame, out: str) -> D
     the quarantine (read with partition pruning)."""
     classified = classify_lines(lines)
     status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    classified.withColumn("status", status).write.mode("overwrite").partitionBy("status", "reason").parquet(out)
+    classified.withColumn("status", status).write.mode("errorifexists").partitionBy("status", "reason").parquet(out)
     return read_quarantine(spark, out)
 
 
@@ -319,18 +321,10 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 # Incremental merge --------------------------------------------------------------------------
 
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
-def _last(ledger: DataFrame | None, col: str) -> int:
-    if ledger is None:
-        return 0
-    return ledger.agg(F.max(col)).first()[0] or 0
+MERGED_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("v", T.LongType()), T.StructField("attempt", T.StringType())]
+)
+BASES_SCHEMA = T.StructType([T.StructField("c", T.LongType()), T.StructField("attempt", T.StringType())])
 
 
 def incremental_lot_merge(
@@ -347,34 +341,37 @@ def incremental_lot_merge(
     or re-delivered file never undoes a newer version.
 
     Merge-on-read: step ``k`` takes the next ``files_per_step`` unmerged files (all by
-    default), writes only their newest line per record to ``<state>/deltas/v=<k>`` and
-    then records the files in ``<state>/merged_files``. A step's cost is its own lines, not
-    the table's size. Every ``compact_every`` steps the deltas are folded into a new base
-    (``<state>/base/c=<k>``, recorded in ``<state>/bases``). The table is the newest line
-    per record over the latest base and the deltas after it.
-
-    A step or compaction counts only once its ledger entry is written, so a stop at any
-    point is resumed by redoing the unfinished one; since "newest wins" is order-free and
-    idempotent, redoing or reprocessing a file changes nothing. ``max_steps`` stops early
-    (as a scheduler's time box would)."""
+    default), writes only their newest line per record to a new folder
+    ``<state>/deltas/v=<k>/a=<attempt>`` and then records the files, the step and the
+    attempt in ``<state>/merged_files``. A step's cost is its own lines, not the table's
+    size. Every ``compact_every`` steps the deltas are folded into a new base
+    (``<state>/base/c=<k>/a=<attempt>``, recorded in ``<state>/bases``). The table is the
+    newest line per record over the latest base and the deltas after it.
+
+    Only recorded folders are read, so a stop at any point is resumed by redoing the
+    unfinished step in a new folder; since "newest wins" is order-free and idempotent,
+    redoing or reprocessing a file changes nothing, and nothing is overwritten.
+    ``max_steps`` stops early (as a scheduler's time box would)."""
     steps = 0
     while max_steps is None or steps < max_steps:
-        ledger = _read_or_none(spark, f"{state}/merged_files")
-        version = _last(ledger, "v")
-        pending = batches.select("batch_id", "landed_at")
-        if ledger is not None:
-            pending = pending.join(ledger.select("batch_id"), "batch_id", "left_anti")
+        ledger = read_ledger(spark, f"{state}/merged_files", MERGED_SCHEMA)
+        version = ledger.agg(F.max("v")).first()[0] or 0
+        pending = batches.select("batch_id", "landed_at").join(F.broadcast(ledger.select("batch_id")), "batch_id", "left_anti")
         pending = pending.orderBy("landed_at", "batch_id")
         if files_per_step:
             pending = pending.limit(files_per_step)
-        chunk_path = f"{state}/chunks/v={version + 1}"
-        pending.select("batch_id").write.mode("overwrite").parquet(chunk_path)
+        attempt = new_attempt_id()
+        chunk_path = f"{state}/chunks/v={version + 1}/a={attempt}"
+        pending.select("batch_id").write.mode("errorifexists").parquet(chunk_path)
         step_files = spark.read.parquet(chunk_path)
         if step_files.isEmpty():
             break
         new_lines = lines_of_batches(lines, step_files).select(*LOT_SCHEMA.fieldNames())
-        current_lots(new_lines).write.mode("overwrite").parquet(f"{state}/deltas/v={version + 1}")
-        step_files.withColumn("v", F.lit(version + 1)).write.mode("append").parquet(f"{state}/merged_files")
+        current_lots(new_lines).write.mode("errorifexists").parquet(f"{state}/deltas/v={version + 1}/a={attempt}")
+        append_to_ledger(
+            step_files.withColumn("v", F.lit(version + 1).cast("bigint")).withColumn("attempt", F.lit(attempt)),
+            f"{state}/merged_files",
+        )
         steps += 1
         if (version + 1) % compact_every == 0:
             compact_merged_lots(spark, state)
@@ -383,20 +380,19 @@ def incremental_lot_merge(
 
 def _merged_parts(spark: SparkSession, state: str) -> tuple[int, int, DataFrame | None]:
     """(base step, last merged step, lines of the base and the deltas after it)."""
-    base_step = _last(_read_or_none(spark, f"{state}/bases"), "c")
-    last_step = _last(_read_or_none(spark, f"{state}/merged_files"), "v")
-    parts = []
-    if base_step > 0:
-        parts.append(spark.read.schema(LOT_SCHEMA).parquet(f"{state}/base/c={base_step}"))
-    if last_step > base_step:
-        deltas = [f"{state}/deltas/v={v}" for v in range(base_step + 1, last_step + 1)]
-        parts.append(spark.read.schema(LOT_SCHEMA).parquet(*deltas))
-    if not parts:
+    bases = read_ledger(spark, f"{state}/bases", BASES_SCHEMA)
+    base = bases.agg(F.max_by(F.struct("c", "attempt"), "c")).first()[0]
+    base_step = base.c if base else 0
+    steps = read_ledger(spark, f"{state}/merged_files", MERGED_SCHEMA).select("v", "attempt").distinct()
+    # One row per merged step since the base: bounded by the compaction interval.
+    deltas = sorted((r.v, r.attempt) for r in steps.where(F.col("v") > base_step).collect())
+    last_step = max([base_step] + [v for v, _ in deltas])
+    paths = [f"{state}/deltas/v={v}/a={a}" for v, a in deltas]
+    if base:
+        paths.insert(0, f"{state}/base/c={base.c}/a={base.attempt}")
+    if not paths:
         return base_step, last_step, None
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    return base_step, last_step, merged
+    return base_step, last_step, spark.read.schema(LOT_SCHEMA).parquet(*paths)
 
 
 def compact_merged_lots(spark: SparkSession, state: str) -> None:
@@ -404,8 +400,9 @@ def compact_merged_lots(spark: SparkSession, state: str) -> None:
     base_step, last_step, merged = _merged_parts(spark, state)
     if merged is None or last_step == base_step:
         return
-    current_lots(merged).write.mode("overwrite").parquet(f"{state}/base/c={last_step}")
-    spark.createDataFrame([(last_step,)], "c bigint").write.mode("append").parquet(f"{state}/bases")
+    attempt = new_attempt_id()
+    current_lots(merged).write.mode("errorifexists").parquet(f"{state}/base/c={last_step}/a={attempt}")
+    append_to_ledger(spark.createDataFrame([(last_step, attempt)], BASES_SCHEMA), f"{state}/bases")
 
 
 def current_snapshot(spark: SparkSession, state: str) -> DataFrame:

@@ -1,0 +1,31 @@
+"""Append-only commit ledgers.
+
+Jobs that must survive a stop never rewrite or delete what an earlier attempt wrote: each
+attempt writes to a folder of its own, then appends a row to a small ledger saying that the
+folder is complete. Readers take only folders named in the ledger, so a half-written folder
+from a stopped attempt is ignored (and left in place for the operator to remove).
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def new_attempt_id() -> str:
+    return uuid.uuid4().hex[:16]
+
+
+def read_ledger(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows appended to a ledger so far (none before the first commit)."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
+def append_to_ledger(df: DataFrame, path: str) -> None:
+    """Record committed work: append ``df`` (a few rows) to the ledger at ``path``."""
+    df.coalesce(1).write.mode("append").parquet(path)
