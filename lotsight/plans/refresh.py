@@ -31,7 +31,7 @@ from lotsight.plans.gold import GOLD_TABLES
 from lotsight.plans.quality import classify_lines
 from lotsight.schemas import DIMENSIONS, FACT_SCHEMA, LOT_SCHEMA
 from lotsight.sources.ledger import append_to_ledger, new_attempt_id, read_ledger
-from lotsight.sources.tables import csv_ingest, lines_of_batches
+from lotsight.sources.tables import csv_ingest, lines_of_batches, listed_batch_ids
 from lotsight.sources.writers import create_namespaces, csv_export, run_table_name, switch_views, write_run_table
 
 
@@ -97,13 +97,17 @@ def bronze_lot_ingest(spark: SparkSession, lines: DataFrame, batches: DataFrame,
     ``count_mismatch`` / ``undeclared``. (The ledger is one row per file; it is broadcast.)"""
     loaded = _bronze_ledger(spark, wh).select("batch_id")
     new_ids = lines.select("batch_id").distinct().join(F.broadcast(loaded), "batch_id", "left_anti")
-    new_lines = lines_of_batches(lines, new_ids).select(*LOT_SCHEMA.fieldNames())
+    listed = listed_batch_ids(new_ids)
+    new_lines = lines_of_batches(lines, new_ids, listed=listed).select(*LOT_SCHEMA.fieldNames())
     run_id = new_run_id()
     run_path = f"{wh.bronze_path}/run_id={run_id}"
     # Cluster by file before the partitioned write, so each file's partition is written by
     # one task (adaptive execution splits a file too large for one task).
     new_lines.hint("rebalance", "batch_id").write.mode("errorifexists").partitionBy("batch_id").parquet(run_path)
-    written = spark.read.schema(LOT_SCHEMA).parquet(run_path).select("batch_id").distinct()
+    if listed is not None:
+        written = spark.createDataFrame([(b,) for b in listed], "batch_id bigint")
+    else:
+        written = spark.read.schema(LOT_SCHEMA).parquet(run_path).select("batch_id").distinct()
     append_to_ledger(written.withColumn("run_id", F.lit(run_id)), wh.ledger_path)
     return bronze_load_report(read_bronze(spark, wh), batches)
 

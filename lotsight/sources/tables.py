@@ -75,15 +75,25 @@ MAX_LISTED_BATCHES = 10_000
 """Longest batch-id list turned into a scan filter; longer selections use a semi-join."""
 
 
-def lines_of_batches(lines: DataFrame, batch_ids: DataFrame, max_listed: int = MAX_LISTED_BATCHES) -> DataFrame:
+def listed_batch_ids(batch_ids: DataFrame, max_listed: int = MAX_LISTED_BATCHES) -> list[int] | None:
+    """The distinct batch ids of ``batch_ids`` as a list, or None when there are more than
+    ``max_listed`` (at most ``max_listed + 1`` values ever reach the driver)."""
+    ids = [r[0] for r in batch_ids.select("batch_id").distinct().limit(max_listed + 1).collect()]
+    return None if len(ids) > max_listed else ids
+
+
+def lines_of_batches(
+    lines: DataFrame, batch_ids: DataFrame, max_listed: int = MAX_LISTED_BATCHES, listed: list[int] | None = None
+) -> DataFrame:
     """Lines of the given landed files.
 
     A run usually selects few files (the newly landed ones), so their ids are listed (at most
     ``max_listed`` values reach the driver) and applied as ``batch_id IN (...)``: the filter
     reaches the parquet scan, which skips row groups of other files instead of reading the
-    whole landing history. A longer selection falls back to a semi-join."""
-    ids = [r[0] for r in batch_ids.select("batch_id").distinct().limit(max_listed + 1).collect()]
-    if len(ids) > max_listed:
+    whole landing history. A longer selection falls back to a semi-join. Pass ``listed`` when
+    the ids were already listed."""
+    ids = listed if listed is not None else listed_batch_ids(batch_ids, max_listed)
+    if ids is None:
         return lines.join(batch_ids.select("batch_id").distinct(), "batch_id", "left_semi").select(*lines.columns)
     if not ids:
         return lines.where(F.lit(False))
