@@ -200,6 +200,19 @@ def published_silver(spark: SparkSession, wh: Warehouse) -> SilverRun:
     return run
 
 
+def named_fact(spark: SparkSession, wh: Warehouse, silver: SilverRun | None = None) -> DataFrame:
+    """The fact lots of a Silver run with their five names joined back: the input every
+    plan in ``gold``, ``analytics``, ``dashboard`` and ``aging`` takes.
+
+    Reports built on it read the stored star instead of deduplicating the landed lines
+    again, so the newest-version shuffle runs once per refresh, not once per report. The
+    dimensions are measured and broadcast when small."""
+    silver = silver or published_silver(spark, wh)
+    dims = {table: silver.table(spark, f"{wh.silver}.{table}") for table, _, _ in DIMENSIONS.values()}
+    fact = silver.table(spark, f"{wh.silver}.fact_supply_inventory")
+    return attach_names(fact, dims, [table for table, _, _ in DIMENSIONS.values()])
+
+
 # Gold -------------------------------------------------------------------------------------
 
 
@@ -425,6 +438,7 @@ __all__ = [
     "silver_star_build",
     "gold_kpi_refresh",
     "medallion_refresh",
+    "named_fact",
     "fact_csv_export",
     "fact_partitioned_write",
     "lot_quality_quarantine",

@@ -115,3 +115,11 @@ def test_lines_of_batches_pushes_filter_and_falls_back(spark, small_root):
     for got in (listed, joined):
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert lines_of_batches(lines, wanted.where("false")).count() == 0
+
+
+def test_command_line_runs_a_query(small_root, capsys, spark):
+    from lotsight.__main__ import available_queries, main
+
+    assert "kpi_waste_summary" in available_queries() and "main" not in available_queries()
+    main(["record_count", small_root, "--show", "1"])
+    assert "total_records" in capsys.readouterr().out

@@ -269,3 +269,14 @@ def test_monthly_stream_ignores_older_versions_landing_later(spark, lines):
         F.round(F.sum(F.col("waste_value_usd").cast("decimal(22,6)")), 2).cast("double").alias("total_waste_value_usd"),
     )
     assert same_rows(got.collect(), expected.collect())
+
+
+def test_reports_from_the_published_star_match_raw_lines(spark, lines):
+    from lotsight.plans import analytics, dashboard
+
+    wh = refresh.Warehouse(new_work_dir(spark, "test-named-fact"))
+    refresh.silver_star_build(spark, lines, wh)
+    stored = refresh.named_fact(spark, wh)
+    raw = fact_lots(lines)
+    for plan in (analytics.supplier_waste_rank, dashboard.category_waste_share, dashboard.risk_distribution, gold.kpi_supplier_item):
+        assert same_rows(plan(stored).collect(), plan(raw).collect()), plan.__name__
