@@ -85,5 +85,9 @@ def rejected_lots(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (record_id, batch_id): copies inside one file collapse to one line."""
-    return lines.dropDuplicates(["record_id", "batch_id"])
+    """One row per (record_id, batch_id): copies inside one file collapse to one line.
+
+    Planned like the newest-version dedup (a first-row window with a map-side limit), which
+    keeps the work hash- and sort-light: ``dropDuplicates`` would carry every text column
+    through a sort-based aggregate."""
+    return first_per_key(lines, ["record_id", "batch_id"], [F.col("loaded_at").desc()])

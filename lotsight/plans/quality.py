@@ -118,31 +118,27 @@ def quarantine_summary(lines: DataFrame, policy: ExpiryPolicy = DEFAULT_POLICY)
 
 def duplicate_record_report(lines: DataFrame) -> DataFrame:
     """Lot ids landed on more than one line: line and batch counts, first and last landing,
-    and whether any two versions differ outside batch_id and loaded_at (null equals null).
+    and whether any two versions differ outside batch_id and loaded_at (null equals null,
+    text compared exactly).
 
-    Two grouped passes (per lot and batch, then per lot) with partial aggregation, so a lot
-    landing very often is pre-combined on every map task. Versions are compared exactly:
-    they differ when the smallest and largest version of a lot differ."""
+    Three hash aggregations per lot (line stats, distinct batches, distinct versions), each
+    pre-combined map-side so a lot landing very often stays cheap, joined on record_id
+    (all three are partitioned by it, so the joins add no shuffle). Versions are compared
+    exactly: a lot differs when it has more than one distinct version."""
     content_cols = [c for c in lines.columns if c not in ("record_id", "batch_id", "loaded_at")]
-    version = F.struct(*[F.col(c) for c in content_cols])
-    per_batch = lines.groupBy("record_id", "batch_id").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.min("loaded_at").alias("_first"),
-        F.max("loaded_at").alias("_last"),
-        F.min(version).alias("_vmin"),
-        F.max(version).alias("_vmax"),
-    )
-    per_record = per_batch.groupBy("record_id").agg(
-        F.sum("_lines").alias("line_count"),
-        F.count(F.lit(1)).alias("batch_count"),
-        F.min("_first").alias("first_loaded_at"),
-        F.max("_last").alias("last_loaded_at"),
-        F.min("_vmin").alias("_vmin"),
-        F.max("_vmax").alias("_vmax"),
+    stats = (
+        lines.groupBy("record_id")
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+        .where(F.col("line_count") > 1)
     )
-    differs = ~F.col("_vmin").eqNullSafe(F.col("_vmax"))
-    return per_record.where(F.col("line_count") > 1).select(
-        "record_id", "line_count", "batch_count", "first_loaded_at", "last_loaded_at", differs.alias("differs")
+    batch_counts = lines.select("record_id", "batch_id").distinct().groupBy("record_id").agg(F.count(F.lit(1)).alias("batch_count"))
+    versions = lines.select("record_id", *content_cols).distinct().groupBy("record_id").agg(F.count(F.lit(1)).alias("_versions"))
+    return stats.join(batch_counts, "record_id").join(versions, "record_id").select(
+        "record_id", "line_count", "batch_count", "first_loaded_at", "last_loaded_at", (F.col("_versions") > 1).alias("differs")
     )
 
 
