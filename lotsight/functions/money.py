@@ -46,11 +46,6 @@ def sum_money(value: Column | str) -> Column:
     return round_exact(F.sum(exact(value)))
 
 
-def sum_money_unrounded(value: Column | str) -> Column:
-    """Exact sum of a money column as a double, without rounding."""
-    return to_double(F.sum(exact(value)))
-
-
 def stock_value(cost: Column | str, qty: Column | str) -> Column:
     """Unit cost times quantity as an exact decimal (null if either is null)."""
     return exact(cost) * _col(qty)

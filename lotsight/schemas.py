@@ -108,10 +108,6 @@ DIMENSIONS = {
 }
 
 
-def dimension_schema(id_col: str, name_col: str) -> T.StructType:
-    return T.StructType([T.StructField(id_col, T.IntegerType()), T.StructField(name_col, T.StringType())])
-
-
 KPI_WASTE_SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("procurement_month", T.StringType()),

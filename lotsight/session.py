@@ -7,7 +7,6 @@ cluster names in ``spark.checkpoint.dir``. On a cluster that folder must be shar
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,17 +71,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A folder for one run of a job, unique under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder; remote folders are created by the writers themselves."""
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)

@@ -123,3 +123,31 @@ def test_command_line_runs_a_query(small_root, capsys, spark):
     assert "kpi_waste_summary" in available_queries() and "main" not in available_queries()
     main(["record_count", small_root, "--show", "1"])
     assert "total_records" in capsys.readouterr().out
+
+
+def test_generic_operators_on_the_star(spark, small_root):
+    from lotsight.operators import ranking, star
+    from lotsight.operators.dedup import current_lots, fact_lots
+    from lotsight.sources.tables import read_lots, table_scan
+
+    lines = read_lots(spark, small_root)
+    fact = fact_lots(lines)
+    per_hospital = relational.group_count(fact, ["hospital_name"], out="lots")
+    sums = relational.group_sum(fact, ["hospital_name"], {"qty": F.sum("qty_remaining")})
+    labelled = relational.group_by_expression(fact, F.col("days_until_expiry") < 0, "expired", {"lots": F.count(F.lit(1))})
+    assert per_hospital.agg(F.sum("lots")).first()[0] == fact.count() == labelled.agg(F.sum("lots")).first()[0]
+    assert sums.count() == per_hospital.count()
+    chained = relational.cte_composition(fact, lambda d: d.where(F.col("days_until_expiry") >= 0), lambda d: d.select("record_id"))
+    assert chained.count() == fact.where(F.col("days_until_expiry") >= 0).count()
+    ordered = [r.lots for r in ranking.sort_rows(per_hospital, [F.col("lots").desc()]).collect()]
+    assert ordered == sorted(ordered, reverse=True)
+
+    dims = star.build_dimensions(current_lots(lines))
+    built = star.build_fact(current_lots(lines), dims)
+    named = relational.join_star(built, [(dims["dim_hospital"], "hospital_id"), (dims["dim_ward"], "ward_id")])
+    assert built.count() == fact.count() == named.count()
+    assert sorted(r.hospital_name for r in named.select("hospital_name").distinct().collect()) == sorted(
+        r.hospital_name for r in per_hospital.collect()
+    )
+    dims["dim_ward"].createOrReplaceTempView("ward_dimension_for_test")
+    assert table_scan(spark, "ward_dimension_for_test").count() == dims["dim_ward"].count()
