@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotsight.functions.expiry import (
@@ -63,7 +63,7 @@ def shelf_life_policy_check(lines: DataFrame, rules: DataFrame) -> DataFrame:
     return joined.select("record_id", "category", "shelf_life_days", "min_days", "max_days", in_policy.alias("in_policy"))
 
 
-def _rounded_mean_cents(total_cents: str, count: str):
+def _rounded_mean_cents(total_cents: str, count: str) -> Column:
     """Mean of whole cents rounded half up (away from zero at .5), computed in integers."""
     s, n = F.col(total_cents), F.col(count)
     up = F.floor((s * 2 + n) / (n * 2))
@@ -140,11 +140,11 @@ def waste_as_of_series(
         lines.select("record_id", "batch_id", "loaded_at", "received_date", "expiry_date", "qty_remaining", "unit_cost_usd")
     ).where(F.col("expiry_date").isNotNull())
 
-    def week_from(date_col):
+    def week_from(date_col: Column) -> Column:
         """First week index whose as-of date is on or after ``date_col``."""
         return F.greatest(F.ceil(F.datediff(date_col, F.lit(first)) / 7.0), F.lit(0)).cast("int")
 
-    def week_until(date_col):
+    def week_until(date_col: Column) -> Column:
         """Last week index whose as-of date is on or before ``date_col``."""
         return F.least(F.floor(F.datediff(date_col, F.lit(first)) / 7.0), F.lit(n - 1)).cast("int")
 
@@ -152,7 +152,7 @@ def waste_as_of_series(
     value = F.coalesce(F.round(stock_value("unit_cost_usd", "qty_remaining"), 2), F.lit(0))
     zero = F.lit(0).cast("decimal(38,2)")
 
-    def event(k, lots=0, expired=0, critical=0, waste=None):
+    def event(k: Column, lots: int = 0, expired: int = 0, critical: int = 0, waste: Column | None = None) -> Column:
         return F.struct(
             k.alias("k"),
             F.lit(lots).alias("lots"),
