@@ -331,8 +331,13 @@ def ward_type_risk(fact: DataFrame, policy: ExpiryPolicy = DEFAULT_POLICY) -> Da
 def location_waste_matrix(fact: DataFrame, wards: list[str] | None = None) -> DataFrame:
     """Hospital x ward table of rounded waste, the data behind the location heatmap. An
     empty cell is null. Pass ``wards`` to fix the columns; otherwise the distinct wards
-    (a small, name-bounded set) become the columns."""
-    cells = location_totals(fact).where(F.col("ward").isNotNull())
+    (a small, name-bounded set, at most Spark's pivot limit) become the columns."""
+    checkpoint_root(fact.sparkSession)
+    # The cells are few (one per location); checkpointing them once lets the column list and
+    # the pivot read the same rows instead of computing the fact twice.
+    cells = location_totals(fact).where(F.col("ward").isNotNull()).checkpoint(eager=True)
+    if wards is None:
+        wards = sorted(r.ward for r in cells.select("ward").distinct().collect())
     pivoted = cells.groupBy("hospital_name").pivot("ward", wards).agg(F.first("_w"))
     value_cols = [c for c in pivoted.columns if c != "hospital_name"]
     return pivoted.select("hospital_name", *[to_double(F.col(f"`{c}`")).alias(c) for c in value_cols])
@@ -340,12 +345,16 @@ def location_waste_matrix(fact: DataFrame, wards: list[str] | None = None) -> Da
 
 def supplier_category_matrix(fact: DataFrame, categories: list[str] | None = None) -> DataFrame:
     """Supplier x category table of rounded waste (sums of supplier-item totals)."""
+    checkpoint_root(fact.sparkSession)
     cells = (
         supplier_item_totals(fact)
         .where(F.col("category").isNotNull())
         .groupBy("supplier_name", "category")
         .agg(F.sum("_w").alias("_w"))
+        .checkpoint(eager=True)
     )
+    if categories is None:
+        categories = sorted(r.category for r in cells.select("category").distinct().collect())
     pivoted = cells.groupBy("supplier_name").pivot("category", categories).agg(F.first("_w"))
     value_cols = [c for c in pivoted.columns if c != "supplier_name"]
     return pivoted.select("supplier_name", *[to_double(F.col(f"`{c}`")).alias(c) for c in value_cols])
