@@ -63,9 +63,10 @@ def blocked_templates(
             .select("host", "template", "segment", F.lit(True).alias("own"))
         )
         name = F.when(F.col("own"), F.col("segment")).otherwise("*")
-        tree = at.join(own, ["host", "template", "segment"], "left").select(
+        grown = at.join(own, ["host", "template", "segment"], "left").select(
             "host", "shape", "pages", "known", "blocked", F.concat_ws("/", "template", name).alias("template")
         )
+        tree = stage(grown, "url-tree")  # each level reads the one above several times
     overall = labelled.agg(F.sum("blocked") / F.greatest(F.sum("known"), F.lit(1))).first()[0] or 0.0
     purity = (F.sum("blocked") + strength * overall) / (F.sum("known") + strength)
     rejected = tree.groupBy("host", "template").agg(purity.alias("purity")).where(F.col("purity") > most_blocked)
