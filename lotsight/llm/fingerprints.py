@@ -12,8 +12,6 @@ from them two fingerprints also tell how alike the documents are.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,14 +114,14 @@ def with_next(rows: DataFrame, key: str, columns: list[str], tie: Column) -> Dat
         "_guest_in", F.coalesce(F.lag("_range").over(in_order), F.max("_range").over(Window.partitionBy()))
     ).withColumnRenamed("_range", "_of")
     met = (F.col("_range") == F.col("_of")) & F.col(key).eqNullSafe(F.col("_first"))
-    place_in = lambda where, guest: F.struct(where.alias("range"), F.lit(guest).alias("guest"))
+    place_in = lambda where, guest: F.struct(where.alias("_at"), F.lit(guest).alias("_guest"))
     own, guest = place_in(F.col("_range"), 0), place_in(F.col("_guest_in"), 1)
-    spread = dealt.join(F.broadcast(firsts), met, "left").withColumn(
-        "_at", F.explode(F.when(F.col("_guest_in").isNull(), F.array(own)).otherwise(F.array(own, guest)))
-    )
-    order = Window.partitionBy("_at.range").orderBy("_at.guest", F.col(key).desc_nulls_last(), tie)
-    following = reduce(lambda df, c: df.withColumn(f"next_{c}", F.lead(c).over(order)), columns, spread)
-    return following.where("_at.guest = 0").drop("_range", "_of", "_first", "_guest_in", "_at")
+    here = F.when(F.col("_guest_in").isNull(), F.array(own)).otherwise(F.array(own, guest))
+    spread = dealt.join(F.broadcast(firsts), met, "left").select(*rows.columns, tie.alias("_tie"), F.inline(here))
+    # One window over plain columns, so the rows are shuffled once.
+    order = Window.partitionBy("_at").orderBy("_guest", F.col(key).desc_nulls_last(), "_tie")
+    following = spread.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
+    return following.where("_guest = 0").drop("_at", "_guest", "_tie")
 
 
 def edited_pairs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
