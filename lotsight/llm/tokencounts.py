@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 500_000
 """Words whose counts a Python worker remembers."""
 _START = "▁"
 """Marks the start of a word in the vocabulary."""

@@ -17,7 +17,7 @@ import zlib
 
 import numpy as np
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 500_000
 """Words an encoder remembers; at about 150 bytes each, this bounds its memory."""
 
 _SPACES = "\t-\r \x85\xa0  -     　"
