@@ -13,7 +13,6 @@ import functools
 import json
 import os
 import re
-import zlib
 
 import numpy as np
 
@@ -115,8 +114,3 @@ class TokenEncoder:
 def encoder(vocabulary: bytes) -> TokenEncoder:
     """The encoder of a vocabulary, kept by the Python worker from task to task."""
     return TokenEncoder(vocabulary)
-
-
-def ids_crc32(ids: np.ndarray) -> int:
-    """Unsigned crc32 of ids written as little-endian unsigned 32-bit integers."""
-    return zlib.crc32(np.ascontiguousarray(ids, "<u4"))
