@@ -200,8 +200,8 @@ def supplier_category_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lot_schema_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Columns, types and line count of the landed lot table."""
-    return quality.lot_schema_profile(read_lots(spark, root))
+    """Columns, types and line count of the landed lot table, as its files have them."""
+    return quality.lot_schema_profile(spark.read.parquet(table_path(root, "supply_lots")))
 
 
 def lot_null_profile(spark: SparkSession, root: str) -> DataFrame:

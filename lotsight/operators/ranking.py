@@ -17,19 +17,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotsight.session import checkpoint_root
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its lower 33 bits
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
 
 def _with_partition_position(sorted_df: DataFrame) -> DataFrame:
     """Add ``_part`` (partition index) and ``_row`` (0-based row within the partition) to a
-    globally sorted DataFrame; partitions follow the sort order."""
+    globally sorted DataFrame; partitions follow the sort order.
+
+    The rows are checkpointed: positions and partition sizes must come from one and the same
+    sort, and a second run of it may cut the partitions elsewhere."""
+    checkpoint_root(sorted_df.sparkSession)
     mid = F.monotonically_increasing_id()
     return (
         sorted_df.withColumn("_mid", mid)
         .withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
         .withColumn("_row", F.col("_mid").bitwiseAND(F.lit(_ROW_MASK)))
         .drop("_mid")
+        .checkpoint(eager=True)
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotsight.functions.expiry import is_critical, is_within_risk, risk_band
+from lotsight.functions.expiry import derive_procurement_month, is_critical, is_within_risk, risk_band
 from lotsight.functions.money import exact, ratio, round_exact, stock_value, sum_money, to_double
 from lotsight.functions.predicates import conditional_count, is_true
 from lotsight.operators.ranking import rank_by, top_k
@@ -286,14 +286,14 @@ def waste_total_reconciliation(fact: DataFrame) -> DataFrame:
 
 
 def supplier_waste_trend(fact: DataFrame) -> DataFrame:
-    """Per supplier and receipt month (``yyyy-MM`` months only): lots, waste rounded to
+    """Per supplier and month of receipt (from the received date): lots, waste rounded to
     cents and percent change from the supplier's previous month present (null for its
     first month or when that month's waste is 0 or null).
 
     The lag runs in a window per supplier over its aggregated months, so even the busiest
     supplier's window holds one row per month."""
     per_month = (
-        fact.where(F.col("procurement_month").rlike(MONTH_PATTERN))
+        fact.withColumn("procurement_month", derive_procurement_month("received_date"))
         .groupBy("supplier_name", "procurement_month")
         .agg(F.count(F.lit(1)).alias("lots"), _cents_sum("waste_value_usd").alias("_w"))
     )
@@ -328,6 +328,21 @@ def ward_type_risk(fact: DataFrame, policy: ExpiryPolicy = DEFAULT_POLICY) -> Da
     )
 
 
+def _column_values(cells: DataFrame, column: str) -> list[str]:
+    """The distinct values of ``column``; an error if there are more than a pivot may have."""
+    most = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    values = [r[0] for r in cells.select(column).distinct().limit(most + 1).collect()]
+    if len(values) > most:
+        raise ValueError(f"more than {most} values of {column}: pass the ones to show")
+    return sorted(values)
+
+
+def _wide(cells: DataFrame, key: str, column: str, values: list[str]) -> DataFrame:
+    """One row per ``key`` and one column per value, which may differ from another only in case."""
+    cell = lambda value: to_double(F.max(F.when(F.col(column) == value, F.col("_w"))))
+    return cells.groupBy(key).agg(*[cell(v).alias(v) for v in values])
+
+
 def location_waste_matrix(fact: DataFrame, wards: list[str] | None = None) -> DataFrame:
     """Hospital x ward table of rounded waste, the data behind the location heatmap. An
     empty cell is null. Pass ``wards`` to fix the columns; otherwise the distinct wards
@@ -337,10 +352,8 @@ def location_waste_matrix(fact: DataFrame, wards: list[str] | None = None) -> Da
     # the pivot read the same rows instead of computing the fact twice.
     cells = location_totals(fact).where(F.col("ward").isNotNull()).checkpoint(eager=True)
     if wards is None:
-        wards = sorted(r.ward for r in cells.select("ward").distinct().collect())
-    pivoted = cells.groupBy("hospital_name").pivot("ward", wards).agg(F.first("_w"))
-    value_cols = [c for c in pivoted.columns if c != "hospital_name"]
-    return pivoted.select("hospital_name", *[to_double(F.col(f"`{c}`")).alias(c) for c in value_cols])
+        wards = _column_values(cells, "ward")
+    return _wide(cells, "hospital_name", "ward", wards)
 
 
 def supplier_category_matrix(fact: DataFrame, categories: list[str] | None = None) -> DataFrame:
@@ -354,8 +367,6 @@ def supplier_category_matrix(fact: DataFrame, categories: list[str] | None = Non
         .checkpoint(eager=True)
     )
     if categories is None:
-        categories = sorted(r.category for r in cells.select("category").distinct().collect())
-    pivoted = cells.groupBy("supplier_name").pivot("category", categories).agg(F.first("_w"))
-    value_cols = [c for c in pivoted.columns if c != "supplier_name"]
-    return pivoted.select("supplier_name", *[to_double(F.col(f"`{c}`")).alias(c) for c in value_cols])
+        categories = _column_values(cells, "category")
+    return _wide(cells, "supplier_name", "category", categories)
 

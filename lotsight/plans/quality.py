@@ -55,11 +55,16 @@ QUARANTINE_RULES = (
 )
 
 
+def _stripped(name: Column) -> Column:
+    """``name`` without leading and trailing white space, tabs and line ends included."""
+    return F.regexp_replace(name, r"(?U)^\s+|\s+$", "")
+
+
 def rule_failures(policy: ExpiryPolicy = DEFAULT_POLICY) -> list[tuple[str, Column]]:
     """(reason, failing test) for every validation rule, in order."""
     blank = F.lit(False)
     for n in NAME_COLUMNS:
-        blank = blank | F.coalesce(F.trim(F.col(n)) == "", F.lit(True))
+        blank = blank | F.coalesce(_stripped(F.col(n)) == "", F.lit(True))
     days = F.col("days_until_expiry")
     waste_ok = F.when(
         days < policy.waste_horizon,
@@ -185,13 +190,13 @@ def unknown_item_lots(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def name_variant_groups(lines: DataFrame, columns: tuple[str, ...] = ("hospital_name", "supplier_name")) -> DataFrame:
-    """Names written several ways that differ only by case or outer spaces.
+    """Names written several ways that differ only by case or outer white space.
 
     Lines are first counted per raw spelling (partial aggregation keeps a busy supplier
     cheap), then spellings are grouped by their trimmed, lower-cased form."""
     long = lines.select(*columns).unpivot([], list(columns), "column_name", "raw").where(F.col("raw").isNotNull())
     per_spelling = long.groupBy("column_name", "raw").agg(F.count(F.lit(1)).alias("_lines"))
-    normalized = F.lower(F.trim(F.col("raw")))
+    normalized = F.lower(_stripped(F.col("raw")))
     return (
         per_spelling.groupBy("column_name", normalized.alias("normalized_name"))
         .agg(F.count(F.lit(1)).alias("spellings"), F.sum("_lines").alias("lines"))

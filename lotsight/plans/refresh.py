@@ -30,7 +30,7 @@ from lotsight.operators.star import attach_names, build_fact, dimension_sizes, d
 from lotsight.plans.gold import GOLD_TABLES
 from lotsight.plans.quality import classify_lines
 from lotsight.schemas import DIMENSIONS, FACT_SCHEMA, LOT_SCHEMA
-from lotsight.sources.ledger import append_to_ledger, new_attempt_id, read_ledger
+from lotsight.sources.ledger import append_to_ledger, new_attempt_id, read_ledger, read_stored
 from lotsight.sources.tables import csv_ingest, lines_of_batches, listed_batch_ids
 from lotsight.sources.writers import create_namespaces, csv_export, run_table_name, switch_views, write_run_table
 
@@ -79,11 +79,10 @@ def read_bronze(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The Bronze lot table with the declared 18-column schema: the lines of every loaded
     file, read from the run recorded for it (partition pruning keeps other runs unread)."""
     ledger = _bronze_ledger(spark, wh)
-    try:
-        data = spark.read.schema(BRONZE_SCHEMA).parquet(wh.bronze_path)
-    except Exception:
-        return spark.createDataFrame([], LOT_SCHEMA)
-    return data.join(F.broadcast(ledger), ["batch_id", "run_id"], "left_semi").select(*LOT_SCHEMA.fieldNames())
+    # A file loaded by two runs at once is read from one of them.
+    ledger = ledger.groupBy("batch_id").agg(F.min("run_id").alias("run_id"))
+    data = read_stored(spark, wh.bronze_path, BRONZE_SCHEMA)
+    return data.join(ledger, ["batch_id", "run_id"], "left_semi").select(*LOT_SCHEMA.fieldNames())
 
 
 def bronze_lot_ingest(spark: SparkSession, lines: DataFrame, batches: DataFrame, wh: Warehouse) -> DataFrame:
@@ -94,9 +93,9 @@ def bronze_lot_ingest(spark: SparkSession, lines: DataFrame, batches: DataFrame,
     ledger after the write commits; a rerun skips recorded files and loads the rest again
     into its own folder, so no file is loaded twice and nothing is overwritten. Returns one
     row per manifest file: lines loaded (repeats included), the declared count and ``ok`` /
-    ``count_mismatch`` / ``undeclared``. (The ledger is one row per file; it is broadcast.)"""
+    ``count_mismatch`` / ``undeclared``."""
     loaded = _bronze_ledger(spark, wh).select("batch_id")
-    new_ids = lines.select("batch_id").distinct().join(F.broadcast(loaded), "batch_id", "left_anti")
+    new_ids = lines.select("batch_id").distinct().join(loaded, "batch_id", "left_anti")
     listed = listed_batch_ids(new_ids)
     new_lines = lines_of_batches(lines, new_ids, listed=listed).select(*LOT_SCHEMA.fieldNames())
     run_id = new_run_id()
@@ -373,7 +372,7 @@ def incremental_lot_merge(
     while max_steps is None or steps < max_steps:
         ledger = read_ledger(spark, f"{state}/merged_files", MERGED_SCHEMA)
         version = ledger.agg(F.max("v")).first()[0] or 0
-        pending = batches.select("batch_id", "landed_at").join(F.broadcast(ledger.select("batch_id")), "batch_id", "left_anti")
+        pending = batches.select("batch_id", "landed_at").join(ledger.select("batch_id"), "batch_id", "left_anti")
         pending = pending.orderBy("landed_at", "batch_id")
         if files_per_step:
             pending = pending.limit(files_per_step)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -18,14 +19,22 @@ def new_attempt_id() -> str:
     return uuid.uuid4().hex[:16]
 
 
-def read_ledger(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows appended to a ledger so far (none before the first commit)."""
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A job's own Parquet folder; empty only if it doesn't exist yet. Any other failure to
+    read it is raised: taking it for "nothing there" would load data twice or publish nothing."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
+def read_ledger(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows appended to a ledger so far (none before the first commit)."""
+    return read_stored(spark, path, schema)
+
+
 def append_to_ledger(df: DataFrame, path: str) -> None:
     """Record committed work: append ``df`` (a few rows) to the ledger at ``path``."""
     df.coalesce(1).write.mode("append").parquet(path)
