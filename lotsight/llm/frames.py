@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 from lotsight.session import new_work_dir
 
 
+BATCH_BYTES = 16 << 20
+"""Most bytes that Spark hands to a Python worker at once, however long the texts are."""
+
+
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A table of a folder of Parquet tables."""
+    """A table of a folder of Parquet tables. Also sets the session's limit on the bytes of an
+    Arrow batch to ``BATCH_BYTES``, so a batch of very long texts can't exhaust a worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
 
 

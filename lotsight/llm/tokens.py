@@ -16,8 +16,8 @@ import re
 
 import numpy as np
 
-MAX_WORDS = 500_000
-"""Words an encoder remembers; at about 150 bytes each, this bounds its memory."""
+MAX_WORDS = 200_000
+"""Words an encoder remembers; at about 200 bytes each, this bounds its memory."""
 
 _SPACES = "\t-\r \x85\xa0  -     　"
 _RUN = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")

@@ -43,7 +43,7 @@ def word_terms(token: str) -> list[str]:
 class TermFinder:
     """Counts the terms of a vocabulary in texts; remembers the terms of words it has seen."""
 
-    def __init__(self, terms: list[str], max_words: int = 250_000):
+    def __init__(self, terms: list[str], max_words: int = 150_000):
         self._number = {t: i for i, t in enumerate(terms)}
         self._max_words = max_words
         self._known: dict[str, tuple[int, ...]] = {}
