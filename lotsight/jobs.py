@@ -2,9 +2,12 @@
 
 ``root`` is a folder holding the source tables as ``<name>.parquet`` (``supply_lots``,
 ``load_batches``, ``supply_catalog``, ``shelf_life_rules``). Each job reads what it needs
-with declared schemas, builds its plan and returns the result lazily; nothing is collected.
-Jobs that write (refresh, publish, export, streaming) write under the session's
-``spark.checkpoint.dir``.
+with declared schemas and returns its result as a DataFrame. Most are lazy; jobs that stage
+a shared step, and those that write (refresh, publish, export, streaming), run Spark jobs at
+once and write under the session's ``spark.checkpoint.dir``.
+
+Jobs with a ``state`` argument keep their tables and progress in that folder: called again
+with the same folder, they take up only what landed since. Without it each call starts anew.
 """
 
 from __future__ import annotations
@@ -287,11 +290,16 @@ def expiry_calendar(spark: SparkSession, root: str) -> DataFrame:
     return aging.expiry_calendar(_fact(spark, root), as_of=DEFAULT_POLICY.as_of, weeks=8)
 
 
+def expiry_value_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Per category and coming week, lots and stock value reaching expiry after 2025-06-01."""
+    return aging.expiry_value_forecast(_fact(spark, root), as_of=DEFAULT_POLICY.as_of)
+
+
 # Star, storage and refresh ----------------------------------------------------------------
 
 
-def _warehouse(spark: SparkSession, purpose: str) -> refresh.Warehouse:
-    return refresh.Warehouse(new_work_dir(spark, purpose))
+def _warehouse(spark: SparkSession, purpose: str, state: str | None = None) -> refresh.Warehouse:
+    return refresh.Warehouse(state or new_work_dir(spark, purpose))
 
 
 def dimension_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -300,44 +308,44 @@ def dimension_tables(spark: SparkSession, root: str) -> DataFrame:
     return star.dimension_tables(dedup.current_lots(lines.select("record_id", "batch_id", "loaded_at", *NAME_COLUMNS)))
 
 
-def silver_star_build(spark: SparkSession, root: str) -> DataFrame:
+def silver_star_build(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Build and publish the Silver star; returns the published fact table."""
-    wh = _warehouse(spark, "silver")
+    wh = _warehouse(spark, "silver", state)
     run = refresh.silver_star_build(spark, read_lots(spark, root), wh)
     return spark.table(run.tables[f"{wh.silver}.fact_supply_inventory"])
 
 
-def gold_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
+def gold_kpi_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Build Silver, then the three Gold tables from that run; returns the row-count audit."""
-    wh = _warehouse(spark, "gold")
+    wh = _warehouse(spark, "gold", state)
     run = refresh.silver_star_build(spark, read_lots(spark, root), wh)
     return refresh.gold_kpi_refresh(spark, run, wh)
 
 
-def bronze_lot_ingest(spark: SparkSession, root: str) -> DataFrame:
+def bronze_lot_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Load every landed file into Bronze; returns the per-file load report."""
-    wh = _warehouse(spark, "bronze")
+    wh = _warehouse(spark, "bronze", state)
     return refresh.bronze_lot_ingest(spark, read_lots(spark, root), read_batches(spark, root), wh)
 
 
-def medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
+def medallion_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Bronze, Silver and Gold in order; returns the row counts of the nine tables."""
-    wh = _warehouse(spark, "medallion")
+    wh = _warehouse(spark, "medallion", state)
     return refresh.medallion_refresh(spark, read_lots(spark, root), read_batches(spark, root), wh)
 
 
-def safe_publish(spark: SparkSession, root: str) -> DataFrame:
+def safe_publish(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Publish the location KPIs through a per-run table and a view; returns the view."""
-    wh = _warehouse(spark, "publish")
+    wh = _warehouse(spark, "publish", state)
     create_namespaces(spark, [wh.gold], wh.root)
     name = f"{wh.gold}.kpi_waste_by_location"
     writers.safe_publish(gold.kpi_waste_by_location(_fact(spark, root)), name, refresh.new_run_id(), wh.root)
     return spark.table(name)
 
 
-def incremental_lot_merge(spark: SparkSession, root: str) -> DataFrame:
+def incremental_lot_merge(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Merge every landed file, in landing order, into a current-lots table."""
-    state = new_work_dir(spark, "merge")
+    state = state or new_work_dir(spark, "merge")
     return refresh.incremental_lot_merge(spark, read_lots(spark, root), read_batches(spark, root), state)
 
 
@@ -368,21 +376,21 @@ def _lot_source(root: str) -> str:
     return table_path(root, "supply_lots")
 
 
-def lot_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+def lot_stream_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream every landed lot line into Bronze once; returns the Bronze table."""
-    work = new_work_dir(spark, "stream-ingest")
+    work = state or new_work_dir(spark, "stream-ingest")
     return lots_stream.lot_stream_ingest(spark, _lot_source(root), f"{work}/bronze", f"{work}/checkpoint")
 
 
-def stream_critical_alerts(spark: SparkSession, root: str) -> DataFrame:
+def stream_critical_alerts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream one alert per landed line 0 to 10 days from expiry; returns the alerts."""
-    work = new_work_dir(spark, "stream-alerts")
+    work = state or new_work_dir(spark, "stream-alerts")
     return lots_stream.stream_critical_alerts(spark, _lot_source(root), f"{work}/alerts", f"{work}/checkpoint")
 
 
-def stream_monthly_waste(spark: SparkSession, root: str) -> DataFrame:
+def stream_monthly_waste(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream monthly waste of fact lots at their newest version; returns the totals."""
-    work = new_work_dir(spark, "stream-monthly")
+    work = state or new_work_dir(spark, "stream-monthly")
     return lots_stream.stream_monthly_waste(spark, _lot_source(root), f"{work}/deltas", f"{work}/checkpoint")
 
 
@@ -391,6 +399,11 @@ def supplier_waste_trend(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.supplier_waste_trend(_fact(spark, root))
 
 
+def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier, waste, expired share, late first landings and category mismatches."""
+    return dashboard.supplier_scorecard(read_lots(spark, root), read_catalog(spark, root), late_after_days=14)
+
+
 def ward_type_risk(spark: SparkSession, root: str) -> DataFrame:
     """Ward types ranked by waste over all hospitals, with expired and at-risk lots."""
     return dashboard.ward_type_risk(_fact(spark, root))

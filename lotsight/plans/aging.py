@@ -24,6 +24,7 @@ from lotsight.functions.money import round_exact, stock_value, sum_money, to_dou
 from lotsight.functions.predicates import conditional_count
 from lotsight.operators.dedup import current_lots
 from lotsight.policy import DEFAULT_POLICY, ExpiryPolicy
+from lotsight.session import stage
 
 
 def _as_date(value: dt.date | str) -> dt.date:
@@ -65,10 +66,9 @@ def shelf_life_policy_check(lines: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _rounded_mean_cents(total_cents: str, count: str) -> Column:
     """Mean of whole cents rounded half up (away from zero at .5), computed in integers."""
-    s, n = F.col(total_cents), F.col(count)
-    up = F.floor((s * 2 + n) / (n * 2))
-    down = -F.floor((-s * 2 + n) / (n * 2))
-    return F.when(s >= 0, up).otherwise(down)
+    s = F.col(total_cents)
+    half_up = F.expr(f"(abs({total_cents}) * 2 + {count}) div ({count} * 2)")
+    return F.when(s >= 0, half_up).otherwise(-half_up)
 
 
 def impute_unit_cost(lines: DataFrame, policy: ExpiryPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -77,13 +77,15 @@ def impute_unit_cost(lines: DataFrame, policy: ExpiryPolicy = DEFAULT_POLICY) ->
     lots (0 beyond the waste horizon or with unknown days, null with an unknown quantity).
     Lots whose item has no known cost keep a null cost.
 
-    Only lots missing a cost meet the per-item means; the others pass through untouched, so
-    the bulk of the lots is never shuffled by item (30% of lots are a handful of items)."""
-    cur = current_lots(
+    The current lots are staged once for the means and the result. Only lots missing a cost
+    meet the per-item means; the others pass through untouched, so the bulk of the lots is
+    never shuffled by item (30% of lots are a handful of items)."""
+    newest = current_lots(
         lines.select(
             "record_id", "batch_id", "loaded_at", "item_name", "unit_cost_usd", "qty_remaining", "days_until_expiry", "waste_value_usd"
         )
     )
+    cur = stage(newest.drop("batch_id", "loaded_at"), "unit-costs")
     missing = F.col("unit_cost_usd").isNull() & F.col("item_name").isNotNull()
     means = (
         cur.where(F.col("unit_cost_usd").isNotNull() & F.col("item_name").isNotNull())
@@ -228,6 +230,25 @@ def expiry_calendar(fact: DataFrame, as_of: dt.date | str = DEFAULT_POLICY.as_of
     )
 
 
+def expiry_value_forecast(fact: DataFrame, as_of: dt.date | str = DEFAULT_POLICY.as_of) -> DataFrame:
+    """Per category and week from ``as_of`` on, however far ahead: lots reaching expiry and
+    their stock value at today's quantities (rounded to cents; null if every value is null).
+
+    Tells purchasing when stock has to be used up or replaced. The expiry date is recomputed
+    from receipt and shelf life, so lots landed without one are counted too."""
+    as_of = _as_date(as_of)
+    days = F.datediff(derive_expiry_date("received_date", "shelf_life_days"), F.lit(as_of))
+    week_start = F.date_add(F.lit(as_of), (F.floor(days / 7) * 7).cast("int"))
+    return (
+        fact.where(days >= 0)
+        .groupBy("category", week_start.alias("week_start"))
+        .agg(
+            F.count(F.lit(1)).alias("lots"),
+            round_exact(F.sum(stock_value("unit_cost_usd", "qty_remaining"))).alias("stock_value_usd"),
+        )
+    )
+
+
 __all__ = [
     "recompute_expiry_fields",
     "shelf_life_policy_check",
@@ -235,5 +256,6 @@ __all__ = [
     "waste_as_of_series",
     "location_kpis_as_of",
     "expiry_calendar",
+    "expiry_value_forecast",
     "weekly_dates",
 ]

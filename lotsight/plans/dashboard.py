@@ -8,16 +8,21 @@ indexes are scalar subqueries (computed once, used as a value), never cross join
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotsight.functions.expiry import derive_procurement_month, is_critical, is_within_risk, risk_band
+from lotsight.functions.expiry import derive_procurement_month, is_critical, is_within_risk, risk_band, utc_date
 from lotsight.functions.money import exact, ratio, round_exact, stock_value, sum_money, to_double
 from lotsight.functions.predicates import conditional_count, is_true
-from lotsight.operators.ranking import rank_by, top_k
+from lotsight.operators.dedup import fact_lots, first_landings
+from lotsight.operators.ranking import dense_index, top_k
+from lotsight.plans import analytics, gold
 from lotsight.plans.gold import expired_stock_value_usd
 from lotsight.policy import DEFAULT_POLICY, ExpiryPolicy
-from lotsight.session import checkpoint_root
+from lotsight.schemas import NAME_COLUMNS
+from lotsight.session import checkpoint_root, stage
 
 
 def _cents_sum(col: str) -> Column:
@@ -199,12 +204,18 @@ def location_count(fact: DataFrame) -> DataFrame:
 
 def location_waste_scale(fact: DataFrame) -> DataFrame:
     """Minimum, exact median and maximum of the rounded location totals: the anchors of the
-    hospital-ward heatmap colour scale. The median is taken over whole cents, so the mean of
-    the two middle values is exact before the final division."""
-    locations = location_totals(fact).select((F.col("_w") * 100).cast("double").alias("_cents"))
-    return locations.agg(
+    hospital-ward heatmap colour scale. Locations without a total are left out.
+
+    The totals are sorted and numbered over many tasks, and the median is the mean of the one
+    or two in the middle, taken over whole cents, so it is exact before the final division."""
+    cents = location_totals(fact).select((F.col("_w") * 100).cast("bigint").alias("_cents")).where("_cents is not null")
+    numbered = dense_index(cents, [F.col("_cents").asc()], out="_n")
+    last = numbered.agg(F.max("_n")).scalar()
+    # Of n values the middle ones have numbers from n / 2 to n / 2 + 1: one or two of them.
+    placed = numbered.withColumn("_middle", (F.col("_n") * 2 - last).between(0, 2))
+    return placed.agg(
         (F.min("_cents") / 100).alias("min_val"),
-        (F.percentile("_cents", 0.5) / 100).alias("mid_val"),
+        (F.avg(F.when(F.col("_middle"), F.col("_cents"))) / 100).alias("mid_val"),
         (F.max("_cents") / 100).alias("max_val"),
     )
 
@@ -246,45 +257,83 @@ def waste_total_reconciliation(fact: DataFrame) -> DataFrame:
     """Total waste as five reports see it, and whether each agrees with the monthly Gold
     table to the cent.
 
-    All five read one narrow projection of the fact, checkpointed once to the session's
-    checkpoint folder, so the newest-version dedup runs once instead of once per report;
-    the comparison is a window over the five result rows."""
-    checkpoint_root(fact.sparkSession)
-    narrow = fact.select(
-        "procurement_month", "hospital_name", "ward", "supplier_name", "item_name", "category", "waste_value_usd"
-    ).checkpoint(eager=True)
-    monthly = narrow.groupBy("procurement_month").agg(_cents_sum("waste_value_usd").alias("_w"))
-    by_location = narrow.groupBy("hospital_name", "ward").agg(_cents_sum("waste_value_usd").alias("_w"))
-    by_supplier_item = narrow.groupBy("supplier_name", "item_name", "category").agg(_cents_sum("waste_value_usd").alias("_w"))
-    by_category = narrow.groupBy("category").agg(_cents_sum("waste_value_usd").alias("_w"))
-    running = Window.orderBy(F.col("procurement_month").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    last_running = (
-        monthly.withColumn("_running", F.sum("_w").over(running))
-        .agg(F.max_by("_running", F.struct(F.col("procurement_month").isNotNull(), F.col("procurement_month"))).alias("_total"))
-        .select(F.lit("cumulative_monthly_waste").alias("source"), "_total")
+    The reports themselves are run and their waste columns summed, so an error in any of them
+    shows. They share one staged copy of the fact; each reads only its own columns."""
+    staged = stage(
+        fact.select(
+            "procurement_month", *NAME_COLUMNS, "waste_value_usd", "unit_cost_usd", "qty_remaining", "days_until_expiry", "is_expired"
+        ),
+        "reconciliation",
     )
 
-    def total(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.sum("_w").alias("_total")).select(F.lit(name).alias("source"), "_total")
-
-    parts = [
-        total(monthly, "kpi_waste_summary"),
-        total(by_location, "kpi_waste_by_location"),
-        total(by_supplier_item, "kpi_supplier_item"),
-        total(by_category, "waste_by_category"),
-        last_running,
+    def total(report: DataFrame, name: str, column: str) -> DataFrame:
+        return report.agg(_cents_sum(column).alias("_total")).select(F.lit(name).alias("source"), "_total")
+
+    running = analytics.cumulative_monthly_waste(staged)
+    last_month = F.struct(F.col("procurement_month").isNotNull(), F.col("procurement_month"))
+    reports = [
+        total(gold.kpi_waste_summary(staged), "kpi_waste_summary", "total_waste_value_usd"),
+        total(gold.kpi_waste_by_location(staged), "kpi_waste_by_location", "total_waste_usd"),
+        total(gold.kpi_supplier_item(staged), "kpi_supplier_item", "total_waste_usd"),
+        total(analytics.waste_by_category(staged), "waste_by_category", "total_waste"),
+        total(running.agg(F.max_by("running_total_waste", last_month).alias("_last")), "cumulative_monthly_waste", "_last"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    every = reduce(DataFrame.unionByName, reports)
     reference = F.max(F.when(F.col("source") == "kpi_waste_summary", F.col("_total"))).over(Window.partitionBy(F.lit(0)))
-    return out.select(
+    return every.select(
         "source",
         to_double(F.col("_total")).alias("total_waste_usd"),
         F.coalesce(F.col("_total") == reference, F.lit(False)).alias("matches"),
     )
 
 
+def supplier_scorecard(lines: DataFrame, catalog: DataFrame, late_after_days: int = 14) -> DataFrame:
+    """One accountability row per supplier: lots, waste, waste relative to the average supplier,
+    share of expired lots, lots that first landed more than ``late_after_days`` after receipt,
+    and lots whose category the catalog never gives for their item.
+
+    Lots are summed per supplier, item and category before they meet the catalog, so a busy
+    supplier or item adds one row per combination."""
+    delay = F.datediff(utc_date("loaded_at"), F.col("received_date"))
+    first = first_landings(lines.select("record_id", "batch_id", "loaded_at", "received_date"))
+    late = first.where(delay > late_after_days).select("record_id", F.lit(1).alias("_late"))
+    per_item = (
+        fact_lots(lines)
+        .select("record_id", "supplier_name", "item_name", "category", "waste_value_usd", "is_expired")
+        .join(late, "record_id", "left")
+        .groupBy("supplier_name", "item_name", "category")
+        .agg(
+            F.count(F.lit(1)).alias("_lots"),
+            F.sum(exact("waste_value_usd")).alias("_w"),
+            conditional_count(is_true("is_expired")).alias("_expired"),
+            F.count("_late").alias("_late"),
+        )
+    )
+    listed = catalog.groupBy("item_name").agg(F.collect_set("category").alias("_listed"))
+    mismatch = F.when(~F.array_contains("_listed", F.col("category")), F.col("_lots")).otherwise(0)
+    per_supplier = (
+        per_item.join(listed, "item_name", "left")
+        .groupBy("supplier_name")
+        .agg(
+            F.sum("_lots").alias("lots"),
+            F.round(F.sum("_w"), 2).alias("_w"),
+            F.sum("_expired").alias("_expired"),
+            F.sum("_late").alias("late_lots"),
+            F.sum(mismatch).alias("category_mismatches"),
+        )
+    )
+    mean = per_supplier.agg(to_double(F.sum("_w")) / F.count("_w")).scalar()
+    return per_supplier.select(
+        "supplier_name",
+        "lots",
+        to_double(F.col("_w")).alias("total_waste_usd"),
+        ratio(F.col("_w"), mean).alias("waste_index"),
+        ratio(F.col("_expired"), F.col("lots"), 100.0).alias("expired_share_pct"),
+        "late_lots",
+        "category_mismatches",
+    )
+
+
 def supplier_waste_trend(fact: DataFrame) -> DataFrame:
     """Per supplier and month of receipt (from the received date): lots, waste rounded to
     cents and percent change from the supplier's previous month present (null for its
@@ -310,7 +359,7 @@ def supplier_waste_trend(fact: DataFrame) -> DataFrame:
 def ward_type_risk(fact: DataFrame, policy: ExpiryPolicy = DEFAULT_POLICY) -> DataFrame:
     """Per ward type over all hospitals: hospitals with the ward, waste (sum of rounded
     location totals), expired lots and lots 0..30 days out, ranked by waste (ties share a
-    rank; distributed ranking)."""
+    rank). The ranking sees one row per ward type."""
     per_location = fact.groupBy("hospital_name", "ward").agg(
         _cents_sum("waste_value_usd").alias("_w"),
         conditional_count(is_true("is_expired")).alias("_expired"),
@@ -322,7 +371,7 @@ def ward_type_risk(fact: DataFrame, policy: ExpiryPolicy = DEFAULT_POLICY) -> Da
         F.sum("_expired").alias("expired_count"),
         F.sum("_risk").alias("at_risk_count"),
     )
-    ranked = rank_by(per_ward, "_w", out="waste_rank")
+    ranked = per_ward.withColumn("waste_rank", F.rank().over(Window.orderBy(F.col("_w").desc_nulls_last())))
     return ranked.select(
         "ward", "hospitals", to_double(F.col("_w")).alias("total_waste_usd"), "expired_count", "at_risk_count", "waste_rank"
     )

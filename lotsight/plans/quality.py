@@ -126,24 +126,21 @@ def duplicate_record_report(lines: DataFrame) -> DataFrame:
     and whether any two versions differ outside batch_id and loaded_at (null equals null,
     text compared exactly).
 
-    Three hash aggregations per lot (line stats, distinct batches, distinct versions), each
-    pre-combined map-side so a lot landing very often stays cheap, joined on record_id
-    (all three are partitioned by it, so the joins add no shuffle). Versions are compared
-    exactly: a lot differs when it has more than one distinct version."""
-    content_cols = [c for c in lines.columns if c not in ("record_id", "batch_id", "loaded_at")]
-    stats = (
-        lines.groupBy("record_id")
+    Repeated ids are found from the id column alone; only their lines, a few percent of all,
+    are read in full, shuffled and compared. A lot differs when its least and its greatest
+    version are not the same."""
+    content = F.struct(*[c for c in lines.columns if c not in ("record_id", "batch_id", "loaded_at")])
+    repeated = lines.groupBy("record_id").agg(F.count(F.lit(1)).alias("_lines")).where(F.col("_lines") > 1)
+    return (
+        lines.join(repeated, "record_id", "left_semi")
+        .groupBy("record_id")
         .agg(
             F.count(F.lit(1)).alias("line_count"),
+            F.count_distinct("batch_id").alias("batch_count"),
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
+            (~F.min(content).eqNullSafe(F.max(content))).alias("differs"),
         )
-        .where(F.col("line_count") > 1)
-    )
-    batch_counts = lines.select("record_id", "batch_id").distinct().groupBy("record_id").agg(F.count(F.lit(1)).alias("batch_count"))
-    versions = lines.select("record_id", *content_cols).distinct().groupBy("record_id").agg(F.count(F.lit(1)).alias("_versions"))
-    return stats.join(batch_counts, "record_id").join(versions, "record_id").select(
-        "record_id", "line_count", "batch_count", "first_loaded_at", "last_loaded_at", (F.col("_versions") > 1).alias("differs")
     )
 
 

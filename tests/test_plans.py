@@ -62,3 +62,8 @@ def test_catalog_join_is_broadcast_when_small(spark, small_root):
     df = jobs.catalog_category_mismatch(spark, small_root)
     df.collect()
     assert "BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_imputed_costs_deduplicate_lots_once(spark, small_root):
+    """The result reads the staged lots; the landed lines were read and shuffled before."""
+    assert "supply_lots" not in plan_text(jobs.impute_unit_cost(spark, small_root))
