@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotsight.operators import dedup, star
 from lotsight.operators.dedup import fact_lots
-from lotsight.plans import aging, analytics, dashboard, gold, quality, refresh
+from lotsight.plans import aging, analytics, dashboard, gold, quality, refresh, stock
 from lotsight.policy import DEFAULT_POLICY
 from lotsight.schemas import NAME_COLUMNS
 from lotsight.session import new_work_dir
@@ -257,6 +257,24 @@ def rejected_lots(spark: SparkSession, root: str) -> DataFrame:
     return dedup.rejected_lots(read_lots(spark, root))
 
 
+# Stock and purchasing ---------------------------------------------------------------------
+
+
+def supplier_price_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier, what its lots cost against catalog list prices."""
+    return stock.supplier_price_variance(read_lots(spark, root), read_catalog(spark, root))
+
+
+def critical_stock_redistribution(spark: SparkSession, root: str) -> DataFrame:
+    """For every lot 0 to 10 days from expiry, the ward that uses its item most."""
+    return stock.critical_stock_redistribution(_fact(spark, root), horizon=10)
+
+
+def lot_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each lot with the period in which it was current."""
+    return stock.lot_version_history(read_lots(spark, root))
+
+
 # Re-aging ---------------------------------------------------------------------------------
 
 
