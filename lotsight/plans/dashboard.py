@@ -389,6 +389,8 @@ def _column_values(cells: DataFrame, column: str) -> list[str]:
 def _wide(cells: DataFrame, key: str, column: str, values: list[str]) -> DataFrame:
     """One row per ``key`` and one column per value, which may differ from another only in case."""
     cell = lambda value: to_double(F.max(F.when(F.col(column) == value, F.col("_w"))))
+    if not values:
+        return cells.select(key).distinct()
     return cells.groupBy(key).agg(*[cell(v).alias(v) for v in values])
 
 
