@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotsight.operators import dedup, star
 from lotsight.operators.dedup import fact_lots
-from lotsight.plans import aging, analytics, dashboard, gold, quality, refresh, stock
+from lotsight.plans import aging, analytics, cleaning, dashboard, gold, quality, refresh, stock
 from lotsight.policy import DEFAULT_POLICY
 from lotsight.schemas import NAME_COLUMNS
 from lotsight.session import new_work_dir
@@ -270,6 +270,16 @@ def critical_stock_redistribution(spark: SparkSession, root: str) -> DataFrame:
     return stock.critical_stock_redistribution(_fact(spark, root), horizon=10)
 
 
+def fifo_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Expired stock left over although newer lots were used before it expired."""
+    return stock.fifo_breaches(_fact(spark, root))
+
+
+def unused_stock_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every unexpired lot will expire unused at its ward's past rate of use."""
+    return stock.unused_stock_forecast(_fact(spark, root), as_of=DEFAULT_POLICY.as_of)
+
+
 def lot_version_history(spark: SparkSession, root: str) -> DataFrame:
     """Every version of each lot with the period in which it was current."""
     return stock.lot_version_history(read_lots(spark, root))
@@ -326,6 +336,11 @@ def dimension_tables(spark: SparkSession, root: str) -> DataFrame:
     return star.dimension_tables(dedup.current_lots(lines.select("record_id", "batch_id", "loaded_at", *NAME_COLUMNS)))
 
 
+def cleaned_lot_build(spark: SparkSession, root: str) -> DataFrame:
+    """Write the cleaned lot table and the spellings it replaced; returns the table."""
+    return cleaning.cleaned_lot_build(read_lots(spark, root), new_work_dir(spark, "cleaned"))
+
+
 def silver_star_build(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Build and publish the Silver star; returns the published fact table."""
     wh = _warehouse(spark, "silver", state)

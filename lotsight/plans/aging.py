@@ -64,7 +64,7 @@ def shelf_life_policy_check(lines: DataFrame, rules: DataFrame) -> DataFrame:
     return joined.select("record_id", "category", "shelf_life_days", "min_days", "max_days", in_policy.alias("in_policy"))
 
 
-def _rounded_mean_cents(total_cents: str, count: str) -> Column:
+def rounded_mean_cents(total_cents: str, count: str) -> Column:
     """Mean of whole cents rounded half up (away from zero at .5), computed in integers."""
     s = F.col(total_cents)
     half_up = F.expr(f"(abs({total_cents}) * 2 + {count}) div ({count} * 2)")
@@ -91,7 +91,7 @@ def impute_unit_cost(lines: DataFrame, policy: ExpiryPolicy = DEFAULT_POLICY) ->
         cur.where(F.col("unit_cost_usd").isNotNull() & F.col("item_name").isNotNull())
         .groupBy("item_name")
         .agg(F.sum(whole_cents("unit_cost_usd")).alias("_s"), F.count(F.lit(1)).alias("_n"))
-        .select("item_name", (_rounded_mean_cents("_s", "_n") / 100).cast("decimal(22,2)").alias("_mean"))
+        .select("item_name", (rounded_mean_cents("_s", "_n") / 100).cast("decimal(22,2)").alias("_mean"))
     )
     kept = cur.where(~missing).select(
         "record_id", "item_name", "unit_cost_usd", F.lit(False).alias("cost_imputed"), "waste_value_usd"

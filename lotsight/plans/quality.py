@@ -55,7 +55,7 @@ QUARANTINE_RULES = (
 )
 
 
-def _stripped(name: Column) -> Column:
+def stripped(name: Column) -> Column:
     """``name`` without leading and trailing white space, tabs and line ends included."""
     return F.regexp_replace(name, r"(?U)^\s+|\s+$", "")
 
@@ -64,7 +64,7 @@ def rule_failures(policy: ExpiryPolicy = DEFAULT_POLICY) -> list[tuple[str, Colu
     """(reason, failing test) for every validation rule, in order."""
     blank = F.lit(False)
     for n in NAME_COLUMNS:
-        blank = blank | F.coalesce(_stripped(F.col(n)) == "", F.lit(True))
+        blank = blank | F.coalesce(stripped(F.col(n)) == "", F.lit(True))
     days = F.col("days_until_expiry")
     waste_ok = F.when(
         days < policy.waste_horizon,
@@ -193,7 +193,7 @@ def name_variant_groups(lines: DataFrame, columns: tuple[str, ...] = ("hospital_
     cheap), then spellings are grouped by their trimmed, lower-cased form."""
     long = lines.select(*columns).unpivot([], list(columns), "column_name", "raw").where(F.col("raw").isNotNull())
     per_spelling = long.groupBy("column_name", "raw").agg(F.count(F.lit(1)).alias("_lines"))
-    normalized = F.lower(_stripped(F.col("raw")))
+    normalized = F.lower(stripped(F.col("raw")))
     return (
         per_spelling.groupBy("column_name", normalized.alias("normalized_name"))
         .agg(F.count(F.lit(1)).alias("spellings"), F.sum("_lines").alias("lines"))
