@@ -13,10 +13,11 @@ with the same folder, they take up only what landed since. Without it each call
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotsight.operators import dedup, star
 from lotsight.operators.dedup import fact_lots
-from lotsight.plans import aging, analytics, cleaning, dashboard, gold, quality, refresh, stock
+from lotsight.plans import aging, analytics, cleaning, dashboard, gold, gold_changes, quality, refresh, stock
 from lotsight.policy import DEFAULT_POLICY
 from lotsight.schemas import NAME_COLUMNS
 from lotsight.session import new_work_dir
@@ -382,6 +383,16 @@ def incremental_lot_merge(spark: SparkSession, root: str, state: str | None = No
     return refresh.incremental_lot_merge(spark, read_lots(spark, root), read_batches(spark, root), state)
 
 
+def incremental_gold_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Keep the Gold tables up to date from changed lots: first with the files landed before
+    2025-06-01, then with all others; returns waste and expired lots of every Gold row."""
+    state = state or new_work_dir(spark, "gold-changes")
+    lines = read_lots(spark, root)
+    first_run = F.col("loaded_at") < F.lit("2025-06-01T00:00:00Z").cast("timestamp")
+    gold_changes.refresh_gold(spark, lines.where(first_run), state)
+    return gold_changes.gold_overview(gold_changes.refresh_gold(spark, lines, state))
+
+
 def fact_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the Silver fact as CSV and return what reads back."""
     work = new_work_dir(spark, "export")

@@ -394,12 +394,15 @@ def incremental_lot_merge(
     return current_snapshot(spark, state)
 
 
-def _merged_parts(spark: SparkSession, state: str) -> tuple[int, int, DataFrame | None]:
-    """(base step, last merged step, lines of the base and the deltas after it)."""
+def _merged_parts(spark: SparkSession, state: str, upto: int | None = None) -> tuple[int, int, DataFrame | None]:
+    """(base step, last merged step, lines of the base and the deltas after it), as of step
+    ``upto`` (by default the last)."""
     bases = read_ledger(spark, f"{state}/bases", BASES_SCHEMA)
+    steps = read_ledger(spark, f"{state}/merged_files", MERGED_SCHEMA).select("v", "attempt").distinct()
+    if upto is not None:
+        bases, steps = bases.where(F.col("c") <= upto), steps.where(F.col("v") <= upto)
     base = bases.agg(F.max_by(F.struct("c", "attempt"), "c")).first()[0]
     base_step = base.c if base else 0
-    steps = read_ledger(spark, f"{state}/merged_files", MERGED_SCHEMA).select("v", "attempt").distinct()
     # One row per merged step since the base: bounded by the compaction interval.
     deltas = sorted((r.v, r.attempt) for r in steps.where(F.col("v") > base_step).collect())
     last_step = max([base_step] + [v for v, _ in deltas])
@@ -421,6 +424,18 @@ def compact_merged_lots(spark: SparkSession, state: str) -> None:
     append_to_ledger(spark.createDataFrame([(last_step, attempt)], BASES_SCHEMA), f"{state}/bases")
 
 
+def merged_since(spark: SparkSession, state: str, step: int) -> tuple[int, DataFrame, DataFrame]:
+    """(last merged step, lines merged up to ``step``, lines merged after it); each holds the
+    newest version of a lot, and possibly older ones."""
+    ledger = read_ledger(spark, f"{state}/merged_files", MERGED_SCHEMA).where(F.col("v") > step)
+    recent = sorted((r.v, r.attempt) for r in ledger.select("v", "attempt").distinct().collect())
+    nothing = spark.createDataFrame([], LOT_SCHEMA)
+    _, _, earlier = _merged_parts(spark, state, upto=step)
+    paths = [f"{state}/deltas/v={v}/a={a}" for v, a in recent]
+    later = spark.read.schema(LOT_SCHEMA).parquet(*paths) if paths else nothing
+    return max([step] + [v for v, _ in recent]), nothing if earlier is None else earlier, later
+
+
 def current_snapshot(spark: SparkSession, state: str) -> DataFrame:
     """The merged current-lots table: newest line per record over base and deltas (empty
     before the first merge)."""
@@ -444,4 +459,5 @@ __all__ = [
     "incremental_lot_merge",
     "compact_merged_lots",
     "current_snapshot",
+    "merged_since",
 ]
