@@ -16,7 +16,7 @@ import re
 
 import numpy as np
 
-MAX_WORDS = 200_000
+MAX_WORDS = 300_000
 """Words an encoder remembers; at about 200 bytes each, this bounds its memory."""
 
 _SPACES = "\t-\r \x85\xa0  -     　"
@@ -96,8 +96,10 @@ class TokenEncoder:
         if not self._by_word:
             return self._whole(text)
         if len(self._after_space) + len(self._as_is) > self._max_words:
-            self._after_space.clear()
-            self._as_is.clear()
+            # Frequent words are met early, so the older half is worth more than the newer one.
+            for table in (self._after_space, self._as_is):
+                for word in list(table)[len(table) // 2 :]:
+                    del table[word]
         if _SPACE_BEFORE_SPACE.search(text):
             return b"".join([self._plain(run) for run in _RUN.findall(text)])
         first, *words = text.split(" ")
