@@ -83,7 +83,7 @@ def refresh_gold(spark: SparkSession, lines: DataFrame, state: str) -> dict[str,
     incremental_lot_merge(spark, lines, files, state)
     done = read_ledger(spark, f"{state}/gold_steps", _STEPS).agg(F.max("upto")).first()[0] or 0
     last, earlier, later = merged_since(spark, state, done)
-    if last > done:
+    if last > done or not done:
         touched = stage(earlier.join(later.select("record_id"), "record_id", "left_semi").select(*later.columns), "changed-lots")
         changes = _change_sums(current_lots(touched), current_lots(touched.unionByName(later)))
         attempt = new_attempt_id()
