@@ -21,11 +21,17 @@ _MODULUS_BITS = 60
 _MASK = (1 << _MODULUS_BITS) - 1
 _WHOLE = 4
 """Coordinates that hash whole paragraphs."""
-_LANE_BITS = 20
+_LANE_BITS = 30
+"""Bits of a counter: more than any text has words."""
 _LANES = _MODULUS_BITS // _LANE_BITS
 _LANE_MASK = (1 << _LANE_BITS) - 1
-_ONES = sum(1 << _LANE_BITS * i for i in range(_LANES))
-_RUN = r"\S+(?:[^\S\n]+\S+){0,3}"
+_SMALL_BITS = 6
+"""Bits of the counters for a few runs, ten to an integer; divides ``_LANE_BITS``."""
+_SMALL_RUNS = (1 << _SMALL_BITS) - 1
+_SMALL_ONES = sum(1 << i for i in range(0, _MODULUS_BITS, _SMALL_BITS))
+_SMALL_IN_LANES = sum(_SMALL_RUNS << _LANE_BITS * i for i in range(_LANES))
+_RUN = r"(?=(\S+(?:[^\S\n]+\S+){0,3}))\S+"
+"""Consumes one word and captures the run that starts at it."""
 
 
 def _kept(value: Column) -> Column:
@@ -33,31 +39,43 @@ def _kept(value: Column) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """The fingerprint of a text: an array of 25 integers below 2 ** 60.
+    """The fingerprint of a text: an array of 35 integers below 2 ** 60.
 
-    Paragraphs are lines; the empty text is one empty paragraph."""
+    Paragraphs are lines; the empty text is one empty paragraph. A run starts at every word and
+    ends with its line, so the last three runs of a line are shorter."""
     zeros = lambda n: F.array(*[F.lit(0).cast("long")] * n)
     salts = F.array(*[F.lit(i) for i in range(_WHOLE)])
-    shifts = F.array(*[F.lit(i) for i in range(_LANE_BITS)])
     whole = F.aggregate(
         F.split(text, "\n"),
         zeros(_WHOLE),
         lambda sums, line: F.zip_with(sums, salts, lambda s, salt: _kept(s + _kept(F.xxhash64(salt, line)))),
     )
-    runs = F.transform(F.regexp_extract_all(text, F.lit(_RUN), F.lit(0)), lambda run: F.xxhash64(run))
-    # A hash shifted by i and masked has bits i, i + 20 and i + 40 in three counters of 20 bits.
+    runs = F.transform(F.regexp_extract_all(text, F.lit(_RUN), F.lit(1)), lambda run: F.xxhash64(run))
+    # The array of one element keeps the runs from being found again for each use.
+    return F.concat(whole, F.element_at(F.transform(F.array(runs), _bit_counts), 1))
+
+
+def _bit_counts(hashes: Column) -> Column:
+    """How many hashes have each of 60 bits set, two counters to an integer, and how many there are.
+
+    As many hashes as small counters can hold are added up first, which takes 6 sums a hash
+    and not 30."""
+    shifts = F.array(*[F.lit(i) for i in range(_SMALL_BITS)])
+    right = lambda value, by: F.call_function("shiftright", value, by)
+    small = lambda some: F.transform(
+        shifts,
+        lambda i: F.aggregate(some, F.lit(0).cast("long"), lambda s, h: s + right(h, i).bitwiseAND(F.lit(_SMALL_ONES))),
+    )
+    widen = lambda x: F.array(*[right(x, F.lit(i)).bitwiseAND(F.lit(_SMALL_IN_LANES)) for i in range(0, _LANE_BITS, _SMALL_BITS)])
+    starts = F.sequence(F.lit(1), F.size(hashes) + 1, F.lit(_SMALL_RUNS))
     counts = F.aggregate(
-        runs,
-        zeros(_LANE_BITS + 1),
-        lambda sums, h: F.zip_with(
-            sums,
-            F.concat(shifts, F.array(F.lit(-1))),
-            lambda s, i: _kept(
-                s + F.when(i < 0, F.lit(1)).otherwise(F.call_function("shiftright", h, i).bitwiseAND(F.lit(_ONES)))
-            ),
+        starts,
+        F.array(*[F.lit(0).cast("long")] * _LANE_BITS),
+        lambda sums, at: F.zip_with(
+            sums, F.flatten(F.transform(small(F.slice(hashes, at, _SMALL_RUNS)), widen)), lambda s, n: s + n
         ),
     )
-    return F.concat(whole, counts)
+    return F.concat(counts, F.array(F.size(hashes).cast("long")))
 
 
 def add(a: Column, b: Column) -> Column:

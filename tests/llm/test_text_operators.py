@@ -121,6 +121,24 @@ def test_fingerprints_are_sums_over_paragraphs(spark):
     assert all(checks.first())
 
 
+def test_a_word_put_first_leaves_texts_alike(spark):
+    text = " ".join(random.Random(4).choices([f"w{i}" for i in range(500)], k=150))
+    row = spark.createDataFrame([(text, f"so {text}")], "a string, b string")
+    marks = [fingerprints.fingerprint(F.col(c)) for c in ("a", "b")]
+    assert row.select(fingerprints.likeness(*marks)).first()[0] > 0.95
+
+
+def test_fingerprints_count_the_run_at_every_word(spark):
+    lines = [_text(3, 700).replace("\n", " ").split(), ["two", "words"], []]
+    runs = [(" ".join(line[i : i + 4]),) for line in lines for i in range(len(line))]
+    hashes = [r[0] for r in spark.createDataFrame(runs, "run string").select(F.xxhash64("run")).collect()]
+    row = spark.createDataFrame([("\n".join(map(" ".join, lines)),)], "text string")
+    *counts, total = row.select(fingerprints.fingerprint(F.col("text"))).first()[0][4:]
+    assert total == len(runs)
+    found = [c >> shift & (1 << 30) - 1 for c in counts for shift in (0, 30)]
+    assert sorted(found) == sorted(sum(h >> bit & 1 for h in hashes) for bit in range(60))
+
+
 def test_edits_take_the_next_document(docs, nothing):
     found = fingerprints.edited_pairs(docs).withColumn("near", fingerprints.likeness(F.col("mark"), F.col("edited_mark"))).collect()
     texts = sorted([(r[0], r[1] or "") for r in ROWS], key=lambda r: (r[0] is None, -(r[0] or 0)))
