@@ -1,10 +1,12 @@
 """Judges URLs by rules for hosts and paths, and by a tree of path templates for the rest.
 
 Numbers in a path vary from page to page, so they become a sign. Then each host's paths form a
-tree, one segment to a level. From the root down, segments that are rare or whose pages are as
-often blocked as their siblings' merge into one wildcard branch. The URLs that rules judge are
-the labelled examples; a template is rejected if most of its labelled pages are blocked, after
-smoothing by the overall rate, so few examples can't condemn a branch.
+tree, one segment to a level. The URLs that rules judge are the labelled examples. From the root
+down, segments that are rare or whose pages are as often blocked as their siblings' merge into
+wildcard branches: one for segments whose labelled pages are mostly blocked, one for those whose
+aren't, and one for segments without labels, so no page is condemned by its siblings alone. A
+template is rejected if most of its labelled pages are blocked, also after smoothing by the
+overall rate, so few examples can't condemn a branch.
 """
 
 from __future__ import annotations
@@ -47,7 +49,9 @@ def blocked_templates(
 ) -> DataFrame:
     """Hosts and shapes whose template is rejected.
 
-    ``labelled`` has host, shape, and how many pages have a label and are blocked."""
+    ``labelled`` has host, shape, and how many pages have a label and are blocked. In a template,
+    ``*`` stands for mostly blocked segments, ``?clean`` for other labelled ones and ``?unknown``
+    for those without labels; no segment has a question mark."""
     segment = lambda level: F.coalesce(F.get(F.split("shape", "/"), F.lit(level)), F.lit(""))
     tree = labelled.withColumn("template", F.lit(""))
     rate = lambda blocked, known: (blocked + 0.5) / (known + 1)
@@ -57,19 +61,26 @@ def blocked_templates(
         parents = branches.groupBy("host", "template").agg(F.sum("known").alias("all_known"), F.sum("blocked").alias("all_blocked"))
         mean = rate(F.col("all_blocked"), F.col("all_known"))
         differs = F.abs(rate(F.col("blocked"), F.col("known")) - mean) > alike * F.sqrt(mean * (1 - mean) / F.col("known"))
-        own = (
-            branches.join(parents, ["host", "template"])
-            .where((F.col("pages") >= rare) & (F.col("known") > 0) & differs)
-            .select("host", "template", "segment", F.lit(True).alias("own"))
+        name = (
+            F.when((F.col("pages") >= rare) & differs, F.col("segment"))
+            .when(F.col("blocked") > most_blocked * F.col("known"), "*")
+            .otherwise("?clean")
         )
-        name = F.when(F.col("own"), F.col("segment")).otherwise("*")
-        grown = at.join(own, ["host", "template", "segment"], "left").select(
-            "host", "shape", "pages", "known", "blocked", F.concat_ws("/", "template", name).alias("template")
+        named = (
+            branches.where("known > 0")
+            .join(parents, ["host", "template"])
+            .select("host", "template", "segment", name.alias("name"))
+        )
+        branch = F.coalesce("name", F.lit("?unknown"))
+        grown = at.join(named, ["host", "template", "segment"], "left").select(
+            "host", "shape", "pages", "known", "blocked", F.concat_ws("/", "template", branch).alias("template")
         )
         tree = stage(grown, "url-tree")  # each level reads the one above several times
     overall = labelled.agg(F.sum("blocked") / F.greatest(F.sum("known"), F.lit(1))).first()[0] or 0.0
     purity = (F.sum("blocked") + strength * overall) / (F.sum("known") + strength)
-    rejected = tree.groupBy("host", "template").agg(purity.alias("purity")).where(F.col("purity") > most_blocked)
+    own = F.sum("blocked") > most_blocked * F.sum("known")
+    judged = tree.groupBy("host", "template").agg(purity.alias("purity"), own.alias("own"))
+    rejected = judged.where(F.col("own") & (F.col("purity") > most_blocked)).drop("own")
     return tree.join(rejected, ["host", "template"]).select("host", "shape", "template", "purity")
 
 
@@ -91,7 +102,7 @@ def judge_urls(
     decides. Other URLs are blocked if their template is rejected: a segment keeps a branch of
     its own from ``rare`` pages on, if its share of blocked pages is more than ``alike``
     standard errors from its siblings'; a template is rejected if more than ``most_blocked`` of
-    its labelled pages are blocked, with ``strength`` more pages at the overall rate.
+    its labelled pages are blocked, without and with ``strength`` more pages at the overall rate.
 
     Returns page_id, host, path, rule, verdict, and the template and purity that blocked a URL
     without a rule. A null URL, or one without ``://``, has an empty host and path and is

@@ -253,6 +253,16 @@ def test_url_rules_and_templates(spark):
     assert (rows[602].host, rows[602].path, rows[602].rule) == ("bad.net", "", None)
 
 
+def test_blocked_siblings_condemn_no_clean_urls(spark):
+    # /de/ is blocked and /fr/ allowed by rules; /en/ and the other hosts' pages have no rule, and
+    # /it/ is a rare section with one allowed page.
+    urls = [f"http://a.com/{part}/x{i}/" for part, n in (("de", 300), ("fr", 3), ("en", 200), ("it", 5)) for i in range(n)]
+    urls += [f"http://b.net/en/{i}" for i in range(50)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = urltree.judge_urls(pages, allow=["com/fr/", "com/it/x1"], block=["com/de/"])
+    assert {r.page_id for r in found.where("verdict = 'block'").collect()} == set(range(300))
+
+
 def test_toxicity_on_held_out_documents(spark, nothing):
     rng = random.Random(8)  # made-up words stand for insults
     text = lambda toxic: " ".join([rng.choice(WORDS) for _ in range(60)] + [f"grub{rng.choice('abcdef')}"] * toxic)
