@@ -20,8 +20,11 @@ from lotsight.llm.toxicity import fit_toxicity, toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the nearest labelled examples don't call toxic."""
+    """Documents that the nearest labelled examples don't call toxic; all of them if the examples
+    teach no terms, since every text would get the same score."""
     model = fit_toxicity(docs, read(spark, root, "labels").where(~held_out(F.col("doc_id"))))
+    if not model.terms:
+        return docs
     return docs.where(toxicity(spark, model, F.col("text"))["score"] < TOXIC_FROM)
 
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+import corpus_pipeline
 from lotsight.llm import fingerprints, html, idfiles, packing, simhash, tokencounts, topk, toxicity, urltree
 from lotsight.llm.mixing import mix_sources, mixed_documents
 from lotsight.llm.tokens import default_vocabulary, encoder
@@ -275,6 +276,11 @@ def test_toxicity_on_held_out_documents(spark, nothing):
     assert docs.select(toxicity.toxicity(spark, empty, F.col("text"))["score"].alias("s")).where("s = 0.5").count() == len(rows)
 
 
+def test_all_documents_stay_without_labels(spark, docs, tmp_path):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == len(ROWS)
+
+
 def test_index_equals_all_cosines():
     rng = np.random.default_rng(9)
     examples = []
