@@ -1,7 +1,8 @@
 """Extracts the main text of web pages with the help of their neighbours on the site.
 
 Pages of a host are sorted by URL path, and each is compared with the neighbour whose path is
-most like its own. What both show in the same order, by a longest common subsequence of their
+most like its own; copies of a page are passed over, since they tell nothing about the template.
+What both show in the same order, by a longest common subsequence of their
 lines, belongs to the site's template and is deleted. Lines inside an article are the page's own
 and can't be template, even if another page has the same text; the lines of menus, adverts and
 the like are compared by their place, since their wording changes from page to page, and are
@@ -149,37 +150,58 @@ def main_text(lines: list[Line], neighbour: list[Line]) -> str:
     return "\n\n".join(line.text for line in lines if id(line) not in deleted and (line.main or not articles))
 
 
+class _Page(NamedTuple):
+    page_id: int | None
+    url: str | None
+    host: str
+    path: str
+    lines: list[Line]
+
+
+def _same_text(a: _Page, b: _Page) -> bool:
+    """Whether two pages of a host show the same lines, apart from menus and the like."""
+    shown = lambda page: [line for line in page.lines if not line.aside]
+    return a.host == b.host and shown(a) == shown(b)
+
+
 def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """The main text of every page: page_id, url and text, blocks joined by an empty line.
 
     Pages are range-sorted by host and path, so a large site spreads over many tasks; each page
-    is compared with the nearer of the two beside it in its range. A page alone there keeps all
-    but what its markup tells apart. A null or empty page has an empty text; null URLs count as
-    one host; repeated pages are each other's neighbours and keep their articles. An empty table
-    gives no rows; other columns are ignored."""
+    is compared with the nearer of the two beside it in its range, of the same host and with other
+    lines than its own. A page without such a neighbour keeps all but what its markup tells apart.
+    A null or empty page has an empty text; null URLs count as one host; repeated pages have the
+    same text. An empty table gives no rows; other columns are ignored."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> Iterator[tuple]:
+        def rows() -> Iterator[_Page]:
             for batch in batches:
                 for k in range(batch.num_rows):
-                    i, address, place, page = (column[k].as_py() for column in batch.columns)
-                    yield i, address, place, page_lines(page or "")
-
-        def near(a: tuple | None, b: tuple) -> int:
-            return len(os.path.commonprefix((a[2], b[2]))) if a else -1
-
-        def texts() -> Iterator[tuple]:
-            before, page = None, None
-            for after in rows():
-                if page:
-                    yield page, after if near(after, page) > near(before, page) else before
-                before, page = page, after
-            if page:
-                yield page, before
+                    *address, page = (column[k].as_py() for column in batch.columns)
+                    # The wording of menus and the like plays no part.
+                    yield _Page(*address, [line._replace(text="") if line.aside else line for line in page_lines(page or "")])
+
+        def near(a: _Page | None, b: _Page) -> int:
+            return len(os.path.commonprefix((a.path, b.path))) if a and a.host == b.host else -1
+
+        def nearer(page: _Page, before: _Page | None, after: _Page | None) -> _Page | None:
+            best = after if near(after, page) > near(before, page) else before
+            return best if near(best, page) >= 0 else None
+
+        def texts() -> Iterator[tuple[_Page, _Page | None]]:
+            before, copies = None, []
+            for page in rows():
+                if copies and not _same_text(page, copies[-1]):
+                    yield from ((copy, nearer(copy, before, page)) for copy in copies)
+                    before, copies = copies[-1], []
+                if copies and page.lines == copies[-1].lines:
+                    page = page._replace(lines=copies[-1].lines)  # kept in memory once
+                copies.append(page)
+            yield from ((copy, nearer(copy, before, None)) for copy in copies)
 
         out = []
         for page, neighbour in texts():
-            out.append((page[0], page[1], main_text(page[3], neighbour[3] if neighbour else [])))
+            out.append((page.page_id, page.url, main_text(page.lines, neighbour.lines if neighbour else [])))
             if len(out) == 1000:
                 yield _batch(out)
                 out = []
@@ -191,7 +213,7 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
         url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"),
     )
     near = rows.repartitionByRange(shuffle_tasks(pages.sparkSession), *order).sortWithinPartitions(*order)
-    return near.select("page_id", "url", F.concat_ws("/", "host", "path"), "html").mapInArrow(extract, "page_id long, url string, text string")
+    return near.select("page_id", "url", "host", "path", "html").mapInArrow(extract, "page_id long, url string, text string")
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:

@@ -240,6 +240,28 @@ def test_page_text_without_the_site_around_it(spark):
     assert found == {1: "T & U\n\nOne two three\n\nFour", 2: "Four", 3: "First story", 4: "Second story", 5: "", 6: "Cut of<"}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    # Made-up pages without an article: copies on one host and on two, and a page beside copies.
+    story = "<div>Welcome</div><div>{} story</div><div>All rights</div>"
+    pages = [
+        (1, "http://a.b/1", story.format("First")),
+        (2, "http://a.b/2", "<div class='ad'>Buy</div>" + story.format("First")),
+        (3, "http://a.c/1", story.format("First")),
+        (4, "http://c.d/1", story.format("Second")),
+        (5, "http://c.d/2", story.format("Second")),
+        (6, "http://c.d/3", story.format("Third")),
+    ]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        found = {r.page_id: r.text for r in html.extract_text(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    whole = "Welcome\n\nFirst story\n\nAll rights"
+    assert found == {1: whole, 2: whole, 3: whole, 4: "Second story", 5: "Second story", 6: "Third story"}
+
+
 def test_url_rules_and_templates(spark):
     urls = [f"http://s{i % 3}.Bad.net/ads/{i}" for i in range(300)] + [f"http://s{i % 3}.bad.net/news/{i}.html?x" for i in range(300)]
     urls += [None, "nothing", "http://bad.net", "HTTP://x.bad.net/ads/1x#y"]
