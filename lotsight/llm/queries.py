@@ -1,8 +1,8 @@
 """Each text operator applied to the tables of a folder, with the parameters used in production.
 
-Every function takes (spark, root), where root holds ``documents``, ``labels``, ``pages`` and
-``embeddings`` as Parquet, and returns one row per document, page, piece or match with digests of
-what the operator produced.
+Most functions take (spark, root), where root holds ``documents``, ``labels``, ``pages`` and
+``embeddings`` as Parquet; ``run_digests`` and ``training_triplets`` take such a table itself. They
+return one row per document, page, piece or match with digests of what the operator produced.
 """
 
 from __future__ import annotations
@@ -15,7 +15,10 @@ from lotsight.llm.frames import read
 from lotsight.llm.html import extract_text
 from lotsight.llm.idfiles import read_id_files, write_id_files
 from lotsight.llm.mixing import mix_sources
+from lotsight.llm.negatives import hard_negatives
 from lotsight.llm.packing import pack_on_curve
+from lotsight.llm.personal import KINDS, personal_data
+from lotsight.llm.runs import periodic_runs
 from lotsight.llm.simhash import near_duplicates
 from lotsight.llm.tokencounts import count_tokens
 from lotsight.llm.tokens import default_vocabulary
@@ -114,3 +117,47 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Words and tokens of every document."""
     return count_tokens(read(spark, root, "documents"), default_vocabulary("piece_bpe_32k.model"))
+
+
+def _span_list(spans: Column) -> Column:
+    """``kind:start:end`` of each span, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: how much of each kind it shows as written, a digest of
+    where, and all spans, disguised ones included."""
+    found = personal_data(read(spark, root, "documents"))
+    written = F.filter("found", lambda s: ~s["disguised"])
+    count = lambda spans, kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(written, kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(_span_list(written), 256).alias("base_sha256"),
+        _span_list(F.col("found")).alias("spans"),
+        F.size(F.filter("found", lambda s: s["disguised"])).cast("long").alias("n_disguised"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The repetitive runs of every document: their number, the run with the most periods, and
+    digests of all runs and of the text without repetitions."""
+    more = lambda best, run: run["length"] * best["period"] > best["length"] * run["period"]
+    strongest = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(more(best, run), run).otherwise(best))
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    found = periodic_runs(docs).withColumn("best", strongest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def training_triplets(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector and its five nearest of the same label."""
+    return hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
