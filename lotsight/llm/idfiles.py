@@ -66,9 +66,16 @@ def decode_block(ranking: bytes, control: bytes, data: bytes, count: int) -> np.
 
 
 def write_id_files(
-    docs: DataFrame, path: str, vocabulary: str, end_id: int = 2, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    path: str,
+    vocabulary: str,
+    end_id: int = 2,
+    markers_as_text: bool = False,
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> None:
-    """Encode every whole text with a tokenizers file and write the ids to ``path``.
+    """Encode every whole text with a tokenizers file and write the ids to ``path``;
+    ``markers_as_text`` is that of ``TokenEncoder``.
 
     Documents are in ascending order of their id, null ids last, equal ids by text; each is
     followed by ``end_id``. A null or empty text is its end id alone."""
@@ -77,7 +84,7 @@ def write_id_files(
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(words)
+        encode = encoder(words, markers_as_text)
         end = np.array([end_id], encode.dtype).tobytes()
         width = encode.dtype.itemsize
         before, held, names, texts = 0, 0, [], []

@@ -23,6 +23,8 @@ HASHED_WIDTH = 256
 DIMENSIONS = 3
 BITS = 16
 """Bits of the curve's key per dimension."""
+SLICE = 500
+"""Documents whose ids a worker holds before it passes them on."""
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
@@ -62,16 +64,17 @@ class CurvePlacer:
         self._sign = random.choice([-1.0, 1.0], vocabulary_size)
         self._projection = random.standard_normal((HASHED_WIDTH, DIMENSIONS))
 
-    def vector(self, ids: np.ndarray) -> np.ndarray:
-        """Hashed counts of one document, damped by the square root and scaled to length 1."""
+    def point(self, ids: np.ndarray) -> np.ndarray:
+        """Hashed counts of one document, damped by the square root, scaled to length 1 and
+        projected."""
         hashed = np.bincount(self._bucket[ids], self._sign[ids], HASHED_WIDTH)
         damped = np.sign(hashed) * np.sqrt(np.abs(hashed))
-        return damped / (np.linalg.norm(damped) or 1)
+        return damped / (np.linalg.norm(damped) or 1) @ self._projection
 
-    def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """Coordinates of unit vectors are close to normal; the logistic curve spreads them
-        over the cells of each dimension."""
-        spread = 1 / (1 + np.exp(-1.7 * (vectors @ self._projection)))
+    def keys(self, points: np.ndarray) -> np.ndarray:
+        """Coordinates of projected unit vectors are close to normal; the logistic curve spreads
+        them over the cells of each dimension."""
+        spread = 1 / (1 + np.exp(-1.7 * points))
         return hilbert_key(np.minimum(spread * (1 << BITS), (1 << BITS) - 1), BITS)
 
 
@@ -113,12 +116,13 @@ def pack_on_curve(
     vocabulary: str,
     length: int = 1024,
     end_id: int = 0,
+    markers_as_text: bool = False,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """Pack every document into sequences of ``length`` token ids.
 
-    ``vocabulary`` is the path of a tokenizers file. Each document's ids are followed by
+    ``vocabulary`` is the path of a tokenizers file; ``markers_as_text`` is that of ``TokenEncoder``. Each document's ids are followed by
     ``end_id``. Returns one row per piece: doc_id, start (the document's ids before it), length,
     ids (little-endian unsigned 32-bit, as binary), doc_tokens, sequence_id (unique, not dense)
     and offset (place in the sequence, gapless from 0). Every id is in exactly one piece.
@@ -132,19 +136,20 @@ def pack_on_curve(
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(words)
+        encode = encoder(words, markers_as_text)
         placer = CurvePlacer(max(encode.size, end_id + 1))
         end = np.array([end_id], encode.dtype).tobytes()
-        for batch in batches:
-            ids = [encode.encode(t) + end for t in batch.column(1).to_pylist()]
-            vectors = [placer.vector(np.frombuffer(i, encode.dtype)) for i in ids]
-            keys = placer.keys(np.array(vectors).reshape(-1, HASHED_WIDTH))
+        slices = (batch.slice(first, SLICE) for batch in batches for first in range(0, batch.num_rows, SLICE))
+        for some in slices:
+            ids = [encode.encode(t.as_py()) + end for t in some.column(1)]
+            points = [placer.point(np.frombuffer(i, encode.dtype)) for i in ids]
+            keys = placer.keys(np.array(points))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.binary()), pa.array(keys, pa.int64())], ["doc_id", "ids", "place"]
+                [some.column(0), pa.array(ids, pa.binary()), pa.array(keys, pa.int64())], ["doc_id", "ids", "place"]
             )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dtype = encoder(words).dtype
+        dtype = encoder(words, markers_as_text).dtype
         first = TaskContext.get().partitionId() << 33
         documents = (
             (i, np.frombuffer(ids.as_py(), dtype))

@@ -3,8 +3,8 @@
 A byte-level BPE vocabulary splits a text into pre-tokens before it merges bytes, and a split
 always falls between a visible character and the white space after it. So a text's ids are its
 words' ids, one after the other, and a word needs encoding only once per task. ``TokenEncoder``
-keeps the words it has seen in a table of bounded size; a vocabulary that splits differently is
-applied to whole texts instead. Both ways give the ids of ``Tokenizer.encode``.
+keeps the words it has seen in a table of bounded size; texts that hold a marker of the vocabulary,
+and vocabularies that split differently, are encoded whole instead. Both ways give the ids of ``Tokenizer.encode``.
 """
 
 from __future__ import annotations
@@ -21,17 +21,12 @@ MAX_WORDS = 300_000
 
 _SPACES = "\t-\r \x85\xa0  -     　"
 _RUN = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
-_SPACE_BEFORE_SPACE = re.compile(f"[{_SPACES}] |^ ")
-_WORD = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
-"""Letters, then ASCII punctuation but no apostrophe: two pre-tokens at most."""
-
-
-def _byte_letters() -> dict[int, str]:
-    """The visible character that stands for each byte in byte-level vocabularies: printable
-    Latin-1 characters stand for themselves, the others follow from code point 256 on."""
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+_OPEN_END = re.compile(f"[{_SPACES.replace(' ', '', 1)}] ")
+_APART = "\x02"
+"""Stands before punctuation that was parted from the word before it."""
+_MARK = re.compile(r"[!-&(-/:-@\[-`{-~](?<=[^\W_].)(?= |\Z)")
+"""ASCII punctuation between a letter or digit and a space, but no apostrophe: always a pre-token of
+its own, so ``word`` and ``word,`` need only one place in a table."""
 
 
 def default_vocabulary(name: str = "byte_bpe_50k.json") -> str:
@@ -40,15 +35,20 @@ def default_vocabulary(name: str = "byte_bpe_50k.json") -> str:
 
 
 class TokenEncoder:
-    """Encodes texts with one vocabulary file; ``dtype`` is the width of an id in the bytes."""
+    """Encodes texts with one vocabulary file; ``dtype`` is the width of an id in the bytes.
+
+    A marker of the vocabulary that stands in a text, such as ``<|endoftext|>``, gets the marker's
+    id, as the tokenizers library does it, or with ``markers_as_text`` the ids of its characters, so
+    that no text can forge the end of a document."""
 
-    def __init__(self, vocabulary: bytes, max_words: int = MAX_WORDS):
+    def __init__(self, vocabulary: bytes, max_words: int = MAX_WORDS, markers_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary.decode())
-        self._tokenizer.encode_special_tokens = True  # a marker written in a text is ordinary text
+        self._tokenizer.encode_special_tokens = markers_as_text
         settings = json.loads(vocabulary)
+        self._apart = [_APART, *(token["content"] for token in settings.get("added_tokens") or [])]
         splitter = settings.get("pre_tokenizer") or {}
         self._by_word = (
             settings["model"]["type"] == "BPE"
@@ -59,11 +59,14 @@ class TokenEncoder:
         )
         self.size = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
-        self._merge = self._tokenizer.model.tokenize
-        self._letters = _byte_letters()
         self._max_words = max_words
         self._after_space: dict[str, bytes] = {}
         self._as_is: dict[str, bytes] = {}
+        self._after_gap = np.zeros(self.size, bool)
+        """Ids whose text starts with a space."""
+        if self._by_word:
+            vocabulary = self._tokenizer.get_vocab()
+            self._after_gap[[i for token, i in vocabulary.items() if token[0] == "Ġ"]] = True
 
     def _pack(self, ids) -> bytes:
         return np.array(ids, self.dtype).tobytes()
@@ -71,19 +74,18 @@ class TokenEncoder:
     def _whole(self, text: str) -> bytes:
         return self._pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _spaced(self, word: str) -> bytes:
-        """Ids of a space and the word after it."""
-        found = _WORD.fullmatch(word)
-        if not found:
-            return self._whole(" " + word)
-        letters, marks = found.groups()
-        if marks:
-            core = self._after_space.get(letters)
-            if core is None:
-                core = self._after_space[letters] = self._spaced(letters)
-            return core + self._plain(marks)
-        shown = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self._letters)
-        return self._pack([token.id for token in self._merge("Ġ" + shown)])
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of a space and each word after it.
+
+        They are encoded as one text, in which each starts with the only id that starts with a
+        space."""
+        known = self._after_space
+        (found,) = self._tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, self.dtype)
+        width, packed = self.dtype.itemsize, ids.tobytes()
+        ends = (np.flatnonzero(self._after_gap[ids]) * width).tolist()
+        ends.append(len(packed))
+        known.update(zip(words, map(packed.__getitem__, map(slice, ends, ends[1:]))))
 
     def _plain(self, run: str) -> bytes:
         ids = self._as_is.get(run)
@@ -100,19 +102,29 @@ class TokenEncoder:
             for table in (self._after_space, self._as_is):
                 for word in list(table)[len(table) // 2 :]:
                     del table[word]
-        if _SPACE_BEFORE_SPACE.search(text):
-            return b"".join([self._plain(run) for run in _RUN.findall(text)])
-        first, *words = text.split(" ")
+        if any(sign in text for sign in self._apart):
+            return self._whole(text)
+        first, *words = _MARK.sub(f" {_APART}\\g<0>", text).split(" ")
         known = self._after_space
         ids = list(map(known.get, words))
-        if None in ids:
-            for i, word in enumerate(words):
-                if ids[i] is None:
-                    ids[i] = known[word] = known.get(word) or self._spaced(word)
-        return self._whole(first) + b"".join(ids)
+        last = b""
+        if None in ids or first != first.rstrip() or not first:
+            if words and words[-1] != words[-1].rstrip():
+                last = self._whole(" " + words.pop())
+                ids.pop()
+            new = {word for word, found in zip(words, ids) if found is None}
+            if not first or "" in new or _OPEN_END.search(" ".join([first, *new, ""])):
+                # White space before a space may belong to one pre-token with it.
+                return b"".join([self._plain(run) for run in _RUN.findall(text)])
+            if new:
+                marks = [word for word in new if word[0] == _APART]
+                known.update({mark: self._whole(mark[1:]) for mark in marks})
+                self._learn(list(new.difference(marks)))
+                ids = [known[word] if found is None else found for word, found in zip(words, ids)]
+        return self._whole(first) + b"".join(ids) + last
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(vocabulary: bytes) -> TokenEncoder:
+def encoder(vocabulary: bytes, markers_as_text: bool = False) -> TokenEncoder:
     """The encoder of a vocabulary, kept by the Python worker from task to task."""
-    return TokenEncoder(vocabulary)
+    return TokenEncoder(vocabulary, markers_as_text=markers_as_text)

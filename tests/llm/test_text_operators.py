@@ -60,8 +60,17 @@ def test_encoder_equals_the_tokenizer(token_ids):
     with open(default_vocabulary(), "rb") as file:
         encode = encoder(file.read())
     odd = [" ", "  a", "a \n", "it's  x", "a b  c", "x\x1c \x1cy", "'tis a'll  b", "ª º² ", "ét́ x_y"]
-    for text in [*odd, *[_text(i, 200) for i in range(20)]]:
-        assert np.frombuffer(encode.encode(text), encode.dtype).tolist() == token_ids(text)
+    odd += ["", " a", "a ", "end\n", "one\n two", "a, b. c), d;\n", "x\x02, y", "don't, 'no'. a1, ²,", "a<|endoftext|> b", "a,\x85 b, "]
+    for _ in range(2):  # the second time, all words are known
+        for text in [*odd, *[_text(i, 200) for i in range(20)]]:
+            assert np.frombuffer(encode.encode(text), encode.dtype).tolist() == token_ids(text), text
+
+
+def test_markers_can_be_ordinary_text(token_ids):
+    with open(default_vocabulary(), "rb") as file:
+        vocabulary = file.read()
+    ids = lambda **options: np.frombuffer(encoder(vocabulary, **options).encode("a <|endoftext|> b"), "<u2").tolist()
+    assert 50256 in ids() and 50256 not in ids(markers_as_text=True)
 
 
 def test_hilbert_curve_visits_neighbours():
