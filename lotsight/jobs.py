@@ -12,12 +12,16 @@ with the same folder, they take up only what landed since. Without it each call
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotsight.operators import dedup, star
 from lotsight.operators.dedup import fact_lots
-from lotsight.plans import aging, analytics, cleaning, dashboard, gold, gold_changes, quality, refresh, stock
+from lotsight.plans import (
+    aging, analytics, cleaning, dashboard, gold, gold_changes, history, lasting_star, quality, refresh, spans, stock, transfers,
+)
 from lotsight.policy import DEFAULT_POLICY
 from lotsight.schemas import NAME_COLUMNS
 from lotsight.session import new_work_dir
@@ -456,3 +460,73 @@ def ward_type_risk(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per hospital and failed rule, quarantined lines and their share of the hospital's lines."""
     return quality.quarantine_summary(read_lots(spark, root))
+
+
+# Transfers between wards ------------------------------------------------------------------
+
+
+def _own_namespace(name: str, state: str) -> str:
+    """A namespace for the tables of one state folder, so that two folders never share tables."""
+    return f"{name}_{zlib.crc32(state.encode()):08x}"
+
+
+def ward_transfer_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Units of each lot with 0 to 10 days left that should move to another ward of its hospital."""
+    return transfers.ward_transfer_plan(_fact(spark, root))
+
+
+def transfer_booking(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The stock table after the planned transfers are booked."""
+    work = state or new_work_dir(spark, "transfer-booking")
+    return transfers.transfer_booking(read_lots(spark, root), f"{_own_namespace('stock', work)}.booked_lots", work)
+
+
+# History ----------------------------------------------------------------------------------
+
+
+def supplier_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """The receipt month in which each supplier's monthly waste changed level."""
+    return history.supplier_change_points(_fact(spark, root))
+
+
+def item_use_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Per category and age, the share of lots still in stock."""
+    return history.item_use_survival(read_lots(spark, root), read_batches(spark, root))
+
+
+def receipt_cohort_waste(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each receipt month's value that had expired unused 30, 60, 90 ... days on."""
+    return history.receipt_cohort_waste(_fact(spark, root))
+
+
+def weekly_waste_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """How known waste moved from one weekly refresh to the next."""
+    return history.weekly_waste_bridge(read_lots(spark, root))
+
+
+def order_quantity_review(spark: SparkSession, root: str) -> DataFrame:
+    """Order sizes that would have been enough per hospital and item, and what they would save."""
+    return history.order_quantity_review(_fact(spark, root))
+
+
+def items_stocked_between(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Different items that each hospital took in, for every span of months."""
+    work = state or new_work_dir(spark, "item-months")
+    return spans.items_stocked_between(spans.store_item_months(_fact(spark, root), f"{_own_namespace('gold', work)}.item_months", work))
+
+
+def period_waste_quantiles(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Typical and extreme lot waste of each hospital, for every span of months."""
+    work = state or new_work_dir(spark, "waste-months")
+    return spans.period_waste_quantiles(spans.store_waste_months(_fact(spark, root), f"{_own_namespace('gold', work)}.waste_months", work))
+
+
+def lasting_star_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Waste per name after two refreshes of one star, the first from the lines landed before July
+    2024; names keep the ids that the first one gave them."""
+    lines, work = read_lots(spark, root), new_work_dir(spark, "lasting-star")
+    namespace = _own_namespace("star", work)
+    early = lines.where(F.col("loaded_at") < F.lit("2024-07-01T00:00:00Z").cast("timestamp"))
+    for run, landed in enumerate((early, lines), start=1):
+        lasting_star.refresh_star(landed, namespace, work, str(run))
+    return lasting_star.waste_per_name(spark, namespace)

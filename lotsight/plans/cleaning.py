@@ -20,18 +20,12 @@ from lotsight.functions.money import whole_cents
 from lotsight.operators.dedup import current_lots
 from lotsight.operators.star import sized_broadcast
 from lotsight.plans.aging import rounded_mean_cents
-from lotsight.plans.quality import stripped
+from lotsight.plans.quality import lower_letters, stripped
 from lotsight.policy import DEFAULT_POLICY
 from lotsight.schemas import LOT_SCHEMA, NAME_COLUMNS
 from lotsight.session import stage
 
 
-def _lower_letters(name: Column) -> Column:
-    """``name`` in lower case, letter by letter. Two capitals are replaced first, because
-    ``lower`` looks at their neighbours or makes two letters of them."""
-    return F.lower(F.translate(name, "Σİ", "σi"))
-
-
 def replaced_spellings(current: DataFrame) -> DataFrame:
     """Every written name that cleaning changes: column_name, spelling, cleaned_name.
 
@@ -45,7 +39,7 @@ def replaced_spellings(current: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_lots"))
         .withColumn("_bare", F.nullif(stripped(F.col("spelling")), F.lit("")))
     )
-    alike = Window.partitionBy("column_name", _lower_letters(F.col("_bare"))).orderBy(F.col("_total").desc(), "_bare")
+    alike = Window.partitionBy("column_name", lower_letters(F.col("_bare"))).orderBy(F.col("_total").desc(), "_bare")
     return (
         spellings.withColumn("_total", F.sum("_lots").over(Window.partitionBy("column_name", "_bare")))
         .withColumn("cleaned_name", F.first("_bare").over(alike))

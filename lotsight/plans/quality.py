@@ -60,6 +60,12 @@ def stripped(name: Column) -> Column:
     return F.regexp_replace(name, r"(?U)^\s+|\s+$", "")
 
 
+def lower_letters(name: Column) -> Column:
+    """``name`` in lower case, letter by letter. Two capitals are replaced first, because
+    ``lower`` looks at their neighbours or makes two letters of them."""
+    return F.lower(F.translate(name, "Σİ", "σi"))
+
+
 def rule_failures(policy: ExpiryPolicy = DEFAULT_POLICY) -> list[tuple[str, Column]]:
     """(reason, failing test) for every validation rule, in order."""
     blank = F.lit(False)
@@ -193,7 +199,7 @@ def name_variant_groups(lines: DataFrame, columns: tuple[str, ...] = ("hospital_
     cheap), then spellings are grouped by their trimmed, lower-cased form."""
     long = lines.select(*columns).unpivot([], list(columns), "column_name", "raw").where(F.col("raw").isNotNull())
     per_spelling = long.groupBy("column_name", "raw").agg(F.count(F.lit(1)).alias("_lines"))
-    normalized = F.lower(stripped(F.col("raw")))
+    normalized = lower_letters(stripped(F.col("raw")))
     return (
         per_spelling.groupBy("column_name", normalized.alias("normalized_name"))
         .agg(F.count(F.lit(1)).alias("spellings"), F.sum("_lines").alias("lines"))

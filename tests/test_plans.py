@@ -4,8 +4,10 @@ map-side limit in the newest-version dedup, and distributed global numbering."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotsight import jobs
+from lotsight.operators.ranking import dense_index
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 READ_ONLY = [
@@ -51,11 +53,18 @@ def test_dedup_limits_map_side_and_prunes_columns(spark, small_root):
         assert unused not in scan
 
 
-def test_surrogate_ids_use_range_partitioned_sort(spark, small_root):
-    df = jobs.dimension_tables(spark, small_root)
-    df.collect()
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in text.lower()
+def test_surrogate_ids_are_dense_over_many_partitions(spark):
+    names = spark.range(0, 20_000, 1, 50).select(F.format_string("name %05d", F.col("id") * 7919 % 20_000).alias("name"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        numbered = dense_index(names, [F.col("name").asc()], out="id")
+        assert numbered.select(F.spark_partition_id()).distinct().count() > 1
+        assert numbered.where("name != format_string('name %05d', id - 1)").count() == 0
+        assert numbered.agg(F.min("id"), F.max("id"), F.count_distinct("id")).first()[:] == (1, 20_000, 20_000)
+    finally:
+        spark.conf.set(merging, before)
 
 
 def test_catalog_join_is_broadcast_when_small(spark, small_root):
