@@ -10,20 +10,16 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotsight.llm.negatives import whole_numbers
+
 BLOCK_ROWS = 4096
 """Vectors, and queries, that a task searches at once."""
-_EXACT = 2.0**53
-
-
-def scaled(vector: str, scale: int) -> Column:
-    """Components as ``floor(scale * x)``, or null if one is null, not finite or beyond the
-    integers that doubles hold exactly."""
-    whole = F.transform(F.col(vector), lambda x: F.floor(x.cast("double") * scale))
-    fits = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double") * scale) < _EXACT, F.lit(False)))
-    return F.when(fits & (F.size(vector) > 0), whole)
+_EXACT = 2**53
+"""Whole numbers that doubles hold exactly."""
+_LONG = np.iinfo(np.int64)
 
 
 class SortedLists:
@@ -32,14 +28,18 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, rows: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.rows = ids[order], rows[order]
-        self._down = np.argsort(-self.rows, axis=0, kind="stable")
-        self._largest = np.abs(self.rows).max(initial=0)
+        self._down = np.argsort(~self.rows, axis=0, kind="stable")
+        self._largest = max(int(self.rows.max(initial=0)), -int(self.rows.min(initial=0)))
         self._doubles = self.rows.astype(float)
 
     def _scores(self, query: np.ndarray, which: np.ndarray) -> np.ndarray:
-        if float(np.abs(query).sum()) * float(self._largest) < _EXACT:
+        most = sum(abs(q) for q in query.tolist()) * self._largest
+        if most < _EXACT:
             return (self._doubles[which] @ query.astype(float)).astype(np.int64)
-        return self.rows[which] @ query
+        if most <= _LONG.max:
+            return self.rows[which] @ query
+        exact = self.rows[which].astype(object) @ query.astype(object)
+        return np.clip(exact, _LONG.min, _LONG.max).astype(np.int64)
 
     def top(self, query: np.ndarray, k: int, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best rows but those with the id ``without``, best first,
@@ -57,11 +57,11 @@ class SortedLists:
             met[new] = True
             new = new[self.ids[new] != without] if without is not None else new
             best, scores = np.concatenate([best, new]), np.concatenate([scores, self._scores(query, new)])
-            first = np.lexsort((best, -scores))[:k]
+            first = np.lexsort((best, ~scores))[:k]
             best, scores = best[first], scores[first]
             bound = sum(int(w) * int(v) for w, v in zip(weights, self.rows[lists[-1], used])) if len(used) else 0
             # An unseen row may tie with the k-th and have a smaller id, so the bound must be below.
-            if len(best) == k and scores[-1] > bound:
+            if len(best) == k and scores[-1] > max(bound, _LONG.min):
                 break
             depth, step = end, step * 2
         return self.ids[best], scores
@@ -79,17 +79,18 @@ def top_matches(
     """The ``k`` vectors with the highest inner product for each query, but those with its own
     id: query_id, rank (from 1), vec_id and score, ties to the smaller vec_id.
 
-    Components become whole numbers, ``floor(scale * x)``, so scores are exact. Queries and
+    Components become whole numbers, ``floor(scale * x)``, so scores are exact; numbers and scores
+    beyond a long count as its end. Queries and
     vectors are dealt into blocks of about ``block_rows``, and each pair of blocks is one search.
     Vectors that are null or empty, or hold a null, infinite or undefined component, take no part,
-    nor do rows without an id; all others must have the same length. A repeated id is searched
+    nor do rows without an id; only vectors of the same length are compared. A repeated id is searched
     once for each of its rows as a candidate, and once in all as a query. Empty tables give no
     rows; other columns are ignored."""
 
     def blocks(df: DataFrame) -> tuple[DataFrame, int]:
-        rows = df.select(F.col(vec_id).cast("long").alias("id"), scaled(vector, scale).alias("row")).dropna()
+        rows = df.select(F.col(vec_id).cast("long").alias("id"), whole_numbers(F.col(vector), scale).alias("row")).dropna()
         count = max(1, -(-df.count() // block_rows))
-        return rows.withColumn("own", F.pmod(F.xxhash64("id"), F.lit(count))), count
+        return rows.withColumn("width", F.size("row")).withColumn("own", F.pmod(F.xxhash64("id"), F.lit(count))), count
 
     (candidates, parts), (asked, groups) = blocks(vectors), blocks(queries)
     asked = asked.dropDuplicates(["id"])
@@ -107,7 +108,7 @@ def top_matches(
         empty = pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
         return pd.concat(found or [empty])
 
-    keys = ["group", "part"]
+    keys = ["width", "group", "part"]
     near = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
