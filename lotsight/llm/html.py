@@ -59,7 +59,8 @@ def _aside(name: str, attributes: str, in_main: bool) -> str:
     if name in _MAIN or name in ("html", "body"):
         return ""
     for found in _ROLE.findall(attributes):
-        for word in re.split(r"[\s_-]+", "".join(found).lower()):
+        # Inside an article, only a whole name tells: "share-price" is no row of share buttons.
+        for word in re.split(r"\s+" if in_main else r"[\s_-]+", "".join(found).lower()):
             if word in _ASIDE_ROLES:
                 return word
     return ""
