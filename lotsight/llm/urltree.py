@@ -44,6 +44,14 @@ def match_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return F.coalesce(*[F.when(fits(rule), F.lit(rule)) for rule in longest], F.lit(None).cast("string"))
 
 
+def _undecided(tree: DataFrame, following: Column) -> bool:
+    """Whether a template still holds both blocked and allowed pages that a further segment could
+    part."""
+    deeper = F.sum(F.when(following != "", F.col("known")))
+    mixed = tree.groupBy("host", "template").agg(F.sum("known").alias("known"), F.sum("blocked").alias("blocked"), deeper.alias("deeper"))
+    return not mixed.where("0 < blocked and blocked < known and deeper > 0").isEmpty()
+
+
 def blocked_templates(
     labelled: DataFrame, depth: int, rare: int, alike: float, strength: float, most_blocked: float
 ) -> DataFrame:
@@ -55,7 +63,9 @@ def blocked_templates(
     segment = lambda level: F.coalesce(F.get(F.split("shape", "/"), F.lit(level)), F.lit(""))
     tree = labelled.withColumn("template", F.lit(""))
     rate = lambda blocked, known: (blocked + 0.5) / (known + 1)
-    for level in range(1, depth + 1):
+    level = 0
+    while level < depth or _undecided(tree, segment(level + 1)):
+        level += 1
         at = tree.withColumn("segment", segment(level))
         branches = at.groupBy("host", "template", "segment").agg(*[F.sum(c).alias(c) for c in ("pages", "known", "blocked")])
         parents = branches.groupBy("host", "template").agg(F.sum("known").alias("all_known"), F.sum("blocked").alias("all_blocked"))
@@ -103,6 +113,7 @@ def judge_urls(
     its own from ``rare`` pages on, if its share of blocked pages is more than ``alike``
     standard errors from its siblings'; a template is rejected if more than ``most_blocked`` of
     its labelled pages are blocked, without and with ``strength`` more pages at the overall rate.
+    The tree has ``depth`` levels, and more while templates hold both blocked and allowed pages.
 
     Returns page_id, host, path, rule, verdict, and the template and purity that blocked a URL
     without a rule. A null URL, or one without ``://``, has an empty host and path and is
