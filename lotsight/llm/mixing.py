@@ -164,9 +164,10 @@ def mix_sources(
 
 
 def mixed_documents(mix: Mix, text: str = "text", length: str = "n_chars") -> DataFrame:
-    """The mix as rows: a document that it takes twice stands there twice, and one that it
-    takes in part ends after the last word taken. Needs a mix with ``carry``."""
-    taken = mix.pieces.groupBy("row_id", "epoch").agg(F.sum("words").alias("words"))
+    """The mix as rows, in the order in which its schedule takes them: a document that it takes
+    twice stands there twice, and one that it takes in part ends after the last word taken. Needs a
+    mix with ``carry``."""
+    taken = mix.pieces.groupBy("row_id", "epoch").agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
     whole = mix.documents.select("row_id", "size", "row").join(taken, "row_id")
     columns = whole.schema["row"].dataType.names
     cut = F.col("words") < F.col("size")
@@ -175,4 +176,6 @@ def mixed_documents(mix: Mix, text: str = "text", length: str = "n_chars") -> Da
     if length in columns:
         kind = whole.schema["row"].dataType[length].dataType
         out[length] = F.when(cut, F.length(shorter)).otherwise(F.col(f"row.{length}")).cast(kind)
-    return whole.select(*[out[c].alias(c) for c in columns])
+    order = ["slot", "row_id", "epoch"]
+    in_order = whole.repartitionByRange(shuffle_tasks(whole.sparkSession), *order).sortWithinPartitions(*order)
+    return in_order.select(*[out[c].alias(c) for c in columns])

@@ -70,11 +70,11 @@ def token_id_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document a mix of all sources takes."""
+    """How many words of each document a mix of all sources takes, and from which slot on."""
     mix = mix_sources(read(spark, root, "documents"))
-    taken = mix.pieces.groupBy("row_id").agg(F.sum("words").alias("taken"))
+    taken = mix.pieces.groupBy("row_id").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     return mix.documents.join(taken, "row_id", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source", "first_slot"
     )
 
 
