@@ -182,7 +182,7 @@ def simhash_of(text: Column, shingle: int = 4) -> Column:
 
 
 def near_duplicates(
-    docs: DataFrame, distance: int = 4, shingle: int = 4, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, distance: int = 4, shingle: int = 4, carry: bool = False, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Group documents whose SimHashes differ in at most ``distance`` bits, directly or through
     others.
@@ -191,8 +191,10 @@ def near_duplicates(
     doc_id of the group) and kept (whether the row stands for its group: it has that id, and the
     smallest such fingerprint). A null or empty text has the fingerprint zero and is linked like
     any other. Repeated rows stay, and all may be kept; a null id names a group only if all its
-    ids are null. An empty table gives no rows; other columns are ignored."""
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), simhash_of(F.col(text), shingle).alias("mark"))
+    ids are null. An empty table gives no rows; other columns are ignored, or with ``carry`` the
+    documents keep all their columns in ``row``."""
+    columns = [F.struct(*docs.columns).alias("row")] if carry else []
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), simhash_of(F.col(text), shingle).alias("mark"), *columns)
     marked = stage(rows, "simhash")
     distinct = stage(marked.groupBy("mark").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     roots = connected(fingerprint_links(distinct.select("mark"), distance))
@@ -201,4 +203,4 @@ def near_duplicates(
     lowest = grouped.groupBy("root").agg(first.alias("first"))
     groups = grouped.join(lowest, "root").select("mark", F.col("first.first_id").alias("component_id"), F.col("first.mark").alias("kept_mark"))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("mark") == F.col("kept_mark"))
-    return marked.join(groups, "mark").select("doc_id", "mark", "component_id", kept.alias("kept"))
+    return marked.join(groups, "mark").select("doc_id", "mark", "component_id", kept.alias("kept"), *["row"] * carry)

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotsight.llm import negatives, personal, queries, runs
+import corpus_pipeline
+from lotsight.llm import html, mixing, negatives, personal, queries, runs, topk, urltree
 
 # Columns besides the first two clash with names that the operators use.
 SCHEMA = "doc_id long, text string, runs string, found string, row string"
@@ -172,3 +173,53 @@ def test_hard_negatives_equal_brute_force(spark):
         assert sorted(tuple(r)[:6] for r in found.collect()) == sorted(expected)
     assert len(expected) > 100
     assert negatives.hard_negatives(df.where("false"), df).count() == 0
+
+
+def test_search_takes_vectors_of_any_length_and_size(spark):
+    big = 2.0**60
+    rows = [(1, [1.0, 2.0]), (2, [3.0, 1.0]), (3, [big, 0.5]), (4, [-big, 0.25]), (5, [1.0, 1.0, 1.0]), (6, [0.0, 4.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {}
+    for r in topk.top_matches(df, df.where("vec_id in (1, 3, 5, 6)"), k=9, scale=1024).collect():
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    ends = 2**63 - 1, -(2**63)
+    whole = {i: [max(min(int(x * 1024), ends[0]), ends[1]) for x in v] for i, v in rows}
+    for query in (1, 3, 6):
+        scores = {i: sum(a * b for a, b in zip(whole[query], v)) for i, v in whole.items() if i not in (query, 5)}
+        clipped = {i: max(min(s, ends[0]), ends[1]) for i, s in scores.items()}
+        assert found[query] == sorted(clipped.items(), key=lambda x: (-x[1], x[0]))
+    assert 5 not in found
+
+
+def test_names_inside_an_article_count_as_a_whole():
+    # Made-up page: only the last two blocks of the article are named as something else.
+    blocks = '<p class="share-price">One</p><div id="related-work">Two</div><div class="search-results">Three</div>'
+    page = f"<article>{blocks}<div class='share'>Four</div><div class='big comments'>Five</div></article><div class='share-bar'>Six</div>"
+    lines = html.page_lines(page)
+    assert html.main_text(lines, []) == "One\n\nTwo\n\nThree"
+
+
+def test_deep_segments_are_told_apart(spark):
+    urls = [f"http://a.net/p/q/r/s/{kind}/x{i}" for kind in ("ads", "news") for i in range(200)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = [f"a.net/p/q/r/s/{kind}/x1" for kind in ("ads", "news")]
+    found = urltree.judge_urls(pages, allow=rules[1:], block=rules[:1]).where("verdict = 'block'").collect()
+    assert {r.page_id for r in found} == set(range(200))
+
+
+def test_the_mix_stands_in_the_order_of_its_schedule(spark):
+    rows = [(i, "w " * 50, "ab"[i % 2]) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mixed_documents(mixing.mix_sources(docs, weights=(3, 1), share=1.0, block_words=100, carry=True)).collect()
+    for first in range(0, 240, 40):  # three of four words come from the first source all along
+        assert 26 <= sum(r.source == "a" for r in mixed[first : first + 40]) <= 34
+
+
+def test_one_document_of_each_group_stays_with_all_its_columns(spark):
+    # Columns that clash with names of the operator.
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [(2, text, "m2", 5), (1, text, "m1", 6), (1, text, "m1", 6), (3, "something else altogether", "m3", 7), (None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, mark string, copy int")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[3], rows[4]], key=str)
