@@ -14,7 +14,7 @@ from lotsight.llm.frames import read, stage
 from lotsight.llm.mixing import mix_sources, mixed_documents
 from lotsight.llm.packing import pack_on_curve
 from lotsight.llm.queries import TOXIC_FROM, held_out
-from lotsight.llm.simhash import near_duplicates, simhash_of
+from lotsight.llm.simhash import near_duplicates
 from lotsight.llm.tokens import default_vocabulary
 from lotsight.llm.toxicity import fit_toxicity, toxicity
 
@@ -31,16 +31,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id, and one row
     of it if it is repeated."""
-    kept = near_duplicates(docs, distance=4, shingle=4).where("kept").select(F.col("doc_id").alias("_id"), F.col("mark").alias("_of"))
-    marked = docs.withColumn("_mark", simhash_of(F.col("text"), shingle=4))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_mark") == F.col("_of"))
-    copies = Window.partitionBy("doc_id", "_mark").orderBy(F.xxhash64("text"))
-    first = marked.join(kept.distinct(), same, "left_semi").withColumn("_copy", F.row_number().over(copies))
-    return first.where("_copy = 1").select(*docs.columns)
+    kept = near_duplicates(docs, distance=4, shingle=4, carry=True).where("kept")
+    copies = Window.partitionBy("doc_id", "mark").orderBy(F.xxhash64("row"))
+    return kept.withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents as often as the target weights of their sources ask for."""
+    """The documents as often as the target weights of their sources ask for, sources in turn."""
     return mixed_documents(mix_sources(docs, carry=True))
 
 
