@@ -27,7 +27,7 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     work nor depend on the executors that did it."""
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)  # texts take a third less room than by default
     return spark.read.schema(df.schema).parquet(path)
 
 
