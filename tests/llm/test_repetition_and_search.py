@@ -8,7 +8,6 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lotsight.llm import html, mixing, negatives, personal, queries, runs, topk, urltree
