@@ -331,6 +331,16 @@ def expiry_value_forecast(spark: SparkSession, root: str) -> DataFrame:
 # Star, storage and refresh ----------------------------------------------------------------
 
 
+def _lot_source(root: str) -> str:
+    """Where landed lot files are, for jobs that load only new ones."""
+    return table_path(root, "supply_lots")
+
+
+def _own_namespace(name: str, state: str) -> str:
+    """A namespace for the tables of one state folder, so that two folders never share tables."""
+    return f"{name}_{zlib.crc32(state.encode()):08x}"
+
+
 def _warehouse(spark: SparkSession, purpose: str, state: str | None = None) -> refresh.Warehouse:
     return refresh.Warehouse(state or new_work_dir(spark, purpose))
 
@@ -363,13 +373,13 @@ def gold_kpi_refresh(spark: SparkSession, root: str, state: str | None = None) -
 def bronze_lot_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Load every landed file into Bronze; returns the per-file load report."""
     wh = _warehouse(spark, "bronze", state)
-    return refresh.bronze_lot_ingest(spark, read_lots(spark, root), read_batches(spark, root), wh)
+    return refresh.bronze_lot_ingest(spark, _lot_source(root), read_batches(spark, root), wh)
 
 
 def medallion_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Bronze, Silver and Gold in order; returns the row counts of the nine tables."""
     wh = _warehouse(spark, "medallion", state)
-    return refresh.medallion_refresh(spark, read_lots(spark, root), read_batches(spark, root), wh)
+    return refresh.medallion_refresh(spark, _lot_source(root), read_batches(spark, root), wh)
 
 
 def safe_publish(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
@@ -383,18 +393,15 @@ def safe_publish(spark: SparkSession, root: str, state: str | None = None) -> Da
 
 def incremental_lot_merge(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Merge every landed file, in landing order, into a current-lots table."""
-    state = state or new_work_dir(spark, "merge")
-    return refresh.incremental_lot_merge(spark, read_lots(spark, root), read_batches(spark, root), state)
+    return refresh.incremental_lot_merge(spark, _lot_source(root), state or new_work_dir(spark, "merge"))
 
 
 def incremental_gold_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """Keep the Gold tables up to date from changed lots: first with the files landed before
-    2025-06-01, then with all others; returns waste and expired lots of every Gold row."""
-    state = state or new_work_dir(spark, "gold-changes")
-    lines = read_lots(spark, root)
-    first_run = F.col("loaded_at") < F.lit("2025-06-01T00:00:00Z").cast("timestamp")
-    gold_changes.refresh_gold(spark, lines.where(first_run), state)
-    return gold_changes.gold_overview(gold_changes.refresh_gold(spark, lines, state))
+    """Update the Gold tables from the lots that newly landed files changed; returns waste and
+    expired lots of every Gold row."""
+    work = state or new_work_dir(spark, "gold-changes")
+    wh = refresh.Warehouse(work, gold=_own_namespace("gold", work))
+    return gold_changes.gold_overview(gold_changes.refresh_gold(spark, _lot_source(root), wh))
 
 
 def fact_csv_export(spark: SparkSession, root: str) -> DataFrame:
@@ -420,10 +427,6 @@ def lot_quality_quarantine(spark: SparkSession, root: str) -> DataFrame:
 # Streaming --------------------------------------------------------------------------------
 
 
-def _lot_source(root: str) -> str:
-    return table_path(root, "supply_lots")
-
-
 def lot_stream_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream every landed lot line into Bronze once; returns the Bronze table."""
     work = state or new_work_dir(spark, "stream-ingest")
@@ -439,7 +442,7 @@ def stream_critical_alerts(spark: SparkSession, root: str, state: str | None = N
 def stream_monthly_waste(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream monthly waste of fact lots at their newest version; returns the totals."""
     work = state or new_work_dir(spark, "stream-monthly")
-    return lots_stream.stream_monthly_waste(spark, _lot_source(root), f"{work}/deltas", f"{work}/checkpoint")
+    return lots_stream.stream_monthly_waste(spark, _lot_source(root), f"{work}/versions", f"{work}/checkpoint")
 
 
 def supplier_waste_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -465,11 +468,6 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
 # Transfers between wards ------------------------------------------------------------------
 
 
-def _own_namespace(name: str, state: str) -> str:
-    """A namespace for the tables of one state folder, so that two folders never share tables."""
-    return f"{name}_{zlib.crc32(state.encode()):08x}"
-
-
 def ward_transfer_plan(spark: SparkSession, root: str) -> DataFrame:
     """Units of each lot with 0 to 10 days left that should move to another ward of its hospital."""
     return transfers.ward_transfer_plan(_fact(spark, root))

@@ -1,12 +1,13 @@
 """Gold KPI tables kept up to date from changed lots alone.
 
 Every figure of the three Gold tables is a sum over lots, so a lot that changes is taken out of
-the groups of its old version and added to those of its new one. A refresh appends the sums of
-these changes, for the groups they touch, and the tables add up what was appended. So it reads
-the new files and the old versions of their lots, and groups nothing else.
+the groups of its old version and added to those of its new one. A refresh adds the sums of these
+changes to the sums published last. So it reads the new files and the old versions of their lots,
+and groups nothing else.
 
-Layout under the state folder, next to the merged lots: ``gold/upto=<step>/a=<attempt>/`` holds
-the changes up to a merge step, and the ledger ``gold_steps`` names the complete ones.
+Landed lines are stored by the refresh that took them in, and the published sums carry the number
+of the last refresh they count. After a stop between the two, the next refresh counts all lines
+beyond that number.
 """
 
 from __future__ import annotations
@@ -21,9 +22,12 @@ from lotsight.functions.expiry import is_at_risk_band, is_critical, is_within_ri
 from lotsight.functions.money import exact, round_exact, stock_value
 from lotsight.functions.predicates import is_true
 from lotsight.operators.dedup import current_lots, has_all_names
-from lotsight.plans.refresh import incremental_lot_merge, merged_since
+from lotsight.plans.refresh import Warehouse, new_run_id
+from lotsight.schemas import LOT_SCHEMA
 from lotsight.session import stage
-from lotsight.sources.ledger import append_to_ledger, new_attempt_id, read_ledger
+from lotsight.sources.tables import read_if_written
+from lotsight.sources.writers import create_namespaces, safe_publish
+from lotsight.streaming.lots import append_landed, lot_stream
 
 GROUPS = {
     "kpi_waste_summary": ["procurement_month"],
@@ -33,7 +37,7 @@ GROUPS = {
 """The columns that each Gold table is grouped by."""
 
 _KEYS = [column for columns in GROUPS.values() for column in columns]
-_STEPS = T.StructType([T.StructField("upto", T.LongType()), T.StructField("attempt", T.StringType())])
+_STORED_LINES = T.StructType([*LOT_SCHEMA.fields, T.StructField("refresh", T.IntegerType())])
 
 
 def _amounts() -> dict[str, Column]:
@@ -74,31 +78,40 @@ def _change_sums(before: DataFrame, after: DataFrame) -> DataFrame:
     return lots.groupingSets([GROUPS[name] for name in GROUPS], *_KEYS).agg(table.alias("table_name"), *sums)
 
 
-def refresh_gold(spark: SparkSession, lines: DataFrame, state: str) -> dict[str, DataFrame]:
-    """Merge the files of ``lines`` not merged before and update the Gold tables.
+def _sums_table(wh: Warehouse) -> str:
+    return f"{wh.gold}.kpi_sums"
 
-    The merge and the changes are recorded when complete. After a stop, the next run goes on
-    from the last recorded step; repeating a run changes nothing."""
-    files = lines.groupBy("batch_id").agg(F.min("loaded_at").alias("landed_at"))
-    incremental_lot_merge(spark, lines, files, state)
-    done = read_ledger(spark, f"{state}/gold_steps", _STEPS).agg(F.max("upto")).first()[0] or 0
-    last, earlier, later = merged_since(spark, state, done)
-    if last > done or not done:
+
+def _added_up(changes: DataFrame) -> DataFrame:
+    sums = [c for c in changes.columns if c not in ("table_name", *_KEYS)]
+    return changes.groupBy("table_name", *_KEYS).agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def refresh_gold(spark: SparkSession, source: str, wh: Warehouse) -> dict[str, DataFrame]:
+    """Take in the landed files of ``source`` not taken before and update the Gold tables.
+
+    Repeating a refresh changes nothing. Warehouses in one catalog need Gold namespaces of their own."""
+    create_namespaces(spark, [wh.gold], wh.root)
+    name, lines_path = _sums_table(wh), f"{wh.root}/lots_by_refresh"
+    published = spark.table(name) if spark.catalog.tableExists(name) else None
+    done = 0 if published is None else published.agg(F.max("refresh")).first()[0] or 0
+    numbered = lot_stream(spark, source).withColumn("refresh", F.lit(done + 1))
+    append_landed(numbered, lines_path, f"{wh.root}/_lots_checkpoint", partition_by=["refresh"])
+    lines = read_if_written(spark, lines_path, _STORED_LINES)
+    earlier, later = lines.where(F.col("refresh") <= done), lines.where(F.col("refresh") > done)
+    if published is None or not later.isEmpty():
         touched = stage(earlier.join(later.select("record_id"), "record_id", "left_semi").select(*later.columns), "changed-lots")
-        changes = _change_sums(current_lots(touched), current_lots(touched.unionByName(later)))
-        attempt = new_attempt_id()
-        changes.write.parquet(f"{state}/gold/upto={last}/a={attempt}")
-        append_to_ledger(spark.createDataFrame([(last, attempt)], _STEPS), f"{state}/gold_steps")
-    return gold_tables(spark, state)
+        sums = _change_sums(current_lots(touched), current_lots(touched.unionByName(later)))
+        if published is not None:
+            sums = _added_up(published.drop("refresh").unionByName(sums))
+        # Groups left without lots stay in the sums, so that these always tell the last refresh.
+        safe_publish(sums.withColumn("refresh", F.lit(done + 1)), name, new_run_id(), wh.root, wh.fmt)
+    return gold_tables(spark, wh)
 
 
-def gold_tables(spark: SparkSession, state: str) -> dict[str, DataFrame]:
+def gold_tables(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
     """The Gold tables by name, equal to a full rebuild; groups without lots are left out."""
-    # One step for each upto, even if two runs recorded the same.
-    steps = read_ledger(spark, f"{state}/gold_steps", _STEPS).groupBy("upto").agg(F.min("attempt").alias("attempt"))
-    changes = spark.read.parquet(*[f"{state}/gold/upto={r.upto}/a={r.attempt}" for r in steps.collect()])
-    sums = [c for c in changes.columns if c not in ("table_name", *_KEYS)]
-    groups = changes.groupBy("table_name", *_KEYS).agg(*[F.sum(c).alias(c) for c in sums]).where("lots > 0")
+    groups = spark.table(_sums_table(wh)).where("lots > 0")
     money = lambda name: F.when(F.col(f"{name}_known") > 0, round_exact(F.col(name)))
     quantity = F.when(F.col("quantity_known") > 0, F.col("quantity").cast("bigint")).alias("total_qty_remaining")
     figures = {

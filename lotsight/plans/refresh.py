@@ -2,17 +2,15 @@
 
 Layout under a warehouse root (shared storage on a cluster):
 
-``bronze/supply_lots/run_id=<run>/batch_id=<id>/``  landed lines, one partition per file
-``bronze/_loaded_batches/``             ledger: which run holds each loaded file
+``bronze/supply_lots/``                 landed lines, appended by a file stream
+``bronze/_landing_checkpoint/``         the stream's record of the files it has loaded
 ``staging/<run>/current_lots``          newest version per lot for one Silver run
 ``<namespace>/<table>/run=<run>/``      each published table's data for one run
 
 Published names (``silver.fact_supply_inventory``, ``gold.kpi_waste_summary`` ...) are
 views over one run's tables and switch only after every table of the run is written, so a
 failed layer leaves the previous tables readable and Gold is always built from a single
-Silver run. Storage is append-only: every run writes new folders and records them in a
-ledger when complete; readers take only recorded folders, so a stopped run leaves nothing
-half-visible and a rerun never rewrites or deletes what an earlier run wrote.
+Silver run. A rerun never rewrites or deletes what an earlier run wrote.
 """
 
 from __future__ import annotations
@@ -30,9 +28,11 @@ from lotsight.operators.star import attach_names, build_fact, dimension_sizes, d
 from lotsight.plans.gold import GOLD_TABLES
 from lotsight.plans.quality import classify_lines
 from lotsight.schemas import DIMENSIONS, FACT_SCHEMA, LOT_SCHEMA
-from lotsight.sources.ledger import append_to_ledger, new_attempt_id, read_ledger, read_stored
-from lotsight.sources.tables import csv_ingest, lines_of_batches, listed_batch_ids
-from lotsight.sources.writers import create_namespaces, csv_export, run_table_name, switch_views, write_run_table
+from lotsight.sources.tables import csv_ingest, read_if_written
+from lotsight.sources.writers import (
+    create_namespaces, csv_export, published_run, run_table_name, switch_views, write_run_table,
+)
+from lotsight.streaming.lots import append_landed, lot_stream
 
 
 def new_run_id() -> str:
@@ -53,12 +53,8 @@ class Warehouse:
         return f"{self.root}/bronze/supply_lots"
 
     @property
-    def ledger_path(self) -> str:
-        return f"{self.root}/bronze/_loaded_batches"
-
-    @property
-    def published_run_path(self) -> str:
-        return f"{self.root}/{self.silver}/_published_run"
+    def landing_checkpoint(self) -> str:
+        return f"{self.root}/bronze/_landing_checkpoint"
 
     def staging(self, run_id: str) -> str:
         return f"{self.root}/staging/{run_id}"
@@ -67,47 +63,18 @@ class Warehouse:
 # Bronze -----------------------------------------------------------------------------------
 
 
-BRONZE_LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("run_id", T.StringType())])
-BRONZE_SCHEMA = T.StructType(LOT_SCHEMA.fields + [T.StructField("run_id", T.StringType())])
-
+def read_bronze(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The Bronze lot table with the declared 18-column schema; empty before the first load."""
+    return read_if_written(spark, wh.bronze_path, LOT_SCHEMA)
 
-def _bronze_ledger(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return read_ledger(spark, wh.ledger_path, BRONZE_LEDGER_SCHEMA)
 
+def bronze_lot_ingest(spark: SparkSession, source: str, batches: DataFrame, wh: Warehouse) -> DataFrame:
+    """Append the landed files of ``source`` (a folder or one file) not loaded yet to Bronze and
+    report each file's load.
 
-def read_bronze(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """The Bronze lot table with the declared 18-column schema: the lines of every loaded
-    file, read from the run recorded for it (partition pruning keeps other runs unread)."""
-    ledger = _bronze_ledger(spark, wh)
-    # A file loaded by two runs at once is read from one of them.
-    ledger = ledger.groupBy("batch_id").agg(F.min("run_id").alias("run_id"))
-    data = read_stored(spark, wh.bronze_path, BRONZE_SCHEMA)
-    return data.join(ledger, ["batch_id", "run_id"], "left_semi").select(*LOT_SCHEMA.fieldNames())
-
-
-def bronze_lot_ingest(spark: SparkSession, lines: DataFrame, batches: DataFrame, wh: Warehouse) -> DataFrame:
-    """Load every landed file not loaded yet into Bronze and report each file's load.
-
-    New files are found from the batch-id column alone and only their lines are read.
-    They are written to a new run folder, one partition per file, and recorded in the
-    ledger after the write commits; a rerun skips recorded files and loads the rest again
-    into its own folder, so no file is loaded twice and nothing is overwritten. Returns one
-    row per manifest file: lines loaded (repeats included), the declared count and ``ok`` /
-    ``count_mismatch`` / ``undeclared``."""
-    loaded = _bronze_ledger(spark, wh).select("batch_id")
-    new_ids = lines.select("batch_id").distinct().join(loaded, "batch_id", "left_anti")
-    listed = listed_batch_ids(new_ids)
-    new_lines = lines_of_batches(lines, new_ids, listed=listed).select(*LOT_SCHEMA.fieldNames())
-    run_id = new_run_id()
-    run_path = f"{wh.bronze_path}/run_id={run_id}"
-    # Cluster by file before the partitioned write, so each file's partition is written by
-    # one task (adaptive execution splits a file too large for one task).
-    new_lines.hint("rebalance", "batch_id").write.mode("errorifexists").partitionBy("batch_id").parquet(run_path)
-    if listed is not None:
-        written = spark.createDataFrame([(b,) for b in listed], "batch_id bigint")
-    else:
-        written = spark.read.schema(LOT_SCHEMA).parquet(run_path).select("batch_id").distinct()
-    append_to_ledger(written.withColumn("run_id", F.lit(run_id)), wh.ledger_path)
+    Returns one row per manifest file: lines loaded (repeats included), the declared count and
+    ``ok`` / ``count_mismatch`` / ``undeclared``. A rerun, also after a stop, loads no file twice."""
+    append_landed(lot_stream(spark, source), wh.bronze_path, wh.landing_checkpoint)
     return bronze_load_report(read_bronze(spark, wh), batches)
 
 
@@ -175,28 +142,20 @@ def silver_star_build(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_
     rejects_name = f"{wh.silver}.rejected_lots"
     run.tables[rejects_name] = write_run_table(reject_rows(cur), rejects_name, run_id, wh.root, wh.fmt)
     switch_views(spark, run.tables)
-    published = read_ledger(spark, wh.published_run_path, PUBLISHED_SCHEMA)
-    sequence = (published.agg(F.max("seq")).first()[0] or 0) + 1
-    append_to_ledger(spark.createDataFrame([(sequence, run_id)], PUBLISHED_SCHEMA), wh.published_run_path)
     return run
 
 
-PUBLISHED_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("run_id", T.StringType())])
-
-
 SILVER_TABLES = [t for t, _, _ in DIMENSIONS.values()] + ["fact_supply_inventory", "rejected_lots"]
 
 
 def published_silver(spark: SparkSession, wh: Warehouse) -> SilverRun:
-    """The last published Silver run (for rerunning Gold alone): its own run tables, named
-    by the run id recorded after the publish, so Gold never mixes two runs; the published
-    views if no run id was recorded."""
-    run_id = read_ledger(spark, wh.published_run_path, PUBLISHED_SCHEMA).agg(F.max_by("run_id", "seq")).first()[0]
-    run = SilverRun(run_id or "published")
-    for table in SILVER_TABLES:
-        name = f"{wh.silver}.{table}"
-        run.tables[name] = run_table_name(name, run_id) if run_id else name
-    return run
+    """The last published Silver run (for rerunning Gold alone).
+
+    The view switched last names the run and all tables are taken from that run, so Gold never
+    mixes two runs, even if a publish stopped half-way."""
+    run_id = published_run(spark, f"{wh.silver}.{SILVER_TABLES[-1]}")
+    names = [f"{wh.silver}.{table}" for table in SILVER_TABLES]
+    return SilverRun(run_id, {name: run_table_name(name, run_id) for name in names})
 
 
 def named_fact(spark: SparkSession, wh: Warehouse, silver: SilverRun | None = None) -> DataFrame:
@@ -246,7 +205,7 @@ def gold_kpi_refresh(spark: SparkSession, silver: SilverRun, wh: Warehouse, run_
 
 def medallion_refresh(
     spark: SparkSession,
-    lines: DataFrame,
+    source: str,
     batches: DataFrame,
     wh: Warehouse,
     layers: tuple[str, ...] = ("bronze", "silver", "gold"),
@@ -256,12 +215,11 @@ def medallion_refresh(
     Any layer can be rerun alone (Silver reads the Bronze table, Gold the published Silver
     run). Returns the row counts of the nine published Silver and Gold tables."""
     if "bronze" in layers:
-        bronze_lot_ingest(spark, lines, batches, wh)
-    silver = published_silver(spark, wh)
+        bronze_lot_ingest(spark, source, batches, wh)
     if "silver" in layers:
-        silver = silver_star_build(spark, read_bronze(spark, wh), wh)
+        silver_star_build(spark, read_bronze(spark, wh), wh)
     if "gold" in layers:
-        gold_kpi_refresh(spark, silver, wh)
+        gold_kpi_refresh(spark, published_silver(spark, wh), wh)
     names = [f"{wh.silver}.{t}" for t, _, _ in DIMENSIONS.values()] + [f"{wh.silver}.fact_supply_inventory"]
     names += [f"{wh.gold}.{t}" for t in GOLD_TABLES]
     return row_count_audit({n.split(".")[-1]: spark.table(n) for n in names})
@@ -337,114 +295,23 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 # Incremental merge --------------------------------------------------------------------------
 
-MERGED_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("v", T.LongType()), T.StructField("attempt", T.StringType())]
-)
-BASES_SCHEMA = T.StructType([T.StructField("c", T.LongType()), T.StructField("attempt", T.StringType())])
+def current_snapshot(spark: SparkSession, state: str) -> DataFrame:
+    """The merged current-lots table: the newest line per record (empty before the first merge)."""
+    return current_lots(read_if_written(spark, f"{state}/lines", LOT_SCHEMA))
 
 
-def incremental_lot_merge(
-    spark: SparkSession,
-    lines: DataFrame,
-    batches: DataFrame,
-    state: str,
-    files_per_step: int | None = None,
-    max_steps: int | None = None,
-    compact_every: int = 8,
-) -> DataFrame:
+def incremental_lot_merge(spark: SparkSession, source: str, state: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge newly landed files, in landing order, into a current-lots table keyed by
     record_id; the newest version (latest loaded_at, then highest batch_id) wins, so a late
     or re-delivered file never undoes a newer version.
 
-    Merge-on-read: step ``k`` takes the next ``files_per_step`` unmerged files (all by
-    default), writes only their newest line per record to a new folder
-    ``<state>/deltas/v=<k>/a=<attempt>`` and then records the files, the step and the
-    attempt in ``<state>/merged_files``. A step's cost is its own lines, not the table's
-    size. Every ``compact_every`` steps the deltas are folded into a new base
-    (``<state>/base/c=<k>/a=<attempt>``, recorded in ``<state>/bases``). The table is the
-    newest line per record over the latest base and the deltas after it.
-
-    Only recorded folders are read, so a stop at any point is resumed by redoing the
-    unfinished step in a new folder; since "newest wins" is order-free and idempotent,
-    redoing or reprocessing a file changes nothing, and nothing is overwritten.
-    ``max_steps`` stops early (as a scheduler's time box would)."""
-    steps = 0
-    while max_steps is None or steps < max_steps:
-        ledger = read_ledger(spark, f"{state}/merged_files", MERGED_SCHEMA)
-        version = ledger.agg(F.max("v")).first()[0] or 0
-        pending = batches.select("batch_id", "landed_at").join(ledger.select("batch_id"), "batch_id", "left_anti")
-        pending = pending.orderBy("landed_at", "batch_id")
-        if files_per_step:
-            pending = pending.limit(files_per_step)
-        attempt = new_attempt_id()
-        chunk_path = f"{state}/chunks/v={version + 1}/a={attempt}"
-        pending.select("batch_id").write.mode("errorifexists").parquet(chunk_path)
-        step_files = spark.read.parquet(chunk_path)
-        if step_files.isEmpty():
-            break
-        new_lines = lines_of_batches(lines, step_files).select(*LOT_SCHEMA.fieldNames())
-        current_lots(new_lines).write.mode("errorifexists").parquet(f"{state}/deltas/v={version + 1}/a={attempt}")
-        append_to_ledger(
-            step_files.withColumn("v", F.lit(version + 1).cast("bigint")).withColumn("attempt", F.lit(attempt)),
-            f"{state}/merged_files",
-        )
-        steps += 1
-        if (version + 1) % compact_every == 0:
-            compact_merged_lots(spark, state)
+    A merge appends the new files' lines under ``state`` and costs no more than those lines; the
+    newest line of each record is chosen on reading. The stream's checkpoint remembers the merged
+    files, so a stopped merge goes on where it left off."""
+    append_landed(lot_stream(spark, source, max_files_per_trigger), f"{state}/lines", f"{state}/checkpoint")
     return current_snapshot(spark, state)
 
 
-def _merged_parts(spark: SparkSession, state: str, upto: int | None = None) -> tuple[int, int, DataFrame | None]:
-    """(base step, last merged step, lines of the base and the deltas after it), as of step
-    ``upto`` (by default the last)."""
-    bases = read_ledger(spark, f"{state}/bases", BASES_SCHEMA)
-    steps = read_ledger(spark, f"{state}/merged_files", MERGED_SCHEMA).select("v", "attempt").distinct()
-    if upto is not None:
-        bases, steps = bases.where(F.col("c") <= upto), steps.where(F.col("v") <= upto)
-    base = bases.agg(F.max_by(F.struct("c", "attempt"), "c")).first()[0]
-    base_step = base.c if base else 0
-    # One row per merged step since the base: bounded by the compaction interval.
-    deltas = sorted((r.v, r.attempt) for r in steps.where(F.col("v") > base_step).collect())
-    last_step = max([base_step] + [v for v, _ in deltas])
-    paths = [f"{state}/deltas/v={v}/a={a}" for v, a in deltas]
-    if base:
-        paths.insert(0, f"{state}/base/c={base.c}/a={base.attempt}")
-    if not paths:
-        return base_step, last_step, None
-    return base_step, last_step, spark.read.schema(LOT_SCHEMA).parquet(*paths)
-
-
-def compact_merged_lots(spark: SparkSession, state: str) -> None:
-    """Fold the deltas into a new base holding one newest line per record."""
-    base_step, last_step, merged = _merged_parts(spark, state)
-    if merged is None or last_step == base_step:
-        return
-    attempt = new_attempt_id()
-    current_lots(merged).write.mode("errorifexists").parquet(f"{state}/base/c={last_step}/a={attempt}")
-    append_to_ledger(spark.createDataFrame([(last_step, attempt)], BASES_SCHEMA), f"{state}/bases")
-
-
-def merged_since(spark: SparkSession, state: str, step: int) -> tuple[int, DataFrame, DataFrame]:
-    """(last merged step, lines merged up to ``step``, lines merged after it); each holds the
-    newest version of a lot, and possibly older ones."""
-    ledger = read_ledger(spark, f"{state}/merged_files", MERGED_SCHEMA).where(F.col("v") > step)
-    recent = sorted((r.v, r.attempt) for r in ledger.select("v", "attempt").distinct().collect())
-    nothing = spark.createDataFrame([], LOT_SCHEMA)
-    _, _, earlier = _merged_parts(spark, state, upto=step)
-    paths = [f"{state}/deltas/v={v}/a={a}" for v, a in recent]
-    later = spark.read.schema(LOT_SCHEMA).parquet(*paths) if paths else nothing
-    return max([step] + [v for v, _ in recent]), nothing if earlier is None else earlier, later
-
-
-def current_snapshot(spark: SparkSession, state: str) -> DataFrame:
-    """The merged current-lots table: newest line per record over base and deltas (empty
-    before the first merge)."""
-    _, _, merged = _merged_parts(spark, state)
-    if merged is None:
-        return spark.createDataFrame([], LOT_SCHEMA)
-    return current_lots(merged).select(*LOT_SCHEMA.fieldNames())
-
-
 __all__ = [
     "Warehouse",
     "bronze_lot_ingest",
@@ -457,7 +324,5 @@ __all__ = [
     "fact_partitioned_write",
     "lot_quality_quarantine",
     "incremental_lot_merge",
-    "compact_merged_lots",
     "current_snapshot",
-    "merged_since",
 ]

@@ -6,6 +6,7 @@ columns and push filters into the parquet reader.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,17 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return reader.parquet(table_path(root, name))
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A job's own Parquet folder; empty only if it doesn't exist yet. Any other failure to
+    read it is raised: taking it for "nothing there" would load data twice or publish nothing."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_lots(spark: SparkSession, root: str) -> DataFrame:
     """Landed supply-lot lines, repeated lines included."""
     return read_table(spark, root, "supply_lots")
@@ -69,32 +81,3 @@ def csv_ingest(spark: SparkSession, path: str, schema: T.StructType | None = Non
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """Read a whole catalog table or view."""
     return spark.table(name)
-
-
-MAX_LISTED_BATCHES = 10_000
-"""Longest batch-id list turned into a scan filter; longer selections use a semi-join."""
-
-
-def listed_batch_ids(batch_ids: DataFrame, max_listed: int = MAX_LISTED_BATCHES) -> list[int] | None:
-    """The distinct batch ids of ``batch_ids`` as a list, or None when there are more than
-    ``max_listed`` (at most ``max_listed + 1`` values ever reach the driver)."""
-    ids = [r[0] for r in batch_ids.select("batch_id").distinct().limit(max_listed + 1).collect()]
-    return None if len(ids) > max_listed else ids
-
-
-def lines_of_batches(
-    lines: DataFrame, batch_ids: DataFrame, max_listed: int = MAX_LISTED_BATCHES, listed: list[int] | None = None
-) -> DataFrame:
-    """Lines of the given landed files.
-
-    A run usually selects few files (the newly landed ones), so their ids are listed (at most
-    ``max_listed`` values reach the driver) and applied as ``batch_id IN (...)``: the filter
-    reaches the parquet scan, which skips row groups of other files instead of reading the
-    whole landing history. A longer selection falls back to a semi-join. Pass ``listed`` when
-    the ids were already listed."""
-    ids = listed if listed is not None else listed_batch_ids(batch_ids, max_listed)
-    if ids is None:
-        return lines.join(batch_ids.select("batch_id").distinct(), "batch_id", "left_semi").select(*lines.columns)
-    if not ids:
-        return lines.where(F.lit(False))
-    return lines.where(F.col("batch_id").isin(ids))

@@ -106,6 +106,12 @@ def collect_sorted(df: DataFrame, *cols) -> list[tuple]:
     return [tuple(r) for r in df.orderBy(*[F.col(c).asc_nulls_first() for c in cols]).collect()]
 
 
+def land(lines: DataFrame, folder: str, files: int = 1) -> str:
+    """Add landed lines to a landing folder, each file holding whole batches; returns the folder."""
+    lines.repartition(files, "batch_id").write.mode("append").parquet(folder)
+    return folder
+
+
 def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the source tables of ``root`` registered as views."""
     con = duckdb.connect()

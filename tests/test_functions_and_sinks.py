@@ -103,20 +103,6 @@ def test_sized_broadcast_measures_before_broadcasting(spark):
     assert "ResolvedHint" not in not_marked._jdf.queryExecution().analyzed().toString()
 
 
-def test_lines_of_batches_pushes_filter_and_falls_back(spark, small_root):
-    from lotsight.sources.tables import lines_of_batches, read_lots
-
-    lines = read_lots(spark, small_root)
-    wanted = lines.select("batch_id").distinct().orderBy("batch_id").limit(5)
-    listed = lines_of_batches(lines, wanted)
-    joined = lines_of_batches(lines, wanted, max_listed=2)
-    expected = lines.join(wanted, "batch_id", "left_semi").select(*lines.columns)
-    assert "PushedFilters: [In(batch_id" in listed._jdf.queryExecution().executedPlan().toString()
-    for got in (listed, joined):
-        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    assert lines_of_batches(lines, wanted.where("false")).count() == 0
-
-
 def test_command_line_runs_a_query(small_root, capsys, spark):
     from lotsight.__main__ import available_queries, main
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from lotsight.operators.dedup import fact_lots
 from lotsight.plans import gold, gold_changes
+from lotsight.plans.refresh import Warehouse
 from lotsight.session import new_work_dir
 from lotsight.sources.tables import read_lots
-from tests.helpers import collect_sorted, lot, lots_frame, same_rows
+from tests.helpers import collect_sorted, land, lot, lots_frame, same_rows
 
 
 def assert_equal_to_rebuild(tables, lines):
@@ -22,10 +25,34 @@ def assert_equal_to_rebuild(tables, lines):
 
 def test_runs_over_the_dirty_copy(spark, odd_root):
     lines = read_lots(spark, odd_root)
-    state = new_work_dir(spark, "gold-changes-test")
+    work = new_work_dir(spark, "gold-changes-test")
+    wh = Warehouse(f"{work}/warehouse", gold="gold_dirty")
+    landed_before = "2000-01-01"
     for until in ("2024-12-01", "2025-05-01", "2026-01-01"):
         landed = lines.where(f"loaded_at < timestamp '{until} 00:00:00'")
-        assert_equal_to_rebuild(gold_changes.refresh_gold(spark, landed, state), landed)
+        landing = land(landed.where(f"loaded_at >= timestamp '{landed_before} 00:00:00'"), f"{work}/landing", 2)
+        assert_equal_to_rebuild(gold_changes.refresh_gold(spark, landing, wh), landed)
+        landed_before = until
+
+
+def test_lines_of_a_stopped_refresh_count_in_the_next(spark, odd_root, monkeypatch):
+    lines = read_lots(spark, odd_root)
+    work = new_work_dir(spark, "gold-changes-test")
+    wh = Warehouse(f"{work}/warehouse", gold="gold_stopped")
+    early = "loaded_at < timestamp '2025-05-01 00:00:00'"
+    landing = land(lines.where(early), f"{work}/landing")
+    gold_changes.refresh_gold(spark, landing, wh)
+    land(lines.where(f"not ({early})"), landing)
+
+    def stop(*_):
+        raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(gold_changes, "safe_publish", stop)
+        with pytest.raises(RuntimeError):
+            gold_changes.refresh_gold(spark, landing, wh)
+    for _ in range(2):
+        assert_equal_to_rebuild(gold_changes.refresh_gold(spark, landing, wh), lines)
 
 
 def test_a_group_left_by_its_last_lot_is_gone(spark):
@@ -34,8 +61,10 @@ def test_a_group_left_by_its_last_lot_is_gone(spark):
              lot("r2", "h3", "w", "s", "c", "i", "2025-01-01", 10, 5, None, loaded_at=day(1))]
     moved = [lot("r1", "h2", "w", "s", "c", "i", "2025-01-01", 10, 4, 2.0, batch_id=2, loaded_at=day(2)),
              lot("r2", "h3", None, "s", "c", "i", "2025-01-01", 10, 5, 1.0, batch_id=2, loaded_at=day(2))]
-    state = new_work_dir(spark, "gold-changes-test")
-    gold_changes.refresh_gold(spark, lots_frame(spark, first), state)
+    work = new_work_dir(spark, "gold-changes-test")
+    wh = Warehouse(f"{work}/warehouse", gold="gold_moved")
+    gold_changes.refresh_gold(spark, land(lots_frame(spark, first), f"{work}/landing"), wh)
+    landing = land(lots_frame(spark, moved), f"{work}/landing")
     for _ in range(2):
-        tables = gold_changes.refresh_gold(spark, lots_frame(spark, first + moved), state)
+        tables = gold_changes.refresh_gold(spark, landing, wh)
         assert collect_sorted(tables["kpi_waste_by_location"], "hospital_name") == [("h2", "w", 8.0, 1, 0, 4)]

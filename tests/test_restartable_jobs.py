@@ -4,6 +4,7 @@ previous published version readable; round trips are exact."""
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ from lotsight.plans import gold, refresh
 from lotsight.schemas import LOT_SCHEMA
 from lotsight.session import new_work_dir
 from lotsight.sources import writers
-from lotsight.sources.tables import csv_ingest, read_batches, read_lots
+from lotsight.sources.tables import csv_ingest, read_batches, read_lots, table_path
 from lotsight.streaming import lots as streams
-from tests.helpers import same_rows
+from tests.helpers import land, same_rows
 
 # Files landing before this time arrive in a first wave, the rest after a restart.
 CUTOFF = dt.datetime(2024, 12, 1)
@@ -31,27 +32,54 @@ def batches(spark, small_root):
     return read_batches(spark, small_root)
 
 
-def test_bronze_rerun_loads_nothing_twice(spark, lines, batches):
+@pytest.fixture(scope="module")
+def landed(small_root):
+    return table_path(small_root, "supply_lots")
+
+
+def same_table(a, b) -> bool:
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_bronze_rerun_loads_nothing_twice(spark, lines, batches, landed):
     wh = refresh.Warehouse(new_work_dir(spark, "test-bronze"))
-    first = refresh.bronze_lot_ingest(spark, lines, batches, wh).collect()
-    second = refresh.bronze_lot_ingest(spark, lines, batches, wh).collect()
+    first = refresh.bronze_lot_ingest(spark, landed, batches, wh).collect()
+    second = refresh.bronze_lot_ingest(spark, landed, batches, wh).collect()
     assert same_rows(first, second)
-    bronze = refresh.read_bronze(spark, wh)
-    assert bronze.count() == lines.count()
-    assert bronze.exceptAll(lines).count() == 0 and lines.exceptAll(bronze).count() == 0
+    assert same_table(refresh.read_bronze(spark, wh), lines)
 
 
 def test_bronze_resumes_after_a_partial_load(spark, lines, batches):
-    wh = refresh.Warehouse(new_work_dir(spark, "test-bronze-resume"))
+    work = new_work_dir(spark, "test-bronze-resume")
+    wh = refresh.Warehouse(f"{work}/warehouse")
     first_files = batches.orderBy("landed_at", "batch_id").limit(40).select("batch_id")
-    refresh.bronze_lot_ingest(spark, lines.join(first_files, "batch_id", "left_semi"), batches.join(first_files, "batch_id", "left_semi"), wh)
-    report = refresh.bronze_lot_ingest(spark, lines, batches, wh)
-    assert refresh.read_bronze(spark, wh).count() == lines.count()
+    landing = land(lines.join(first_files, "batch_id", "left_semi").select(*lines.columns), f"{work}/landing", 3)
+    refresh.bronze_lot_ingest(spark, landing, batches, wh)
+    land(lines.join(first_files, "batch_id", "left_anti").select(*lines.columns), landing, 3)
+    report = refresh.bronze_lot_ingest(spark, landing, batches, wh)
+    assert same_table(refresh.read_bronze(spark, wh), lines)
     loaded = {r.batch_id: r.lines_loaded for r in report.collect()}
     expected = {r.batch_id: r["count"] for r in lines.groupBy("batch_id").count().collect()}
     assert all(loaded[b] == n for b, n in expected.items())
 
 
+def test_load_goes_on_after_a_file_that_cannot_be_read(spark, lines, batches):
+    work = new_work_dir(spark, "test-bronze-damaged")
+    landing = land(lines.where(F.col("loaded_at") < CUTOFF), f"{work}/landing")
+    late = land(lines.where(F.col("loaded_at") >= CUTOFF), f"{work}/late")
+    whole = next(Path(late.removeprefix("file:")).glob("part-*.parquet"))
+    arriving = Path(landing.removeprefix("file:")) / "arriving.parquet"
+    # Made up for the test: a file that is no Parquet until it is delivered anew.
+    arriving.write_bytes(b"half a file")
+    for _ in range(2):
+        with pytest.raises(Exception):
+            refresh.incremental_lot_merge(spark, landing, f"{work}/state", max_files_per_trigger=1)
+    arriving.write_bytes(whole.read_bytes())
+    merged = refresh.incremental_lot_merge(spark, landing, f"{work}/state", max_files_per_trigger=1)
+    assert same_table(merged, current_lots(lines))
+    assert spark.read.parquet(f"{work}/state/lines").count() == lines.count()
+
+
 def test_silver_then_gold_from_one_run(spark, lines):
     wh = refresh.Warehouse(new_work_dir(spark, "test-medallion"))
     run = refresh.silver_star_build(spark, lines, wh)
@@ -79,39 +107,34 @@ def test_failed_publish_leaves_previous_tables(spark):
     assert spark.table("pubtest.b").count() == 4
 
 
-def test_medallion_rerun_same_counts(spark, lines, batches):
+def test_medallion_rerun_same_counts(spark, landed, batches):
     wh = refresh.Warehouse(new_work_dir(spark, "test-medallion-rerun"))
-    first = refresh.medallion_refresh(spark, lines, batches, wh).collect()
-    second = refresh.medallion_refresh(spark, lines, batches, wh).collect()
-    gold_only = refresh.medallion_refresh(spark, lines, batches, wh, layers=("gold",)).collect()
+    first = refresh.medallion_refresh(spark, landed, batches, wh).collect()
+    second = refresh.medallion_refresh(spark, landed, batches, wh).collect()
+    gold_only = refresh.medallion_refresh(spark, landed, batches, wh, layers=("gold",)).collect()
     assert same_rows(first, second) and same_rows(first, gold_only)
     assert len(first) == 9
 
 
-def test_incremental_merge_resumes_after_stop(spark, lines, batches):
-    state = new_work_dir(spark, "test-merge")
-    refresh.incremental_lot_merge(spark, lines, batches, state, files_per_step=60, max_steps=2, compact_every=3)
-    partial = refresh.current_snapshot(spark, state).count()
-    final = refresh.incremental_lot_merge(spark, lines, batches, state, files_per_step=40, compact_every=3)
-    expected = current_lots(lines)
-    assert partial < final.count()
-    assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
-    again = refresh.incremental_lot_merge(spark, lines, batches, state)
-    assert again.exceptAll(expected).count() == 0 and again.count() == expected.count()
-    refresh.compact_merged_lots(spark, state)
-    compacted = refresh.current_snapshot(spark, state)
-    assert compacted.exceptAll(expected).count() == 0 and compacted.count() == expected.count()
-
-
-def test_incremental_merge_late_old_version_changes_nothing(spark, lines, batches):
-    state = new_work_dir(spark, "test-merge-late")
-    newest_first = batches.orderBy(F.col("landed_at").desc(), F.col("batch_id").desc())
-    for row in newest_first.limit(3).collect():
-        one = batches.where(F.col("batch_id") == row.batch_id)
-        refresh.incremental_lot_merge(spark, lines, one, state)
-    final = refresh.incremental_lot_merge(spark, lines, batches, state, files_per_step=80, compact_every=2)
-    expected = current_lots(lines)
-    assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
+def test_incremental_merge_takes_up_new_files(spark, lines):
+    work = new_work_dir(spark, "test-merge")
+    early = lines.where(F.col("loaded_at") < CUTOFF)
+    landing = land(early, f"{work}/landing", 3)
+    partial = refresh.incremental_lot_merge(spark, landing, f"{work}/state", max_files_per_trigger=2)
+    assert same_table(partial, current_lots(early))
+    land(lines.where(F.col("loaded_at") >= CUTOFF), landing, 3)
+    for _ in range(2):
+        final = refresh.incremental_lot_merge(spark, landing, f"{work}/state", max_files_per_trigger=2)
+        assert same_table(final, current_lots(lines))
+
+
+def test_incremental_merge_late_old_version_changes_nothing(spark, lines):
+    work = new_work_dir(spark, "test-merge-late")
+    newest_first = [F.col("loaded_at") >= CUTOFF, F.col("loaded_at") < CUTOFF]
+    for wave in newest_first:
+        landing = land(lines.where(wave), f"{work}/landing", 2)
+        final = refresh.incremental_lot_merge(spark, landing, f"{work}/state")
+    assert same_table(final, current_lots(lines))
 
 
 def test_csv_round_trip_is_exact(spark, lines):
@@ -133,42 +156,34 @@ def test_partitioned_fact_reads_back_and_prunes(spark, lines):
     assert "PartitionFilters: [isnotnull(procurement_month" in one_month._jdf.queryExecution().executedPlan().toString()
 
 
-def landing_folder(spark, lines, path, parts):
-    """Write landed lines as separate files, each file holding whole batches (as a landing
-    folder of extract files would), for the streaming tests."""
-    lines.repartition(parts, "batch_id").write.mode("append").parquet(path)
-    return path
-
-
 def test_stream_ingest_across_restarts(spark, lines):
     work = new_work_dir(spark, "test-stream")
     first_half = lines.where(F.col("loaded_at") < CUTOFF)
-    landing_folder(spark, first_half, f"{work}/landing", 4)
+    land(first_half, f"{work}/landing", 4)
     bronze = streams.lot_stream_ingest(spark, f"{work}/landing", f"{work}/bronze", f"{work}/cp", max_files_per_trigger=2)
     assert bronze.count() == first_half.dropDuplicates(["record_id", "batch_id"]).count()
-    landing_folder(spark, lines.where(F.col("loaded_at") >= CUTOFF), f"{work}/landing", 3)
+    land(lines.where(F.col("loaded_at") >= CUTOFF), f"{work}/landing", 3)
     bronze = streams.lot_stream_ingest(spark, f"{work}/landing", f"{work}/bronze", f"{work}/cp", max_files_per_trigger=2)
     expected = lines.dropDuplicates(["record_id", "batch_id"])
     assert bronze.count() == expected.count()
     assert bronze.exceptAll(expected).count() == 0
 
 
-def test_stream_writer_replay_is_idempotent(spark, lines):
-    work = new_work_dir(spark, "test-replay")
-    writer = streams._exactly_once_lines(f"{work}/out", LOT_SCHEMA)
-    batch = lines
-    writer(batch, 0)
-    writer(batch, 0)
-    writer(batch, 1)
-    out = streams.read_stream_table(spark, f"{work}/out", LOT_SCHEMA)
-    assert out.count() == batch.dropDuplicates(["record_id", "batch_id"]).count()
+def test_redelivered_lines_count_once(spark, lines):
+    work = new_work_dir(spark, "test-redelivered")
+    critical = lines.where(F.col("days_until_expiry").between(0, 10)).dropDuplicates(["record_id", "batch_id"]).count()
+    for _ in range(2):
+        landing = land(lines, f"{work}/landing")
+        out = streams.lot_stream_ingest(spark, landing, f"{work}/bronze", f"{work}/cp")
+        assert same_rows(out.collect(), lines.dropDuplicates(["record_id", "batch_id"]).collect())
+        assert streams.stream_critical_alerts(spark, landing, f"{work}/alerts", f"{work}/cp-alerts").count() == critical
 
 
 def test_monthly_stream_counts_newest_versions_once(spark, lines):
     work = new_work_dir(spark, "test-stream-monthly")
-    landing_folder(spark, lines.where(F.col("loaded_at") < CUTOFF), f"{work}/landing", 3)
+    land(lines.where(F.col("loaded_at") < CUTOFF), f"{work}/landing", 3)
     streams.stream_monthly_waste(spark, f"{work}/landing", f"{work}/out", f"{work}/cp", max_files_per_trigger=1)
-    landing_folder(spark, lines.where(F.col("loaded_at") >= CUTOFF), f"{work}/landing", 3)
+    land(lines.where(F.col("loaded_at") >= CUTOFF), f"{work}/landing", 3)
     got = streams.stream_monthly_waste(spark, f"{work}/landing", f"{work}/out", f"{work}/cp", max_files_per_trigger=1)
     fact = fact_lots(lines)
     expected = fact.groupBy("procurement_month").agg(
@@ -180,7 +195,7 @@ def test_monthly_stream_counts_newest_versions_once(spark, lines):
 
 def test_critical_alerts_once_per_line(spark, lines):
     work = new_work_dir(spark, "test-alerts")
-    landing_folder(spark, lines, f"{work}/landing", 4)
+    land(lines, f"{work}/landing", 4)
     first = streams.stream_critical_alerts(spark, f"{work}/landing", f"{work}/alerts", f"{work}/cp", max_files_per_trigger=1)
     again = streams.stream_critical_alerts(spark, f"{work}/landing", f"{work}/alerts", f"{work}/cp", max_files_per_trigger=1)
     expected = lines.where(F.col("days_until_expiry").between(0, 10)).dropDuplicates(["record_id", "batch_id"])
@@ -214,14 +229,10 @@ def test_location_risk_equals_monthly_critical_plus_at_risk(spark, lines):
     assert by_location == monthly
 
 
-def test_bronze_from_csv_landing(spark, lines, batches):
+def test_landed_lines_survive_csv(spark, lines):
     work = new_work_dir(spark, "test-csv-landing")
     writers.csv_export(lines, f"{work}/landing_csv")
-    landed = csv_ingest(spark, f"{work}/landing_csv", LOT_SCHEMA)
-    wh = refresh.Warehouse(f"{work}/warehouse")
-    refresh.bronze_lot_ingest(spark, landed, batches, wh)
-    bronze = refresh.read_bronze(spark, wh)
-    assert bronze.exceptAll(lines).count() == 0 and lines.exceptAll(bronze).count() == 0
+    assert same_table(csv_ingest(spark, f"{work}/landing_csv", LOT_SCHEMA), lines)
 
 
 def test_published_star_answers_sql(spark, lines):
@@ -259,9 +270,9 @@ def test_gold_alone_reads_the_recorded_silver_run(spark, lines):
 
 def test_monthly_stream_ignores_older_versions_landing_later(spark, lines):
     work = new_work_dir(spark, "test-stream-monthly-late")
-    landing_folder(spark, lines.where(F.col("loaded_at") >= CUTOFF), f"{work}/landing", 2)
+    land(lines.where(F.col("loaded_at") >= CUTOFF), f"{work}/landing", 2)
     streams.stream_monthly_waste(spark, f"{work}/landing", f"{work}/out", f"{work}/cp")
-    landing_folder(spark, lines.where(F.col("loaded_at") < CUTOFF), f"{work}/landing", 2)
+    land(lines.where(F.col("loaded_at") < CUTOFF), f"{work}/landing", 2)
     got = streams.stream_monthly_waste(spark, f"{work}/landing", f"{work}/out", f"{work}/cp")
     fact = fact_lots(lines)
     expected = fact.groupBy("procurement_month").agg(

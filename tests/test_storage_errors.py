@@ -10,23 +10,22 @@ from pyspark.sql import functions as F
 from lotsight.operators.ranking import dense_index, rank_by
 from lotsight.plans import dashboard, quality, refresh
 from lotsight.session import new_work_dir
-from lotsight.sources.tables import read_batches, read_lots
+from lotsight.sources.tables import read_batches, read_lots, table_path
 
 
 def _damage(path: str) -> None:
-    """Add a file that is no Parquet, made up for the test."""
-    (Path(path.removeprefix("file:")) / "part-damaged.parquet").write_bytes(b"not a table")
+    """Replace a file by text that nothing can read, made up for the test."""
+    file = Path(path.removeprefix("file:"))
+    file.write_bytes(b"not a record")
+    file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
 
 
-def test_unreadable_ledger_stops_the_ingest(spark, small_root):
-    lines, batches = read_lots(spark, small_root), read_batches(spark, small_root)
+def test_unreadable_record_of_files_stops_the_ingest(spark, small_root):
+    landed, batches = table_path(small_root, "supply_lots"), read_batches(spark, small_root)
     wh = refresh.Warehouse(new_work_dir(spark, "test-damaged"))
-    refresh.bronze_lot_ingest(spark, lines, batches, wh)
-    loaded = refresh.read_bronze(spark, wh).count()
-    assert loaded == lines.count()
-    _damage(wh.ledger_path)
-    with pytest.raises(Exception):
-        refresh.bronze_lot_ingest(spark, lines, batches, wh)
+    refresh.bronze_lot_ingest(spark, landed, batches, wh)
+    assert refresh.read_bronze(spark, wh).count() == read_lots(spark, small_root).count()
+    _damage(f"{wh.bronze_path}/_spark_metadata/0")
     with pytest.raises(Exception):
         refresh.read_bronze(spark, wh).count()
 

@@ -12,6 +12,7 @@ from lotsight.__main__ import main
 from lotsight.operators.dedup import fact_lots
 from lotsight.plans import aging, dashboard
 from lotsight.session import new_work_dir
+from lotsight.sources.tables import read_lots
 from tests.helpers import boundary_lots, collect_sorted, lot, lots_frame
 
 
@@ -58,7 +59,7 @@ def test_loading_job_keeps_its_state_between_calls(spark, small_root):
     first = jobs.bronze_lot_ingest(spark, small_root, state=state).select("batch_id", "lines_loaded")
     again = jobs.bronze_lot_ingest(spark, small_root, state=state).select("batch_id", "lines_loaded")
     assert collect_sorted(again, "batch_id") == collect_sorted(first, "batch_id")
-    assert spark.read.parquet(f"{state}/bronze/supply_lots").select("run_id").distinct().count() == 1
+    assert spark.read.parquet(f"{state}/bronze/supply_lots").count() == read_lots(spark, small_root).count()
 
 
 def test_command_line_refuses_state_for_a_report(small_root):
