@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from lotsight.operators import dedup, star
 from lotsight.operators.dedup import fact_lots
 from lotsight.plans import (
-    aging, analytics, cleaning, dashboard, gold, gold_changes, history, lasting_star, quality, refresh, spans, stock, transfers,
+    aging, analytics, cleaning, dashboard, gold, gold_changes, history, landing_changes, lasting_star, quality, refresh, spans, stock,
+    transfers, write_profiles,
 )
 from lotsight.policy import DEFAULT_POLICY
 from lotsight.schemas import NAME_COLUMNS
@@ -382,6 +383,21 @@ def medallion_refresh(spark: SparkSession, root: str, state: str | None = None)
     return refresh.medallion_refresh(spark, _lot_source(root), read_batches(spark, root), wh)
 
 
+def observed_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Build the Silver star and the Gold tables; returns a profile of every column, taken while writing."""
+    wh = _warehouse(spark, "observed", state)
+    return write_profiles.observed_refresh(spark, read_lots(spark, root), wh)
+
+
+def last_landing_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Lots that the last day with a landing added or changed, against a stored table of the lots
+    known before."""
+    work = new_work_dir(spark, "landing-changes")
+    earlier, landed = landing_changes.split_last_day(read_lots(spark, root))
+    stored = landing_changes.store_by_lot(earlier, f"{_own_namespace('stock', work)}.lots_by_id", work)
+    return landing_changes.landing_changes(landed, stored)
+
+
 def safe_publish(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Publish the location KPIs through a per-run table and a view; returns the view."""
     wh = _warehouse(spark, "publish", state)

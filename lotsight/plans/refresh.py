@@ -16,6 +16,7 @@ Silver run. A rerun never rewrites or deletes what an earlier run wrote.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,11 +122,13 @@ def stage_dimensions(current: DataFrame, path: str) -> DataFrame:
     return current.sparkSession.read.parquet(path)
 
 
-def silver_star_build(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str | None = None) -> SilverRun:
+def silver_star_build(
+    spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str | None = None, write: Callable[..., str] = write_run_table
+) -> SilverRun:
     """Model the current lots as five dimensions and a fact, plus a table of rejected lots.
 
-    Creates the namespaces if missing, writes all tables of the run, then publishes them
-    together; nothing is published if any write fails."""
+    Creates the namespaces if missing, writes all tables of the run with ``write``, then publishes
+    them together; nothing is published if any write fails."""
     run_id = run_id or new_run_id()
     create_namespaces(spark, [wh.silver, wh.gold], wh.root)
     cur = stage_current_lots(lines, f"{wh.staging(run_id)}/current_lots")
@@ -134,13 +137,13 @@ def silver_star_build(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_
     dims = {}
     for table, frame in split_dimensions(members).items():
         name = f"{wh.silver}.{table}"
-        run.tables[name] = write_run_table(frame, name, run_id, wh.root, wh.fmt)
+        run.tables[name] = write(frame, name, run_id, wh.root, wh.fmt)
         dims[table] = spark.table(run.tables[name])
     fact_name = f"{wh.silver}.fact_supply_inventory"
     fact = build_fact(cur, dims, sizes=dimension_sizes(members))
-    run.tables[fact_name] = write_run_table(fact, fact_name, run_id, wh.root, wh.fmt)
+    run.tables[fact_name] = write(fact, fact_name, run_id, wh.root, wh.fmt)
     rejects_name = f"{wh.silver}.rejected_lots"
-    run.tables[rejects_name] = write_run_table(reject_rows(cur), rejects_name, run_id, wh.root, wh.fmt)
+    run.tables[rejects_name] = write(reject_rows(cur), rejects_name, run_id, wh.root, wh.fmt)
     switch_views(spark, run.tables)
     return run
 
@@ -193,12 +196,14 @@ def gold_frames(spark: SparkSession, silver: SilverRun, wh: Warehouse) -> dict[s
     }
 
 
-def gold_kpi_refresh(spark: SparkSession, silver: SilverRun, wh: Warehouse, run_id: str | None = None) -> DataFrame:
+def gold_kpi_refresh(
+    spark: SparkSession, silver: SilverRun, wh: Warehouse, run_id: str | None = None, write: Callable[..., str] = write_run_table
+) -> DataFrame:
     """Rebuild the three Gold tables from one Silver run, publish them together and return
     the row-count audit of what was written."""
     run_id = run_id or new_run_id()
     create_namespaces(spark, [wh.gold], wh.root)
-    written = {name: write_run_table(df, name, run_id, wh.root, wh.fmt) for name, df in gold_frames(spark, silver, wh).items()}
+    written = {name: write(df, name, run_id, wh.root, wh.fmt) for name, df in gold_frames(spark, silver, wh).items()}
     switch_views(spark, written)
     return row_count_audit({name.split(".")[-1]: spark.table(t) for name, t in written.items()})
 

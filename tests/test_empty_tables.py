@@ -29,7 +29,7 @@ def test_job_runs_on_empty_tables(spark, empty_root, name):
         assert len(rows) == 1
     elif name == "waste_as_of_series":
         assert len(rows) == 53
-    elif name in ("gold_kpi_refresh", "medallion_refresh"):
+    elif name in ("gold_kpi_refresh", "medallion_refresh", "observed_refresh"):
         assert all(r.row_count == 0 for r in rows)
     elif name == "lot_schema_profile":
         assert len(rows) == 18 and all(r.row_count == 0 for r in rows)
