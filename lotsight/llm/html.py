@@ -11,6 +11,7 @@ never main text.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -72,6 +73,12 @@ def page_lines(html: str) -> list[Line]:
     lines: list[Line] = []
     texts: list[str] = []
     stack: list[tuple[str, str, bool]] = [("", "", False)]
+    opened: dict[str, list[int]] = {}  # places of each name in the stack, so that unclosed tags need no search
+
+    def leave(depth: int) -> None:
+        for name, *_ in reversed(stack[depth:]):
+            opened[name].pop()
+        del stack[depth:]
 
     def close_line() -> None:
         text = " ".join(unescape("".join(texts)).split())
@@ -91,23 +98,22 @@ def page_lines(html: str) -> list[Line]:
         elif name in ("br", "td", "th"):
             texts.append(" ")
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == name:
-                    if stack[depth][1:] != stack[-1][1:] or stack[depth - 1][1:] != stack[-1][1:]:
-                        close_line()
-                    del stack[depth:]
-                    break
+            if opened.get(name):
+                depth = opened[name][-1]
+                if stack[depth][1:] != stack[-1][1:] or stack[depth - 1][1:] != stack[-1][1:]:
+                    close_line()
+                leave(depth)
         elif name in _RAW:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif name not in _VOID:
-            if name not in _INLINE:
-                open_p = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == "p"), 0)
-                del stack[open_p or len(stack) :]
+            if name not in _INLINE and opened.get("p"):
+                leave(opened["p"][-1])
             _, aside, main = stack[-1]
             own = aside or _aside(name, found[3], main)
             if own != aside:
                 close_line()
+            opened.setdefault(name, []).append(len(stack))
             stack.append((name, own, main or name in _MAIN))
     texts.append(html[at:])
     close_line()
@@ -118,28 +124,51 @@ def common_lines(a: list, b: list) -> set[int]:
     """Places in ``a`` of a longest common subsequence of ``a`` and ``b``.
 
     Rows of the usual table are bits of one integer each (Hyyro, "Bit-parallel LCS-length
-    computation revisited", 2004): a zero bit marks a place where the length grows."""
+    computation revisited", 2004): a zero bit marks a place where the length grows. Only the first
+    row of each block of rows is kept, and the way back works out one block at a time. Of the lines
+    of ``a``, only those that stand in many places keep the bits of these places."""
     where: dict = {}
     for i, item in enumerate(a):
-        where[item] = where.get(item, 0) | 1 << i
+        where.setdefault(item, []).append(i)
+    b = [item for item in b if item in where]
+    often = {item: _bits(places, len(a)) for item, places in where.items() if len(places) >= 16}
     full = (1 << len(a)) - 1
-    rows = [full]
-    for item in b:
-        row = rows[-1]
-        hit = row & where.get(item, 0)
-        rows.append((row + hit | row - hit) & full)
-    found, i, j = set(), len(a) - 1, len(b)
-    while i >= 0 and j:
-        if rows[j] >> i & 1:
-            i -= 1
-        elif not rows[j - 1] >> i & 1:
-            j -= 1
-        else:
-            found.add(i)
-            i, j = i - 1, j - 1
+
+    def rows_after(row: int, items: list) -> Iterator[int]:
+        for item in items:
+            hit = row & (often.get(item) or sum(1 << i for i in where[item]))
+            row = (row + hit | row - hit) & full
+            yield row
+
+    size = math.isqrt(len(b)) + 1
+    firsts = [full]
+    for start in range(0, len(b), size):
+        *_, last = rows_after(firsts[-1], b[start : start + size])
+        firsts.append(last)
+    found, i = set(), len(a) - 1
+    for block in range(len(firsts) - 2, -1, -1):
+        items = b[block * size : (block + 1) * size]
+        rows = [firsts[block], *rows_after(firsts[block], items)]
+        j = len(items)
+        while i >= 0 and j:
+            if rows[j] >> i & 1:
+                i -= 1
+            elif not rows[j - 1] >> i & 1:
+                j -= 1
+            else:
+                found.add(i)
+                i, j = i - 1, j - 1
     return found
 
 
+def _bits(places: list[int], length: int) -> int:
+    """An integer with the bits at ``places`` set."""
+    held = bytearray(length // 8 + 1)
+    for i in places:
+        held[i >> 3] |= 1 << (i & 7)
+    return int.from_bytes(held, "little")
+
+
 def main_text(lines: list[Line], neighbour: list[Line]) -> str:
     """The page's own lines: those of its articles, or of the whole page if it has none."""
     template = lambda of: [line for line in of if not line.main or line.aside]

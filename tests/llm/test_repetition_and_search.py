@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -198,6 +199,22 @@ def test_names_inside_an_article_count_as_a_whole():
     assert html.main_text(lines, []) == "One\n\nTwo\n\nThree"
 
 
+def test_pages_of_very_many_lines_are_compared_in_little_memory():
+    own, other = ([f"{i}" if i % 3 else f"{i} of {page}" for i in range(40_000)] for page in "ab")
+    tracemalloc.start()
+    shared = html.common_lines(own, other)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert shared == {i for i in range(40_000) if i % 3}
+    assert peak < 40 << 20
+
+
+def test_very_many_unclosed_tags():
+    # Any search through the open tags would take minutes here.
+    lines = html.page_lines("<article>" + "<div>x</b>" * 60_000 + "</article>y")
+    assert len(lines) == 60_001 and lines[-2].main and not lines[-1].main
+
+
 def test_deep_segments_are_told_apart(spark):
     urls = [f"http://a.net/p/q/r/s/{kind}/x{i}" for kind in ("ads", "news") for i in range(200)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
