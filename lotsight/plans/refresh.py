@@ -186,14 +186,19 @@ GOLD_DIMENSIONS = {
 
 
 def gold_frames(spark: SparkSession, silver: SilverRun, wh: Warehouse) -> dict[str, DataFrame]:
-    """The three Gold tables of one Silver run: the fact joined back to its own dimensions
-    (only those each table groups on; size-checked broadcasts)."""
+    """The three Gold tables of one Silver run.
+
+    Lots are grouped on the fact's ids, which stand for one name each, so no name is shuffled with
+    them; only the finished rows are joined to their dimensions (size-checked broadcasts)."""
     dims = {table: silver.table(spark, f"{wh.silver}.{table}") for table, _, _ in DIMENSIONS.values()}
     fact = silver.table(spark, f"{wh.silver}.fact_supply_inventory")
-    return {
-        f"{wh.gold}.{name}": build(attach_names(fact, dims, GOLD_DIMENSIONS[name]))
-        for name, build in GOLD_TABLES.items()
-    }
+
+    def frame(build: Callable[[DataFrame], DataFrame], tables: list[str]) -> DataFrame:
+        ids = {name: id_column for table, id_column, name in DIMENSIONS.values() if table in tables}
+        grouped = build(fact.withColumnsRenamed({id_column: name for name, id_column in ids.items()}))
+        return attach_names(grouped.withColumnsRenamed(ids), dims, tables).select(grouped.columns)
+
+    return {f"{wh.gold}.{name}": frame(build, GOLD_DIMENSIONS[name]) for name, build in GOLD_TABLES.items()}
 
 
 def gold_kpi_refresh(

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from lotsight import jobs
 from lotsight.operators.ranking import dense_index
+from lotsight.plans import refresh
+from lotsight.session import new_work_dir
+from lotsight.sources.tables import read_lots
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 READ_ONLY = [
@@ -76,3 +79,12 @@ def test_catalog_join_is_broadcast_when_small(spark, small_root):
 def test_imputed_costs_deduplicate_lots_once(spark, small_root):
     """The result reads the staged lots; the landed lines were read and shuffled before."""
     assert "supply_lots" not in plan_text(jobs.impute_unit_cost(spark, small_root))
+
+
+def test_stored_gold_tables_are_grouped_before_names_are_joined(spark, small_root):
+    wh = refresh.Warehouse(new_work_dir(spark, "test-gold-plan"), silver="gold_plan_silver", gold="gold_plan")
+    run = refresh.silver_star_build(spark, read_lots(spark, small_root), wh)
+    for name, frame in refresh.gold_frames(spark, run, wh).items():
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        if "Join" in plan:
+            assert plan.index("Join") < plan.index("Aggregate"), name
