@@ -9,6 +9,10 @@ Spark plans it with a map-side ``WindowGroupLimit`` before the shuffle, so every
 keeps only its newest line per key: a record id landing millions of times still moves one
 row per map task. Column pruning reaches below the window, so only the columns a query
 uses are shuffled.
+
+That limit sorts the rows of a whole map task. For a few columns this is cheap; with most columns
+of a lot it spills to disk, to save the few lines that are outdated. Callers that keep such
+``wide`` rows deal them out by key first, so only the rows of one shuffle partition are sorted.
 """
 
 from __future__ import annotations
@@ -30,15 +34,17 @@ def oldest_first() -> tuple[Column, Column]:
     return (F.col("loaded_at").asc(), F.col("batch_id").asc())
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep the first row per key under ``order`` (one row per key, no ties kept)."""
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], wide: bool = False) -> DataFrame:
+    """Keep the first row per key under ``order`` (one row per key, no ties kept); ``wide`` rows are
+    sorted after the shuffle only."""
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    dealt = df.repartition(*keys) if wide else df
+    return dealt.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def current_lots(lines: DataFrame) -> DataFrame:
+def current_lots(lines: DataFrame, wide: bool = False) -> DataFrame:
     """One row per ``record_id``: its newest landed line."""
-    return first_per_key(lines, ["record_id"], newest_first())
+    return first_per_key(lines, ["record_id"], newest_first(), wide)
 
 
 def first_landings(lines: DataFrame) -> DataFrame:
@@ -53,14 +59,14 @@ def has_all_names(names: Sequence[str] = NAME_COLUMNS) -> Column:
     return cond
 
 
-def fact_lots(lines: DataFrame) -> DataFrame:
+def fact_lots(lines: DataFrame, wide: bool = False) -> DataFrame:
     """Current lots whose five names are all present: the rows of the Silver fact.
 
     The presence test is evaluated before the dedup shuffle, so names a query does not
     group on (long item descriptions, say) are pruned from the scan instead of being
     shuffled only to be tested for null."""
     flagged = lines.withColumn("_named", has_all_names())
-    return current_lots(flagged).where(F.col("_named")).drop("_named")
+    return current_lots(flagged, wide).where(F.col("_named")).drop("_named")
 
 
 def missing_names(names: Sequence[str] = NAME_COLUMNS) -> Column:
@@ -87,7 +93,6 @@ def rejected_lots(lines: DataFrame) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (record_id, batch_id): copies inside one file collapse to one line.
 
-    Planned like the newest-version dedup (a first-row window with a map-side limit), which
-    keeps the work hash- and sort-light: ``dropDuplicates`` would carry every text column
-    through a sort-based aggregate."""
-    return first_per_key(lines, ["record_id", "batch_id"], [F.col("loaded_at").desc()])
+    Planned like the newest-version dedup of wide rows: ``dropDuplicates`` would carry every text
+    column through a sort-based aggregate."""
+    return first_per_key(lines, ["record_id", "batch_id"], [F.col("loaded_at").desc()], wide=True)

@@ -56,6 +56,19 @@ def test_dedup_limits_map_side_and_prunes_columns(spark, small_root):
         assert unused not in scan
 
 
+def sorted_before_shuffle(plan: str) -> bool:
+    """Whether map tasks sort lines before these are dealt out by lot. A map task may hold far more
+    lines than a shuffle partition, and would spill them to disk."""
+    _, shuffle, below = plan.partition("Exchange hashpartitioning(record_id")
+    assert shuffle
+    return "Sort" in below
+
+
+@pytest.mark.parametrize("name", ["quarantine_summary", "lot_stream_ingest"])
+def test_wide_lines_are_sorted_after_their_shuffle(spark, small_root, name):
+    assert not sorted_before_shuffle(plan_text(getattr(jobs, name)(spark, small_root)))
+
+
 def test_surrogate_ids_are_dense_over_many_partitions(spark):
     names = spark.range(0, 20_000, 1, 50).select(F.format_string("name %05d", F.col("id") * 7919 % 20_000).alias("name"))
     merging = "spark.sql.adaptive.coalescePartitions.enabled"
