@@ -32,8 +32,8 @@ from lotsight.streaming import lots as lots_stream
 from lotsight.sources.writers import create_namespaces
 
 
-def _fact(spark: SparkSession, root: str) -> DataFrame:
-    return fact_lots(read_lots(spark, root))
+def _fact(spark: SparkSession, root: str, wide: bool = False) -> DataFrame:
+    return fact_lots(read_lots(spark, root), wide)
 
 
 # Gold KPI tables --------------------------------------------------------------------------
@@ -486,7 +486,7 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def ward_transfer_plan(spark: SparkSession, root: str) -> DataFrame:
     """Units of each lot with 0 to 10 days left that should move to another ward of its hospital."""
-    return transfers.ward_transfer_plan(_fact(spark, root))
+    return transfers.ward_transfer_plan(_fact(spark, root, wide=True))
 
 
 def transfer_booking(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

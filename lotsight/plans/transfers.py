@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from lotsight.functions.ids import format_record_id, record_number
 from lotsight.functions.money import stock_value_cents
-from lotsight.operators.dedup import current_lots, fact_lots
+from lotsight.operators.dedup import current_lots, has_all_names
 from lotsight.operators.ranking import dense_index
+from lotsight.operators.star import sized_broadcast
 from lotsight.plans.stock import units_used
 from lotsight.policy import DEFAULT_POLICY
 from lotsight.session import stage
@@ -93,24 +94,24 @@ def transfer_booking(lines: DataFrame, table: str, root: str) -> DataFrame:
     highest in ``lines``. Booking starts from the landed lines, never from the stock table, so a job
     that is run again writes the same stock and books no transfer twice."""
     spark = lines.sparkSession
-    current = stage(current_lots(lines).select("record_id", *BOOKED_COLUMNS), "booking")
-    plan = stage(ward_transfer_plan(fact_lots(lines)).select("record_id", "to_ward", "units"), "booking-plan")
+    current = stage(current_lots(lines, wide=True).select("record_id", *BOOKED_COLUMNS), "booking")
+    plan = stage(ward_transfer_plan(current.where(has_all_names())).select("record_id", "to_ward", "units"), "booking-plan")
     highest = lines.agg(F.coalesce(F.max(record_number("record_id")), F.lit(0))).first()[0]
-    numbered = dense_index(plan, [F.col("record_id").asc(), F.col("to_ward").asc()], out="_n")
+    numbered = stage(dense_index(plan, [F.col("record_id").asc(), F.col("to_ward").asc()], out="_n"), "booking-numbers")
     value = stock_value_cents("unit_cost_usd", "qty_remaining")
 
     left = plan.groupBy("record_id").agg(F.sum("units").cast("int").alias("_left"))
     less = lambda c: (F.col(c) - F.coalesce("_left", F.lit(0))).alias(c)
     changed = {"qty_received": less("qty_received"), "qty_remaining": less("qty_remaining")}
     old = (
-        current.join(left, "record_id", "left")
+        current.join(sized_broadcast(left), "record_id", "left")
         .select("record_id", F.lit(None).cast("string").alias("source_record_id"), *[changed.get(c, c) for c in BOOKED_COLUMNS], "_left")
         .withColumn("waste_value_usd", F.when(F.col("_left").isNull(), F.col("waste_value_usd")).otherwise(value))
         .drop("_left")
     )
     moved = {"ward": F.col("to_ward").alias("ward")} | {c: F.col("units").cast("int").alias(c) for c in ("qty_received", "qty_remaining")}
     new = (
-        current.join(numbered, "record_id")
+        current.join(sized_broadcast(numbered), "record_id")
         .select(
             format_record_id(F.col("_n") + F.lit(highest)).alias("record_id"),
             F.col("record_id").alias("source_record_id"),

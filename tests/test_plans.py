@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotsight import jobs
 from lotsight.operators.ranking import dense_index
-from lotsight.plans import refresh
+from lotsight.plans import refresh, transfers
 from lotsight.session import new_work_dir
 from lotsight.sources.tables import read_lots
 
@@ -69,6 +69,25 @@ def test_wide_lines_are_sorted_after_their_shuffle(spark, small_root, name):
     assert not sorted_before_shuffle(plan_text(getattr(jobs, name)(spark, small_root)))
 
 
+STORING = [
+    ("transfer_booking", transfers, "stage"),
+]
+
+
+@pytest.mark.parametrize("name, module, step", STORING)
+def test_wide_lots_are_stored_without_an_early_sort(spark, small_root, monkeypatch, name, module, step):
+    plans, original = [], getattr(module, step)
+
+    def watched(df, *args, **kwargs):
+        out = original(df, *args, **kwargs)
+        plans.append(plan_text(df if step == "stage" else out))
+        return out
+
+    monkeypatch.setattr(module, step, watched)
+    getattr(jobs, name)(spark, small_root)
+    assert not sorted_before_shuffle(plans[0])
+
+
 def test_surrogate_ids_are_dense_over_many_partitions(spark):
     names = spark.range(0, 20_000, 1, 50).select(F.format_string("name %05d", F.col("id") * 7919 % 20_000).alias("name"))
     merging = "spark.sql.adaptive.coalescePartitions.enabled"
