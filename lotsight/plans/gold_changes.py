@@ -22,6 +22,7 @@ from lotsight.functions.expiry import is_at_risk_band, is_critical, is_within_ri
 from lotsight.functions.money import exact, round_exact, stock_value
 from lotsight.functions.predicates import is_true
 from lotsight.operators.dedup import current_lots, has_all_names
+from lotsight.operators.star import sized_broadcast
 from lotsight.plans.refresh import Warehouse, new_run_id
 from lotsight.schemas import LOT_SCHEMA
 from lotsight.session import stage
@@ -87,6 +88,15 @@ def _added_up(changes: DataFrame) -> DataFrame:
     return changes.groupBy("table_name", *_KEYS).agg(*[F.sum(c).alias(c) for c in sums])
 
 
+def _lines_of_lots_again(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The ``earlier`` lines of lots that have ``later`` lines too.
+
+    Ids alone tell which lots these are. Mostly they are few enough to be broadcast, which their
+    measured size decides, so the earlier lines stay where they are."""
+    again = stage(later.select("record_id").join(earlier.select("record_id"), "record_id", "left_semi").distinct(), "lots-again")
+    return earlier.join(sized_broadcast(again), "record_id", "left_semi").select(*earlier.columns)
+
+
 def refresh_gold(spark: SparkSession, source: str, wh: Warehouse) -> dict[str, DataFrame]:
     """Take in the landed files of ``source`` not taken before and update the Gold tables.
 
@@ -100,8 +110,8 @@ def refresh_gold(spark: SparkSession, source: str, wh: Warehouse) -> dict[str, D
     lines = read_if_written(spark, lines_path, _STORED_LINES)
     earlier, later = lines.where(F.col("refresh") <= done), lines.where(F.col("refresh") > done)
     if published is None or not later.isEmpty():
-        touched = stage(earlier.join(later.select("record_id"), "record_id", "left_semi").select(*later.columns), "changed-lots")
-        sums = _change_sums(current_lots(touched), current_lots(touched.unionByName(later)))
+        touched = stage(_lines_of_lots_again(earlier, later), "changed-lots")
+        sums = _change_sums(current_lots(touched, wide=True), current_lots(touched.unionByName(later), wide=True))
         if published is not None:
             sums = _added_up(published.drop("refresh").unionByName(sums))
         # Groups left without lots stay in the sums, so that these always tell the last refresh.

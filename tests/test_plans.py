@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotsight import jobs
 from lotsight.operators.ranking import dense_index
-from lotsight.plans import refresh, transfers
+from lotsight.plans import gold_changes, refresh, transfers
 from lotsight.session import new_work_dir
 from lotsight.sources.tables import read_lots
 
@@ -88,6 +88,23 @@ def test_wide_lots_are_stored_without_an_early_sort(spark, small_root, monkeypat
     assert not sorted_before_shuffle(plans[0])
 
 
+def test_few_changes_do_not_shuffle_the_stored_lots(spark, small_root, monkeypatch):
+    """Booked transfers, and lots that landed again, come to the large table, not the other way round."""
+    plans = {}
+    book, keep = transfers.table_overwrite, gold_changes.stage
+    monkeypatch.setattr(transfers, "table_overwrite", lambda df, *args: (plans.update(booked=plan_text(df)), book(df, *args)))
+    monkeypatch.setattr(gold_changes, "stage", lambda df, purpose: (plans.update({purpose: plan_text(df)}), keep(df, purpose))[1])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs.transfer_booking(spark, small_root)
+        jobs.incremental_gold_refresh(spark, small_root)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for step in ("booked", "changed-lots"):
+        assert "BroadcastHashJoin" in plans[step] and "SortMergeJoin" not in plans[step], step
+
+
 def test_surrogate_ids_are_dense_over_many_partitions(spark):
     names = spark.range(0, 20_000, 1, 50).select(F.format_string("name %05d", F.col("id") * 7919 % 20_000).alias("name"))
     merging = "spark.sql.adaptive.coalescePartitions.enabled"
