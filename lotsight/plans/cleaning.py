@@ -83,7 +83,7 @@ def cleaned_lot_build(lines: DataFrame, out: str, as_of: dt.date = DEFAULT_POLIC
     Expiry date, days left, expired flag, month and waste follow from receipt, shelf life,
     quantity and cost; the landed values of these columns are ignored."""
     spark = lines.sparkSession
-    current = stage(current_lots(lines).drop("batch_id", "loaded_at"), "cleaning")
+    current = stage(current_lots(lines, wide=True).drop("batch_id", "loaded_at"), "cleaning")
     replaced_spellings(current).write.parquet(f"{out}/spellings")
     named = stage(_with_clean_names(current, spark.read.parquet(f"{out}/spellings")), "cleaning-names")
     days = F.col("days_until_expiry")
