@@ -273,7 +273,7 @@ def supplier_price_variance(spark: SparkSession, root: str) -> DataFrame:
 
 def critical_stock_redistribution(spark: SparkSession, root: str) -> DataFrame:
     """For every lot 0 to 10 days from expiry, the ward that uses its item most."""
-    return stock.critical_stock_redistribution(_fact(spark, root), horizon=10)
+    return stock.critical_stock_redistribution(_fact(spark, root, wide=True), horizon=10)
 
 
 def fifo_breaches(spark: SparkSession, root: str) -> DataFrame:
