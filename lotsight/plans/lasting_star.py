@@ -55,7 +55,7 @@ def refresh_star(lines: DataFrame, namespace: str, root: str, run_id: str) -> No
     switch to them after the last one is written, so a run that fails leaves the earlier star."""
     spark = lines.sparkSession
     create_star(spark, namespace, root)
-    current = stage(current_lots(lines), "star-lots")
+    current = stage(current_lots(lines, wide=True), "star-lots")
     published = [
         spark.table(f"{namespace}.{table}").select(F.lit(dim).alias("dimension"), F.col(id_col).alias("id"), F.col(name_col).alias("name"))
         for dim, (table, id_col, name_col) in DIMENSIONS.items()
