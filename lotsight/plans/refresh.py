@@ -112,7 +112,7 @@ class SilverRun:
 def stage_current_lots(lines: DataFrame, path: str) -> DataFrame:
     """Write the newest version of each lot once and read it back: the dimensions, the fact
     and the rejects all start from this copy instead of re-running the dedup shuffle."""
-    current_lots(lines).write.mode("errorifexists").parquet(path)
+    current_lots(lines, wide=True).write.mode("errorifexists").parquet(path)
     return lines.sparkSession.read.schema(LOT_SCHEMA).parquet(path)
 
 

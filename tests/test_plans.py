@@ -74,6 +74,7 @@ STORING = [
     ("cleaned_lot_build", cleaning, "stage"),
     ("transfer_booking", transfers, "stage"),
     ("lasting_star_refresh", lasting_star, "stage"),
+    ("fact_csv_export", refresh, "current_lots"),
 ]
 
 
