@@ -307,7 +307,7 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 def current_snapshot(spark: SparkSession, state: str) -> DataFrame:
     """The merged current-lots table: the newest line per record (empty before the first merge)."""
-    return current_lots(read_if_written(spark, f"{state}/lines", LOT_SCHEMA))
+    return current_lots(read_if_written(spark, f"{state}/lines", LOT_SCHEMA), wide=True)
 
 
 def incremental_lot_merge(spark: SparkSession, source: str, state: str, max_files_per_trigger: int | None = None) -> DataFrame:

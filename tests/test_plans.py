@@ -64,7 +64,7 @@ def sorted_before_shuffle(plan: str) -> bool:
     return "Sort" in below
 
 
-@pytest.mark.parametrize("name", ["quarantine_summary", "lot_stream_ingest"])
+@pytest.mark.parametrize("name", ["quarantine_summary", "lot_stream_ingest", "incremental_lot_merge"])
 def test_wide_lines_are_sorted_after_their_shuffle(spark, small_root, name):
     assert not sorted_before_shuffle(plan_text(getattr(jobs, name)(spark, small_root)))
 
