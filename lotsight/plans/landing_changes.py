@@ -22,7 +22,7 @@ def store_by_lot(lines: DataFrame, table: str, root: str) -> DataFrame:
     spark = lines.sparkSession
     create_namespaces(spark, [table.rpartition(".")[0]], root)
     (
-        current_lots(lines)
+        current_lots(lines, wide=True)
         .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "record_id")
         .sortBy("record_id")
         .option("path", f"{root}/{table.replace('.', '/')}")

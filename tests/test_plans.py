@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotsight import jobs
 from lotsight.operators.ranking import dense_index
-from lotsight.plans import cleaning, gold_changes, lasting_star, refresh, stock, transfers
+from lotsight.plans import cleaning, gold_changes, landing_changes, lasting_star, refresh, stock, transfers
 from lotsight.session import new_work_dir
 from lotsight.sources.tables import read_lots
 
@@ -74,6 +74,7 @@ STORING = [
     ("cleaned_lot_build", cleaning, "stage"),
     ("transfer_booking", transfers, "stage"),
     ("lasting_star_refresh", lasting_star, "stage"),
+    ("last_landing_changes", landing_changes, "current_lots"),
     ("fact_csv_export", refresh, "current_lots"),
 ]
 
