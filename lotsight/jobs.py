@@ -192,7 +192,7 @@ def hospital_month_waste(spark: SparkSession, root: str) -> DataFrame:
 
 def waste_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Total waste as five reports see it, checked against the monthly Gold table."""
-    return dashboard.waste_total_reconciliation(_fact(spark, root))
+    return dashboard.waste_total_reconciliation(_fact(spark, root, wide=True))
 
 
 def location_waste_matrix(spark: SparkSession, root: str) -> DataFrame:

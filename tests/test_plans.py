@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotsight import jobs
 from lotsight.operators.ranking import dense_index
-from lotsight.plans import cleaning, gold_changes, landing_changes, lasting_star, refresh, stock, transfers
+from lotsight.plans import cleaning, dashboard, gold_changes, landing_changes, lasting_star, refresh, stock, transfers
 from lotsight.session import new_work_dir
 from lotsight.sources.tables import read_lots
 
@@ -70,6 +70,7 @@ def test_wide_lines_are_sorted_after_their_shuffle(spark, small_root, name):
 
 
 STORING = [
+    ("waste_total_reconciliation", dashboard, "stage"),
     ("critical_stock_redistribution", stock, "stage"),
     ("cleaned_lot_build", cleaning, "stage"),
     ("transfer_booking", transfers, "stage"),
