@@ -283,7 +283,7 @@ def fifo_breaches(spark: SparkSession, root: str) -> DataFrame:
 
 def unused_stock_forecast(spark: SparkSession, root: str) -> DataFrame:
     """How much of every unexpired lot will expire unused at its ward's past rate of use."""
-    return stock.unused_stock_forecast(_fact(spark, root), as_of=DEFAULT_POLICY.as_of)
+    return stock.unused_stock_forecast(_fact(spark, root, wide=True), as_of=DEFAULT_POLICY.as_of)
 
 
 def lot_version_history(spark: SparkSession, root: str) -> DataFrame:
