@@ -278,7 +278,7 @@ def critical_stock_redistribution(spark: SparkSession, root: str) -> DataFrame:
 
 def fifo_breaches(spark: SparkSession, root: str) -> DataFrame:
     """Expired stock left over although newer lots were used before it expired."""
-    return stock.fifo_breaches(_fact(spark, root))
+    return stock.fifo_breaches(_fact(spark, root, wide=True))
 
 
 def unused_stock_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -72,6 +72,7 @@ def test_wide_lines_are_sorted_after_their_shuffle(spark, small_root, name):
 STORING = [
     ("waste_total_reconciliation", dashboard, "stage"),
     ("critical_stock_redistribution", stock, "stage"),
+    ("fifo_breaches", stock, "stage"),
     ("unused_stock_forecast", stock, "stage"),
     ("cleaned_lot_build", cleaning, "stage"),
     ("transfer_booking", transfers, "stage"),
