@@ -16,17 +16,18 @@ import re
 
 import numpy as np
 
-MAX_WORDS = 300_000
+MAX_WORDS = 600_000
 """Words an encoder remembers; at about 200 bytes each, this bounds its memory."""
 
 _SPACES = "\t-\r \x85\xa0  -     　"
 _RUN = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
 _OPEN_END = re.compile(f"[{_SPACES.replace(' ', '', 1)}] ")
 _APART = "\x02"
-"""Stands before punctuation that was parted from the word before it."""
-_MARK = re.compile(r"[!-&(-/:-@\[-`{-~](?<=[^\W_].)(?= |\Z)")
-"""ASCII punctuation between a letter or digit and a space, but no apostrophe: always a pre-token of
-its own, so ``word`` and ``word,`` need only one place in a table."""
+"""Stands before what was parted from the word before it without a space."""
+_MARK = re.compile(r"[\r\n!-&(-/:-@\[-`{-~](?:(?<=[^\W_][^\r\n])(?=[ \r\n]|\Z)|(?<=\S[\r\n])[\r\n]*)")
+"""Where words part without a space. ASCII punctuation between a letter or digit and a space or line
+end, but no apostrophe, is always a pre-token of its own, and so is what ends at a line's end. So
+``word`` and ``word,`` need only one place in a table, and the last word of a line none with the next."""
 
 
 def default_vocabulary(name: str = "byte_bpe_50k.json") -> str:
@@ -110,7 +111,8 @@ class TokenEncoder:
         last = b""
         if None in ids or first != first.rstrip() or not first:
             if words and words[-1] != words[-1].rstrip():
-                last = self._whole(" " + words.pop())
+                word = words.pop()
+                last = self._whole(word[1:] if word[0] == _APART else " " + word)
                 ids.pop()
             new = {word for word, found in zip(words, ids) if found is None}
             if not first or "" in new or _OPEN_END.search(" ".join([first, *new, ""])):
@@ -118,7 +120,8 @@ class TokenEncoder:
                 return b"".join([self._plain(run) for run in _RUN.findall(text)])
             if new:
                 marks = [word for word in new if word[0] == _APART]
-                known.update({mark: self._whole(mark[1:]) for mark in marks})
+                found = self._tokenizer.encode_batch_fast([mark[1:] for mark in marks], add_special_tokens=False)
+                known.update({mark: self._pack(each.ids) for mark, each in zip(marks, found)})
                 self._learn(list(new.difference(marks)))
                 ids = [known[word] if found is None else found for word, found in zip(words, ids)]
         return self._whole(first) + b"".join(ids) + last

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 import corpus_pipeline
 from lotsight.llm import fingerprints, html, idfiles, packing, simhash, tokencounts, topk, toxicity, urltree
 from lotsight.llm.mixing import mix_sources, mixed_documents
-from lotsight.llm.tokens import default_vocabulary, encoder
+from lotsight.llm.tokens import TokenEncoder, default_vocabulary, encoder
 
 SCHEMA = "doc_id long, text string, source string, place string, mark string, size string"
 WORDS = ["alpha", "beta", "it's", "Été", "x1", "the", "of", "日本", "a,b", "don't", "-", "…"]
@@ -66,6 +66,18 @@ def test_encoder_equals_the_tokenizer(token_ids):
             assert np.frombuffer(encode.encode(text), encode.dtype).tolist() == token_ids(text), text
 
 
+def test_words_at_line_ends_are_remembered_apart(token_ids):
+    with open(default_vocabulary(), "rb") as file:
+        encode = TokenEncoder(file.read())
+    words = ["alpha", "beta", "gamma", "delta", "omega"]
+    for last, first in itertools.product(words, words):
+        for end in ("\n", ".\n", ",\r\n"):
+            text = f"so {last}{end}{first} it is{end}"
+            assert np.frombuffer(encode.encode(text), "<u2").tolist() == token_ids(text)
+    # Each word once after a space and once after either line end, "it", "is" and two signs.
+    assert len(encode._after_space) == 3 * len(words) + 4
+
+
 def test_markers_can_be_ordinary_text(token_ids):
     with open(default_vocabulary(), "rb") as file:
         vocabulary = file.read()
