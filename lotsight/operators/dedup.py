@@ -11,20 +11,25 @@ row per map task. Column pruning reaches below the window, so only the columns a
 uses are shuffled.
 
 That limit sorts the rows of a whole map task. For a few columns this is cheap; with most columns
-of a lot it spills to disk, to save the few lines that are outdated. Callers that keep such
-``wide`` rows deal them out by key first, so only the rows of one shuffle partition are sorted.
+of a lot it spills to disk, to save the few lines that are outdated. For callers that keep such
+``wide`` rows, the keys that stand in several rows are found first, from the keys alone. Only rows
+with these keys are shuffled, and sorted afterwards; all others stay where they were read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from lotsight.schemas import NAME_COLUMNS
+from lotsight.session import stage
 
+MOST_REPEATED_KEYS = 16_000_000
+"""Up to so many repeated keys are brought to the rows, at four bytes each; with more, all rows are shuffled."""
 
+_CODE_LISTS = 1 << 18
 
 def newest_first() -> tuple[Column, Column]:
     return (F.col("loaded_at").desc(), F.col("batch_id").desc())
@@ -34,12 +39,41 @@ def oldest_first() -> tuple[Column, Column]:
     return (F.col("loaded_at").asc(), F.col("batch_id").asc())
 
 
+def _key_code(keys: Sequence[str]) -> Column:
+    """A 32-bit code of a key, nulls included. Keys may share one."""
+    return F.hash(F.xxhash64(*keys))
+
+
+def _code_list(code: Column) -> Column:
+    return F.pmod(code, F.lit(_CODE_LISTS))
+
+
+def split_repeated(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame]:
+    """``df`` in two parts: rows whose key no other row has, and the rest, with all rows of every
+    repeated key. The first part is None if too many keys are repeated to tell the rows apart
+    without a shuffle.
+
+    A key that shares its code with a repeated one goes to the second part, too."""
+    repeated = df.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    codes = repeated.select(F.hash("_key").alias("_code"))
+    lists = codes.groupBy(_code_list(F.col("_code")).alias("_list")).agg(F.collect_list("_code").alias("_codes"))
+    seen = Observation()
+    lists = stage(lists.observe(seen, F.sum(F.size("_codes")).alias("keys")), "repeated-keys")
+    if (seen.get["keys"] or 0) > MOST_REPEATED_KEYS:
+        return None, df
+    listed = df.join(F.broadcast(lists), _code_list(_key_code(keys)) == F.col("_list"), "left")
+    is_repeated = F.coalesce(F.array_contains("_codes", _key_code(keys)), F.lit(False))
+    return listed.where(~is_repeated).select(df.columns), listed.where(is_repeated).select(df.columns)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], wide: bool = False) -> DataFrame:
-    """Keep the first row per key under ``order`` (one row per key, no ties kept); ``wide`` rows are
-    sorted after the shuffle only."""
+    """Keep the first row per key under ``order`` (one row per key, no ties kept). Of ``wide`` rows,
+    only those with a repeated key are shuffled, and sorted after that."""
+    single, rest = split_repeated(df, keys) if wide else (None, df)
     w = Window.partitionBy(*keys).orderBy(*order)
-    dealt = df.repartition(*keys) if wide else df
-    return dealt.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    dealt = rest.repartition(*keys) if wide else rest
+    first = dealt.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return first if single is None else single.unionByName(first)
 
 
 def current_lots(lines: DataFrame, wide: bool = False) -> DataFrame:

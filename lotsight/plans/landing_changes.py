@@ -15,14 +15,14 @@ from lotsight.sources.writers import create_namespaces
 def store_by_lot(lines: DataFrame, table: str, root: str) -> DataFrame:
     """Write the newest line of each lot as ``table``, bucketed and sorted by ``record_id``.
 
-    There are as many buckets as the session has shuffle partitions: choosing the newest lines
-    already deals the lots out so, and each bucket becomes one file without another shuffle. Set
+    There are as many buckets as the session has shuffle partitions: lines are dealt out so before the
+    newest are chosen, and each bucket becomes one file without another shuffle. Set
     that number for the size of the stock; joins in sessions with the same setting leave the table
     where it is."""
     spark = lines.sparkSession
     create_namespaces(spark, [table.rpartition(".")[0]], root)
     (
-        current_lots(lines, wide=True)
+        current_lots(lines.repartition("record_id"))
         .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "record_id")
         .sortBy("record_id")
         .option("path", f"{root}/{table.replace('.', '/')}")
