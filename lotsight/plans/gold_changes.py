@@ -27,7 +27,7 @@ from lotsight.plans.refresh import Warehouse, new_run_id
 from lotsight.schemas import LOT_SCHEMA
 from lotsight.session import stage
 from lotsight.sources.tables import read_if_written
-from lotsight.sources.writers import create_namespaces, safe_publish
+from lotsight.sources.writers import create_namespaces, few_partitions, safe_publish
 from lotsight.streaming.lots import append_landed, lot_stream
 
 GROUPS = {
@@ -106,7 +106,8 @@ def refresh_gold(spark: SparkSession, source: str, wh: Warehouse) -> dict[str, D
     published = spark.table(name) if spark.catalog.tableExists(name) else None
     done = 0 if published is None else published.agg(F.max("refresh")).first()[0] or 0
     numbered = lot_stream(spark, source).withColumn("refresh", F.lit(done + 1))
-    append_landed(numbered, lines_path, f"{wh.root}/_lots_checkpoint", partition_by=["refresh"])
+    with few_partitions(spark):
+        append_landed(numbered, lines_path, f"{wh.root}/_lots_checkpoint", partition_by=["refresh"])
     lines = read_if_written(spark, lines_path, _STORED_LINES)
     earlier, later = lines.where(F.col("refresh") <= done), lines.where(F.col("refresh") > done)
     if published is None or not later.isEmpty():

@@ -7,6 +7,7 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lotsight.operators.dedup import current_lots, fact_lots
@@ -211,6 +212,22 @@ def test_quarantine_splits_every_distinct_line(spark, lines):
     assert clean.select("record_id", "batch_id").intersect(quarantined.select("record_id", "batch_id")).count() == 0
 
 
+def test_quarantine_is_written_without_sorting_lines(spark, lines, monkeypatch):
+    """Spark sorts what it writes to partitions unless told otherwise; whole lines would spill to disk."""
+    work = new_work_dir(spark, "test-unsorted")
+    spark.sql(f"CREATE TABLE sorted_or_not (id BIGINT, reason BIGINT) USING parquet PARTITIONED BY (reason) LOCATION '{work}/table'")
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained(writer, path, *args, **options):
+        if path == f"{work}/out":
+            plans.append(spark.sql("EXPLAIN INSERT INTO sorted_or_not SELECT id, id % 2 FROM range(9)").first()[0])
+        return write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    refresh.lot_quality_quarantine(spark, lines, f"{work}/out")
+    assert len(plans) == 1 and "WriteFiles" in plans[0] and "Sort" not in plans[0]
+
+
 def test_failed_silver_run_leaves_published_tables(spark, lines):
     wh = refresh.Warehouse(new_work_dir(spark, "test-silver-failure"))
     run = refresh.silver_star_build(spark, lines, wh)
