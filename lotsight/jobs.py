transfer_booking: read the stored lots three times instead of six

Symptom: Booking 3.9 million landed lines read 42.7 million rows, over ten times the input.
Evidence: The lots were stored twice for the plan, each ward's use was summed up twice, the landed lines were read again for the highest record id, and old and new lots came from a read each.
Fix: The plan reads the lots as booking stores them and sums each ward up once. The highest id is noted while the lots are stored, and one join gives both the old and the new lots. The ward_transfer_plan job stores its lots itself.
Effect: at 1 GB of input CPU 1638 -> 1190 s, shuffle 3.79 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 7.16 -> 4.99 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7336 -> 5630 s, shuffle 44.35 -> 41.90 GB, spill 0.00 -> 0.00 GB, read 45.46 -> 32.49 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1224 -> 1045 s, shuffle 3.61 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 7.13 -> 4.97 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -25,7 +25,7 @@ from lotsight.plans import (
 )
 from lotsight.policy import DEFAULT_POLICY
 from lotsight.schemas import NAME_COLUMNS
-from lotsight.session import new_work_dir
+from lotsight.session import new_work_dir, stage
 from lotsight.sources import writers
 from lotsight.sources.tables import read_batches, read_catalog, read_lots, read_rules, table_path
 from lotsight.streaming import lots as lots_stream
@@ -486,7 +486,8 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def ward_transfer_plan(spark: SparkSession, root: str) -> DataFrame:
     """Units of each lot with 0 to 10 days left that should move to another ward of its hospital."""
-    return transfers.ward_transfer_plan(_fact(spark, root, wide=True))
+    fact = _fact(spark, root, wide=True).select(*transfers.PLANNED_COLUMNS)
+    return transfers.ward_transfer_plan(stage(fact, "transfers"))
 
 
 def transfer_booking(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from lotsight.functions.ids import format_record_id, record_number
@@ -18,6 +18,11 @@ from lotsight.policy import DEFAULT_POLICY
 from lotsight.session import stage
 from lotsight.sources.writers import create_namespaces, table_overwrite
 
+PLANNED_COLUMNS = (
+    "record_id", "hospital_name", "item_name", "ward", "received_date", "days_until_expiry", "qty_received", "qty_remaining",
+)
+"""What the transfer plan needs to know of each lot."""
+
 BOOKED_COLUMNS = (
     "hospital_name", "ward", "supplier_name", "category", "item_name", "received_date", "expiry_date",
     "days_until_expiry", "qty_received", "qty_remaining", "unit_cost_usd", "waste_value_usd",
@@ -39,10 +44,11 @@ def ward_transfer_plan(
     are laid end to end in the same order, and so are the other wards' unmet needs, largest first.
     Where a lot's stretch and a ward's stretch of that line overlap, the units move. Both kinds of
     stretches are marked by where they start, so one window finds all overlaps, and no lot meets a
-    ward that it gives nothing to."""
+    ward that it gives nothing to.
+
+    ``fact`` is read for the wards and for their critical lots, so pass a stored table."""
     item, place = ["hospital_name", "item_name"], ["hospital_name", "item_name", "ward"]
-    columns = ["record_id", *place, "received_date", "days_until_expiry", "qty_received", "qty_remaining"]
-    lots = stage(fact.select(*columns), "transfers")
+    lots = fact.select(*PLANNED_COLUMNS)
     observed = F.greatest(F.datediff(F.lit(as_of), F.min("received_date")), F.lit(1))
     critical = F.col("days_until_expiry").between(0, horizon) & (F.col("qty_remaining") > 0)
     wards = (
@@ -53,9 +59,11 @@ def ward_transfer_plan(
     up_to = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
     first_out = ["days_until_expiry", "record_id"]
     units = F.col("qty_remaining").cast("bigint")
+    # Only wards with critical stock can spare any. Asking for it here also lets both uses of the wards read
+    # the same columns, so Spark sums the lots up once.
     spare = (
         lots.where(critical)
-        .join(wards.select(*place, "_need"), place)
+        .join(wards.where("_own is not null").select(*place, "_need"), place)
         .withColumn("_units", _beyond(F.sum(units).over(up_to(*place).orderBy(*first_out)), units, F.col("_need")))
         .where("_units > 0")
         .withColumn("_end", F.sum("_units").over(up_to(*item).orderBy(*first_out)))
@@ -94,31 +102,32 @@ def transfer_booking(lines: DataFrame, table: str, root: str) -> DataFrame:
     highest in ``lines``. Booking starts from the landed lines, never from the stock table, so a job
     that is run again writes the same stock and books no transfer twice."""
     spark = lines.sparkSession
-    current = stage(current_lots(lines, wide=True).select("record_id", *BOOKED_COLUMNS), "booking")
+    seen = Observation()
+    current = current_lots(lines, wide=True).select("record_id", *BOOKED_COLUMNS)
+    current = stage(current.observe(seen, F.max(record_number("record_id")).alias("highest")), "booking")
     plan = stage(ward_transfer_plan(current.where(has_all_names())).select("record_id", "to_ward", "units"), "booking-plan")
-    highest = lines.agg(F.coalesce(F.max(record_number("record_id")), F.lit(0))).first()[0]
+    highest = seen.get["highest"] or 0
     numbered = stage(dense_index(plan, [F.col("record_id").asc(), F.col("to_ward").asc()], out="_n"), "booking-numbers")
-    value = stock_value_cents("unit_cost_usd", "qty_remaining")
 
-    left = plan.groupBy("record_id").agg(F.sum("units").cast("int").alias("_left"))
-    less = lambda c: (F.col(c) - F.coalesce("_left", F.lit(0))).alias(c)
-    changed = {"qty_received": less("qty_received"), "qty_remaining": less("qty_remaining")}
-    old = (
-        current.join(sized_broadcast(left), "record_id", "left")
-        .select("record_id", F.lit(None).cast("string").alias("source_record_id"), *[changed.get(c, c) for c in BOOKED_COLUMNS], "_left")
-        .withColumn("waste_value_usd", F.when(F.col("_left").isNull(), F.col("waste_value_usd")).otherwise(value))
-        .drop("_left")
-    )
-    moved = {"ward": F.col("to_ward").alias("ward")} | {c: F.col("units").cast("int").alias(c) for c in ("qty_received", "qty_remaining")}
-    new = (
-        current.join(sized_broadcast(numbered), "record_id")
+    # A lot that gives units meets one row with their sum, for itself, and one row for each lot that it opens.
+    given = numbered.groupBy("record_id").agg(F.sum("units").alias("units"))
+    booked = numbered.unionByName(given, allowMissingColumns=True)
+    is_new, units = F.col("_n").isNotNull(), F.col("units").cast("int")
+    quantity = lambda c: F.when(is_new, units).otherwise(F.col(c) - F.coalesce(units, F.lit(0))).alias(c)
+    changed = {"ward": F.when(is_new, F.col("to_ward")).otherwise(F.col("ward")).alias("ward")}
+    changed |= {c: quantity(c) for c in ("qty_received", "qty_remaining")}
+    value = stock_value_cents("unit_cost_usd", "qty_remaining")
+    stock = (
+        current.join(sized_broadcast(booked), "record_id", "left")
         .select(
-            format_record_id(F.col("_n") + F.lit(highest)).alias("record_id"),
-            F.col("record_id").alias("source_record_id"),
-            *[moved.get(c, c) for c in BOOKED_COLUMNS],
+            F.when(is_new, format_record_id(F.col("_n") + F.lit(highest))).otherwise(F.col("record_id")).alias("record_id"),
+            F.when(is_new, F.col("record_id")).alias("source_record_id"),
+            *[changed.get(c, c) for c in BOOKED_COLUMNS],
+            "units",
         )
-        .withColumn("waste_value_usd", value)
+        .withColumn("waste_value_usd", F.when(F.col("units").isNull(), F.col("waste_value_usd")).otherwise(value))
+        .drop("units")
     )
     create_namespaces(spark, [table.rpartition(".")[0]], root)
-    table_overwrite(old.unionByName(new), table, f"{root}/{table.replace('.', '/')}")
+    table_overwrite(stock, table, f"{root}/{table.replace('.', '/')}")
     return spark.table(table)

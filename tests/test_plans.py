@@ -113,6 +113,21 @@ def test_few_changes_do_not_shuffle_the_stored_lots(spark, small_root, monkeypat
         assert "BroadcastHashJoin" in plans[step] and "SortMergeJoin" not in plans[step], step
 
 
+def test_booking_reads_the_stored_lots_three_times(spark, small_root, monkeypatch):
+    """Once to sum up the wards, once for the critical lots and once to write the stock."""
+    plans = {}
+    book, keep = transfers.table_overwrite, transfers.stage
+    monkeypatch.setattr(transfers, "table_overwrite", lambda df, *args: (plans.update(booked=plan_text(df)), book(df, *args)))
+    monkeypatch.setattr(transfers, "stage", lambda df, purpose: (plans.update({purpose: plan_text(df)}), keep(df, purpose))[1])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that plans show reuse before they run
+    try:
+        jobs.transfer_booking(spark, small_root)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    scans = lambda step: sum("FileScan" in line and "hospital_name" in line for line in plans[step].splitlines())
+    assert (scans("booking-plan"), scans("booked")) == (2, 1)
+
+
 def test_surrogate_ids_are_dense_over_many_partitions(spark):
     names = spark.range(0, 20_000, 1, 50).select(F.format_string("name %05d", F.col("id") * 7919 % 20_000).alias("name"))
     merging = "spark.sql.adaptive.coalescePartitions.enabled"

@@ -77,3 +77,23 @@ def test_booking_moves_units_into_new_lots_once(spark):
     units = lambda lots: sum(r.qty_remaining or 0 for r in lots)
     assert units(first) == units(fact for fact in lines.collect())
     assert len(first) == len(rows) + len(new) and fact_lots(lines).count() == len(rows) - 1
+
+
+def test_booking_keeps_lots_without_an_id_or_quantities(spark):
+    """A lot without an id can't be named as a source, so it stays as it is."""
+    used = lot("REC00001", "h", "b", "s", "c", "i", "2025-05-01", 60, 0, 2.0)
+    rows = [
+        used,
+        lot("REC00002", "h", "a", "s", "c", "i", "2025-05-31", 3, 4, 2.0, qty_received=4),
+        lot(None, "h", "a", "s", "c", "i", "2025-05-31", 3, 5, 2.0, qty_received=5),
+        lot("X9", "h", "c", "s", "c", "i", "2025-05-31", 3, None, None, qty_received=None),
+    ]
+    stock = transfers.transfer_booking(lots_frame(spark, [*rows, used]), "booking_odd.stock", new_work_dir(spark, "test-booking"))
+    got = [(r.record_id, r.source_record_id, r.ward, r.qty_received, r.qty_remaining, r.waste_value_usd) for r in stock.collect()]
+    assert sorted(got, key=repr) == sorted([
+        ("REC00001", None, "b", 100, 0, 0.0),
+        ("REC00002", None, "a", 0, 0, 0.0),
+        (None, None, "a", 5, 5, 10.0),
+        ("X9", None, "c", None, None, None),
+        ("REC00004", "REC00002", "b", 4, 4, 8.0),
+    ], key=repr)
