@@ -37,6 +37,9 @@ GROUPS = {
 }
 """The columns that each Gold table is grouped by."""
 
+MOST_LANDED_IDS = 1_000_000
+"""Up to so many ids of landed lots are brought to the earlier lines as they are."""
+
 _KEYS = [column for columns in GROUPS.values() for column in columns]
 _STORED_LINES = T.StructType([*LOT_SCHEMA.fields, T.StructField("refresh", T.IntegerType())])
 
@@ -91,9 +94,13 @@ def _added_up(changes: DataFrame) -> DataFrame:
 def _lines_of_lots_again(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The ``earlier`` lines of lots that have ``later`` lines too.
 
-    Ids alone tell which lots these are. Mostly they are few enough to be broadcast, which their
-    measured size decides, so the earlier lines stay where they are."""
-    again = stage(later.select("record_id").join(earlier.select("record_id"), "record_id", "left_semi").distinct(), "lots-again")
+    The ids that landed come to the earlier lines, so these are read once and stay where they are. If
+    very many landed, ids without an earlier line are dropped first, which reads the earlier ids as well.
+    Without any earlier lines, as in the first refresh, the later ones are not read."""
+    landed = later.select("record_id").distinct()
+    again = stage(landed.limit(0) if earlier.isEmpty() else landed, "lots-again")
+    if again.count() > MOST_LANDED_IDS:
+        again = stage(again.join(earlier.select("record_id"), "record_id", "left_semi"), "lots-again")
     return earlier.join(sized_broadcast(again), "record_id", "left_semi").select(*earlier.columns)
 
 

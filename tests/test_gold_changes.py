@@ -23,10 +23,12 @@ def assert_equal_to_rebuild(tables, lines):
         assert same_rows(tables[name].collect(), expected.collect()), name
 
 
-def test_runs_over_the_dirty_copy(spark, odd_root):
+@pytest.mark.parametrize("most_landed", [1_000_000, 0])
+def test_runs_over_the_dirty_copy(spark, odd_root, monkeypatch, most_landed):
+    monkeypatch.setattr(gold_changes, "MOST_LANDED_IDS", most_landed)
     lines = read_lots(spark, odd_root)
     work = new_work_dir(spark, "gold-changes-test")
-    wh = Warehouse(f"{work}/warehouse", gold="gold_dirty")
+    wh = Warehouse(f"{work}/warehouse", gold=f"gold_dirty_{most_landed}")
     landed_before = "2000-01-01"
     for until in ("2024-12-01", "2025-05-01", "2026-01-01"):
         landed = lines.where(f"loaded_at < timestamp '{until} 00:00:00'")
@@ -55,6 +57,25 @@ def test_lines_of_a_stopped_refresh_count_in_the_next(spark, odd_root, monkeypat
         assert_equal_to_rebuild(gold_changes.refresh_gold(spark, landing, wh), lines)
 
 
+def test_lots_that_landed_again_are_found_in_one_read_of_the_earlier_lines(spark, small_root, monkeypatch):
+    lines, plans, keep = read_lots(spark, small_root), [], gold_changes.stage
+
+    def watched(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df, purpose)
+
+    monkeypatch.setattr(gold_changes, "stage", watched)
+    work = new_work_dir(spark, "gold-changes-test")
+    wh = Warehouse(f"{work}/warehouse", gold="gold_read_once")
+    early = "loaded_at < timestamp '2025-05-01 00:00:00'"
+    scans = lambda refresh: sum("FileScan" in line and refresh in line for plan in plans for line in plan.splitlines())
+    gold_changes.refresh_gold(spark, land(lines.where(early), f"{work}/landing"), wh)
+    assert scans("> 0)") == 0
+    plans.clear()
+    gold_changes.refresh_gold(spark, land(lines.where(f"not ({early})"), f"{work}/landing"), wh)
+    assert (scans("<= 1)"), scans("> 1)")) == (1, 1)
+
+
 def test_a_group_left_by_its_last_lot_is_gone(spark):
     day = lambda n: dt.datetime(2025, 6, n)
     first = [lot("r1", "h1", "w", "s", "c", "i", "2025-01-01", 10, 5, 2.0, loaded_at=day(1)),
