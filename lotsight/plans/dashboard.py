supplier_scorecard: sum lots up once for the rows and the average

Symptom: Over 3.9 million landed lines the scorecard wrote 828 MB to shuffles.
Evidence: The average supplier was a subquery over the same plan, so Spark chose the newest lines, joined the first landings and summed the lots up a second time.
Fix: The sums per supplier are stored, and both the rows and the average read them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1201 -> 636 s, shuffle 9.28 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.05 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 839 -> 423 MB; at 6 GB of input CPU 5768 -> 2330 s, shuffle 58.75 -> 11.58 GB, spill 2.10 -> 0.00 GB, read 5.67 -> 6.40 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 940 -> 550 MB; with hot keys, at 1 GB of input CPU 1158 -> 609 s, shuffle 8.94 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.07 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 839 -> 389 MB.

@@ -293,7 +293,8 @@ def supplier_scorecard(lines: DataFrame, catalog: DataFrame, late_after_days: in
     and lots whose category the catalog never gives for their item.
 
     Lots are summed per supplier, item and category before they meet the catalog, so a busy
-    supplier or item adds one row per combination."""
+    supplier or item adds one row per combination. The sums per supplier are stored, since both the
+    rows and the average need them."""
     delay = F.datediff(utc_date("loaded_at"), F.col("received_date"))
     first = first_landings(lines.select("record_id", "batch_id", "loaded_at", "received_date"))
     late = first.where(delay > late_after_days).select("record_id", F.lit(1).alias("_late"))
@@ -322,6 +323,7 @@ def supplier_scorecard(lines: DataFrame, catalog: DataFrame, late_after_days: in
             F.sum(mismatch).alias("category_mismatches"),
         )
     )
+    per_supplier = stage(per_supplier, "scorecard")
     mean = per_supplier.agg(to_double(F.sum("_w")) / F.count("_w")).scalar()
     return per_supplier.select(
         "supplier_name",

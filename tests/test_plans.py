@@ -153,6 +153,11 @@ def test_imputed_costs_deduplicate_lots_once(spark, small_root):
     assert "supply_lots" not in plan_text(jobs.impute_unit_cost(spark, small_root))
 
 
+def test_scorecard_sums_lots_up_once(spark, small_root):
+    """The average supplier comes from the stored sums, not from the lots once more."""
+    assert "supply_lots" not in plan_text(jobs.supplier_scorecard(spark, small_root))
+
+
 def test_stored_gold_tables_are_grouped_before_names_are_joined(spark, small_root):
     wh = refresh.Warehouse(new_work_dir(spark, "test-gold-plan"), silver="gold_plan_silver", gold="gold_plan")
     run = refresh.silver_star_build(spark, read_lots(spark, small_root), wh)
