supplier_scorecard: shuffle only lots that landed more than once

Symptom: Over 3.9 million landed lines the scorecard still wrote 458 MB to shuffles, several times its input.
Evidence: Two shuffles dealt out every line by record id, one to find the newest line of each lot and one to find the first, though only 282,000 lines belong to lots with several lines or share a key code with one.
Fix: Lots with several lines are told apart by their ids alone, and only their lines are shuffled. The single line of any other lot is both its first and its newest.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1201 -> 636 s, shuffle 9.28 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.05 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 839 -> 423 MB; at 6 GB of input CPU 5768 -> 2330 s, shuffle 58.75 -> 11.58 GB, spill 2.10 -> 0.00 GB, read 5.67 -> 6.40 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 940 -> 550 MB; with hot keys, at 1 GB of input CPU 1158 -> 609 s, shuffle 8.94 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.07 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 839 -> 389 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lotsight.functions.expiry import derive_procurement_month, is_critical, is_within_risk, risk_band, utc_date
 from lotsight.functions.money import exact, ratio, round_exact, stock_value, sum_money, to_double
 from lotsight.functions.predicates import conditional_count, is_true
-from lotsight.operators.dedup import fact_lots, first_landings
+from lotsight.operators.dedup import fact_lots, first_landings, has_all_names, split_repeated
 from lotsight.operators.ranking import dense_index, top_k
 from lotsight.plans import analytics, gold
 from lotsight.plans.gold import expired_stock_value_usd
@@ -287,6 +287,25 @@ def waste_total_reconciliation(fact: DataFrame) -> DataFrame:
     )
 
 
+def _lots_marked_late(lines: DataFrame, late_after_days: int) -> DataFrame:
+    """Fact lots, with 1 in ``_late`` if their first line landed more than ``late_after_days`` after receipt.
+
+    Most lots have a single line, which is their first and their newest. Only the lines of the others are
+    shuffled; they are stored first, as both their first and their newest lines are looked for."""
+    is_late = F.datediff(utc_date("loaded_at"), F.col("received_date")) > late_after_days
+    landing = ["record_id", "batch_id", "loaded_at", "received_date"]
+    once, again = split_repeated(lines.select(*landing, *NAME_COLUMNS, "waste_value_usd", "is_expired"), ["record_id"])
+    if once is not None:
+        again = stage(again, "scorecard-landed-again")
+    late = first_landings(again.select(*landing)).where(is_late).select("record_id", F.lit(1).alias("_late"))
+    marked = fact_lots(again).join(late, "record_id", "left")
+    if once is None:
+        return marked
+    # A line without an id can't be told apart from others, so it is never late.
+    mark = F.when(F.col("record_id").isNotNull() & is_late, 1)
+    return once.where(has_all_names()).withColumn("_late", mark).unionByName(marked)
+
+
 def supplier_scorecard(lines: DataFrame, catalog: DataFrame, late_after_days: int = 14) -> DataFrame:
     """One accountability row per supplier: lots, waste, waste relative to the average supplier,
     share of expired lots, lots that first landed more than ``late_after_days`` after receipt,
@@ -295,13 +314,8 @@ def supplier_scorecard(lines: DataFrame, catalog: DataFrame, late_after_days: in
     Lots are summed per supplier, item and category before they meet the catalog, so a busy
     supplier or item adds one row per combination. The sums per supplier are stored, since both the
     rows and the average need them."""
-    delay = F.datediff(utc_date("loaded_at"), F.col("received_date"))
-    first = first_landings(lines.select("record_id", "batch_id", "loaded_at", "received_date"))
-    late = first.where(delay > late_after_days).select("record_id", F.lit(1).alias("_late"))
     per_item = (
-        fact_lots(lines)
-        .select("record_id", "supplier_name", "item_name", "category", "waste_value_usd", "is_expired")
-        .join(late, "record_id", "left")
+        _lots_marked_late(lines, late_after_days)
         .groupBy("supplier_name", "item_name", "category")
         .agg(
             F.count(F.lit(1)).alias("_lots"),

@@ -158,6 +158,14 @@ def test_scorecard_sums_lots_up_once(spark, small_root):
     assert "supply_lots" not in plan_text(jobs.supplier_scorecard(spark, small_root))
 
 
+def test_scorecard_shuffles_only_lots_that_landed_again(spark, small_root, monkeypatch):
+    plans, keep = {}, dashboard.stage
+    monkeypatch.setattr(dashboard, "stage", lambda df, purpose: (plans.update({purpose: plan_text(df)}), keep(df, purpose))[1])
+    jobs.supplier_scorecard(spark, small_root)
+    landed, shuffle, below = plans["scorecard"].partition("Exchange hashpartitioning(record_id")
+    assert shuffle and "supply_lots" in landed and "supply_lots" not in below
+
+
 def test_stored_gold_tables_are_grouped_before_names_are_joined(spark, small_root):
     wh = refresh.Warehouse(new_work_dir(spark, "test-gold-plan"), silver="gold_plan_silver", gold="gold_plan")
     run = refresh.silver_star_build(spark, read_lots(spark, small_root), wh)

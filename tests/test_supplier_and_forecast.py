@@ -9,6 +9,7 @@ import pytest
 
 from lotsight import jobs
 from lotsight.__main__ import main
+from lotsight.operators import dedup
 from lotsight.operators.dedup import fact_lots
 from lotsight.plans import aging, dashboard
 from lotsight.session import new_work_dir
@@ -33,6 +34,24 @@ def test_supplier_scorecard(spark):
     assert [r[3:5] for r in got] == [pytest.approx((40 / 30, 100 / 3)), pytest.approx((20 / 30, 0.0))]
 
 
+@pytest.mark.parametrize("most_repeated", [dedup.MOST_REPEATED_KEYS, 0])
+def test_late_lots_of_lines_sent_again_or_without_an_id(spark, monkeypatch, most_repeated):
+    monkeypatch.setattr(dedup, "MOST_REPEATED_KEYS", most_repeated)
+    on_time, late, later = dt.datetime(2025, 1, 10), dt.datetime(2025, 1, 20), dt.datetime(2025, 2, 1)
+    line = lambda record_id, supplier, landed: lot(record_id, "h", "w", supplier, "c", "i", "2025-01-01", 10, 1, 1.0, loaded_at=landed)
+    lines = lots_frame(spark, [
+        line("r1", "A", late),
+        line("r2", "A", late), line("r2", "A", late),
+        line("r3", "A", on_time), line("r3", "B", late),
+        line("r4", "A", late), line("r4", "B", later),
+        line(None, "C", late),
+        line("r5", None, late),
+    ])
+    catalog = spark.createDataFrame([("i", "c")], "item_name string, category string")
+    got = collect_sorted(dashboard.supplier_scorecard(lines, catalog).select("supplier_name", "lots", "late_lots"), "supplier_name")
+    assert got == [("A", 2, 2), ("B", 2, 1), ("C", 1, 0)]
+
+
 def test_expiry_forecast_counts_every_unexpired_lot(spark):
     fact = fact_lots(boundary_lots(spark))
     got = collect_sorted(aging.expiry_value_forecast(fact), "category", "week_start")
